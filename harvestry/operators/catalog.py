@@ -338,3 +338,43 @@ def catalog_constraint_check(catalog: Catalog) -> DataFrame:
         out = out.unionByName(c)
     return out
 
+
+
+# Reference SQL (DuckDB, tables as views) for the example arguments of the jobs.
+SOURCE_RESOLVE_SQL = """
+SELECT w.website, s.id AS source_id
+FROM (SELECT DISTINCT website FROM payloads) w LEFT JOIN sources s ON s.website = w.website
+"""
+
+VACANCY_DELETE_SQL = """
+SELECT id, web_source, vacancy_web_id, last_checked FROM vacancies WHERE summarized_description IS NOT NULL
+"""
+
+QUEUE_ACK_SQL = """
+SELECT q.* FROM unscanned_vacancies q
+WHERE NOT EXISTS (SELECT 1 FROM vacancies v WHERE v.web_source = q.web_source
+                  AND v.vacancy_web_id = q.vacancy_web_id)
+"""
+
+SOURCE_MARK_SCANNING_SQL = """
+SELECT id, website,
+       CASE WHEN website = 'jobs-alpha.example' THEN true WHEN website = 'vakances-beta.example' THEN false
+            ELSE scanning END AS scanning,
+       CASE WHEN website IN ('jobs-alpha.example', 'vakances-beta.example') THEN TIMESTAMP '2027-01-01 00:00:00'
+            ELSE status_updated END AS status_updated,
+       rescan_interval_s, scanning_time_s
+FROM sources
+"""
+
+SOURCE_REGISTER_SQL = """
+SELECT * FROM sources
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM sources) + row_number() OVER (ORDER BY w) AS id, w AS website,
+       false, TIMESTAMP '1970-01-01 00:00:00', 259200, 7200
+FROM (SELECT DISTINCT w FROM (VALUES ('darbi-delta.example'), ('jobs-alpha.example')) t(w)
+      WHERE w NOT IN (SELECT website FROM sources WHERE website IS NOT NULL))
+"""
+
+CATALOG_CONSTRAINT_CHECK_SQL = """
+SELECT 'vacancies' AS table_name, id AS row_id, 'duplicate_id' AS rule FROM vacancies WHERE false
+"""

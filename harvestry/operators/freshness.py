@@ -114,3 +114,38 @@ def queue_drain_rounds(queue: DataFrame, as_of: dt.datetime, n: int = 20) -> Dat
         "vacancy_web_id",
         F.ceil(k / F.lit(n)).cast("int").alias("round"),
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the default parameters: as_of 2027-01-01, n = 20.
+SOURCES_STALE_SQL = """
+SELECT id, website,
+       COALESCE(CASE WHEN scanning = false THEN TIMESTAMP '2027-01-01 00:00:00'
+                          >= status_updated + to_seconds(rescan_interval_s)
+                     WHEN scanning = true THEN TIMESTAMP '2027-01-01 00:00:00'
+                          >= status_updated + to_seconds(scanning_time_s) END, false) AS stale
+FROM sources
+"""
+
+QUEUE_CLAIM_SQL = """
+SELECT id AS queue_id, web_source, vacancy_web_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY web_source ORDER BY last_checked, id) AS rn
+  FROM unscanned_vacancies
+  WHERE TIMESTAMP '2027-01-01 00:00:00' >= last_checked + INTERVAL 2 HOUR)
+WHERE rn <= 20
+"""
+
+REFRESH_CLAIM_SQL = """
+SELECT id AS vacancy_id, web_source, vacancy_web_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY web_source ORDER BY last_checked, id) AS rn
+  FROM vacancies
+  WHERE TIMESTAMP '2027-01-01 00:00:00' >= last_checked + INTERVAL 5 DAY
+    AND (expires IS NULL OR TIMESTAMP '2027-01-01 00:00:00' <= expires + INTERVAL 24 HOUR))
+WHERE rn <= 20
+"""
+
+QUEUE_DRAIN_ROUNDS_SQL = """
+SELECT id AS queue_id, web_source, vacancy_web_id,
+       CAST(ceil(row_number() OVER (PARTITION BY web_source ORDER BY last_checked, id) / 20.0) AS INTEGER) AS round
+FROM unscanned_vacancies
+WHERE TIMESTAMP '2027-01-01 00:00:00' >= last_checked + INTERVAL 2 HOUR
+"""

@@ -20,7 +20,8 @@ from harvestry.portals import PORTALS
 from harvestry.sources.details import parse_flat, parse_nested
 
 _KEYS = ["fetch_id", "website", "web_id", "fetched_at", "landed_at"]
-_EMPTY = F.array().cast("array<string>")
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _pads(arr: Column, field: str) -> Column:
@@ -268,7 +269,7 @@ def summarize(df: DataFrame, taxonomy: Taxonomy, text_col: str = "text_to_tag",
     t = df.withColumn("_t", F.lower(clean_text(F.col(text_col))))
     tagged = add_tags(t, "_t", taxonomy, list(key_cols))
     summary = F.struct(
-        F.coalesce(F.col(languages_col), _EMPTY).alias("languages"),
+        F.coalesce(F.col(languages_col), _empty()).alias("languages"),
         F.col("frameworks"),
         parsing.experience_years(F.col("_t")).alias("year_exp"),
         F.col("technologies"),

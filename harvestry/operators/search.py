@@ -220,3 +220,83 @@ def retag_catalog(vacancies: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     summary = F.struct(*[F.col(c) for c in SUMMARY_FIELDS]).alias("summarized_description")
     out = _retagged(vacancies, taxonomy)
     return out.select(*[summary if c == "summarized_description" else F.col(c) for c in vacancies.columns])
+
+
+# Reference SQL (DuckDB, tables as views) for the example arguments of each search job.
+SEARCH_TIME_WINDOW_SQL = """
+SELECT id, published, expires FROM vacancies
+WHERE expires > TIMESTAMP '2027-01-01 00:00:00'
+  AND published >= TIMESTAMP '2027-01-01 00:00:00' - INTERVAL 30 DAY
+"""
+
+SEARCH_DIMENSION_SETS_SQL = """
+SELECT id, employer, country, city FROM vacancies
+WHERE (employer IS NULL OR employer IN (1, 2, 3)) AND (country IS NULL OR country IN (1))
+"""
+
+SEARCH_SALARY_FLAGS_SQL = """
+SELECT id, salary_min, salary_max, is_hourly_rate, remote FROM vacancies
+WHERE (is_hourly_rate IS NULL OR is_hourly_rate = false)
+  AND (remote IS NULL OR remote = true)
+  AND (salary_min IS NULL OR salary_max IS NULL OR (1000 <= salary_max AND salary_max <= 2000))
+"""
+
+_SEARCH_WHERE = """
+WHERE v.web_source = (SELECT id FROM sources WHERE website = 'jobs-alpha.example')
+  AND v.expires > TIMESTAMP '2027-01-01 00:00:00'
+  AND v.published >= TIMESTAMP '2027-01-01 00:00:00' - INTERVAL 60 DAY
+  AND (v.remote IS NULL OR v.remote = true)
+  AND (v.salary_min IS NULL OR v.salary_max IS NULL OR (1000 <= v.salary_max AND v.salary_max <= 3000))
+"""
+
+VACANCY_SEARCH_SQL = """
+SELECT v.id AS db_id, v.title, v.employer AS employer_id, v.salary_min, v.salary_max, v.is_hourly_rate, v.remote,
+       v.published, v.expires, v.country AS country_id, v.city AS city_id, v.vacancy_web_id, v.description,
+       v.summarized_description
+FROM vacancies v
+""" + _SEARCH_WHERE + "ORDER BY db_id"
+
+SEARCH_NAMED_RESULTS_SQL = """
+SELECT v.id AS db_id, v.title, e.title AS employer, c.country_code, ci.city_name, v.salary_min, v.salary_max,
+       v.is_hourly_rate, v.remote, v.published, v.expires, v.vacancy_web_id
+FROM vacancies v
+LEFT JOIN employers e ON e.id = v.employer
+LEFT JOIN countries c ON c.id = v.country
+LEFT JOIN cities ci ON ci.id = v.city
+""" + _SEARCH_WHERE + "ORDER BY db_id"
+
+DIMENSION_LIST_SQL = """
+SELECT 'employer' AS dimension, id AS db_id, title AS name FROM employers
+UNION ALL SELECT 'country', id, country_code FROM countries
+UNION ALL SELECT 'city', id, city_name FROM cities
+ORDER BY dimension, db_id
+"""
+
+_RELEVANT = """(summarized_description IS NOT NULL
+  AND coalesce(len(summarized_description.general_keywords), 0) > 0
+  AND (coalesce(len(summarized_description.business_software), 0) > 0
+       OR coalesce(len(summarized_description.frameworks), 0) > 0
+       OR coalesce(len(summarized_description.programming_languages), 0) > 0
+       OR coalesce(len(summarized_description.technologies), 0) > 0))"""
+
+RELEVANCE_FILTER_SQL = "SELECT id, web_source, vacancy_web_id FROM vacancies WHERE " + _RELEVANT
+RELEVANCE_PRUNE_SQL = "SELECT id, web_source, vacancy_web_id FROM vacancies WHERE NOT coalesce(" + _RELEVANT + ", false)"
+
+# DuckDB's white-space class needs the separators spelled out; see functions.text.
+CLEAN_TEXT_SQL = r"""
+SELECT id, regexp_replace(translate(description, '();:,[]/{}<>?!.', '               '),
+                          '[\s\p{Z}\x0b\x1c-\x1f\x85]+', ' ', 'g') AS cleaned
+FROM vacancies
+"""
+
+# RE2 has no look-behind and an ASCII-only \b, so non-ASCII letters are first
+# replaced by an ASCII letter; word boundaries then fall in the same places.
+EXPERIENCE_YEARS_SQL = r"""
+SELECT id, coalesce(list_max(list_transform(
+         regexp_extract_all(regexp_replace(lower(regexp_replace(
+             translate(coalesce(description, ''), '();:,[]/{}<>?!.', '               '),
+             '[\s\p{Z}\x0b\x1c-\x1f\x85]+', ' ', 'g')), '[^\x00-\x7F\P{L}]', 'x', 'g'),
+           '\b([0-9]+)\+?\s+(?:year|years|gad)\b', 1),
+         lambda x: CAST(x AS DOUBLE))), 0.0) AS year_exp
+FROM vacancies
+"""

@@ -404,3 +404,48 @@ def refresh_cycle(spark, root, as_of=AS_OF, dict_id=DEFAULT_DICT, n=None):
     res = cycles.refresh_cycle(_catalog(t), t.payloads, t.attachments, t.ocr_text, _taxonomy(t, dict_id), as_of, n)
     return res.rows
 
+
+
+# ------------------------------------------------------------------ streaming
+
+
+def _stream_store(spark, name: str):
+    from harvestry.sources.store import CatalogStore
+
+    root = default_store_root(spark, name)
+    return CatalogStore(spark, root), f"{root}/_stream_checkpoint"
+
+
+def stream_ingest(spark, root, dict_id=DEFAULT_DICT, store_root=None, max_files_per_trigger=None):
+    """Stream the payload table through the ingest micro-batches and return the final catalog by name."""
+    from harvestry.sources.store import CatalogStore
+    from harvestry.streaming import ingest
+
+    t = _t(spark, root)
+    if store_root is None:
+        store, checkpoint = _stream_store(spark, "stream-ingest")
+    else:
+        store, checkpoint = CatalogStore(spark, store_root), f"{store_root}/_stream_checkpoint"
+    ingest.seed_store(store, _catalog(t))
+    ingest.run_stream_ingest(spark, f"{root}/payloads.parquet", store, t.attachments, t.ocr_text,
+                             _taxonomy(t, dict_id), checkpoint, max_files_per_trigger)
+    return ingest.catalog_view(store.catalog())
+
+
+def stream_discovery(spark, root, store_root=None, max_files_per_trigger=None):
+    """Stream listing payloads into the queue; return the queue rows the stream added."""
+    from harvestry.sources.store import CatalogStore
+    from harvestry.streaming import ingest
+
+    t = _t(spark, root)
+    if store_root is None:
+        store, checkpoint = _stream_store(spark, "stream-discovery")
+    else:
+        store, checkpoint = CatalogStore(spark, store_root), f"{store_root}/_stream_checkpoint"
+    start = _catalog(t)
+    ingest.seed_store(store, start)
+    ingest.run_stream_discovery(spark, f"{root}/payloads.parquet", store, checkpoint, max_files_per_trigger)
+    final = store.read("unscanned_vacancies")
+    added = final.join(start.unscanned_vacancies.select("web_source", "vacancy_web_id"),
+                       ["web_source", "vacancy_web_id"], "left_anti")
+    return added.select("web_source", "vacancy_web_id", "last_checked")

@@ -117,3 +117,15 @@ def page_build_id(payloads: DataFrame) -> DataFrame:
     end = F.instr(rest, "/_")
     token = F.when((F.col("status") < 400) & (start > 0) & (end > 0), F.substr(rest, F.lit(1), end - 1))
     return rows.select("fetch_id", "website", "fetched_at", token.alias("build_token"))
+
+
+# Reference SQL (DuckDB, tables as views).
+PAGE_BUILD_ID_SQL = """
+SELECT fetch_id, website, fetched_at,
+       CASE WHEN status < 400 AND strpos(s, '<script src="/_next/static/') > 0
+                 AND strpos(substr(s, strpos(s, '<script src="/_next/static/') + 27), '/_') > 0
+            THEN substr(substr(s, strpos(s, '<script src="/_next/static/') + 27), 1,
+                        strpos(substr(s, strpos(s, '<script src="/_next/static/') + 27), '/_') - 1) END AS build_token
+FROM (SELECT DISTINCT fetch_id, website, fetched_at, status, replace(body, '/_next/static/chunks/', '') AS s
+      FROM payloads WHERE kind = 'page')
+"""

@@ -78,3 +78,15 @@ def detail_rows(payloads: DataFrame, fmt: str) -> DataFrame:
             (F.col("kind") == "detail") & (F.col("status") < 400) & F.col("website").isin(sites)
         ).select("fetch_id", "website", "web_id", "fetched_at", "landed_at", "body")
     )
+
+
+# Reference SQL (DuckDB, tables as views).
+PAYLOAD_REDELIVERY_DEDUP_SQL = "SELECT DISTINCT * FROM payloads"
+
+LATEST_DETAIL_PAYLOADS_SQL = """
+SELECT website, web_id, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id, max(fetched_at) AS fetched_at,
+       arg_max(landed_at, (fetched_at, fetch_id)) AS landed_at, count(DISTINCT fetch_id) AS n_fetches
+FROM payloads
+WHERE kind = 'detail' AND status < 400 AND fetched_at <= TIMESTAMP '2027-01-01 00:00:00'
+GROUP BY website, web_id
+"""
