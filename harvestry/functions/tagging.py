@@ -42,11 +42,13 @@ BROADCAST_PATTERN_LIMIT = 2_000_000
 KEY_CHARS = 3
 
 
-@dataclass(frozen=True)
+@dataclass
 class Taxonomy:
     """One dictionary as rows (category, label, label_pos, pattern_pos, pattern)."""
 
     rows: DataFrame
+    _small: list | None = None
+    _checked: bool = False
 
     @staticmethod
     def from_scan(taxonomy_rows: DataFrame, dict_id: int) -> "Taxonomy":
@@ -56,8 +58,16 @@ class Taxonomy:
             )
         )
 
-    def pattern_count(self) -> int:
-        return self.rows.count()
+    def small_rows(self) -> list | None:
+        """The dictionary's rows when it has at most EXPRESSION_PATTERN_LIMIT patterns, else None.
+
+        At most EXPRESSION_PATTERN_LIMIT + 1 rows reach the driver, once per dictionary.
+        """
+        if not self._checked:
+            rows = [tuple(r) for r in self.rows.limit(EXPRESSION_PATTERN_LIMIT + 1).collect()]
+            self._small = rows if len(rows) <= EXPRESSION_PATTERN_LIMIT else None
+            self._checked = True
+        return self._small
 
 
 def _empty_tags() -> Column:
@@ -88,22 +98,18 @@ def _compile(dictionary: list[tuple[str, str, int, int, str]], text: Column) ->
 
 
 def tag_columns_expression(taxonomy: Taxonomy, text: Column) -> dict[str, Column]:
-    """Five tag-list columns as one expression each (small dictionaries only).
-
-    The dictionary is read to the driver after its size is checked.
-    """
-    n = taxonomy.pattern_count()
-    if n > EXPRESSION_PATTERN_LIMIT:
-        raise ValueError(f"dictionary has {n} patterns; use the join plan above {EXPRESSION_PATTERN_LIMIT}")
-    rows = [tuple(r) for r in taxonomy.rows.collect()]
+    """Five tag-list columns as one expression each (small dictionaries only)."""
+    rows = taxonomy.small_rows()
+    if rows is None:
+        raise ValueError(f"dictionary has over {EXPRESSION_PATTERN_LIMIT} patterns; use the join plan")
     return _compile(rows, text)
 
 
-def _tag_by_join(df: DataFrame, key_cols: list[str], text_col: str, taxonomy: Taxonomy, n_patterns: int) -> DataFrame:
+def _tag_by_join(df: DataFrame, key_cols: list[str], text_col: str, taxonomy: Taxonomy) -> DataFrame:
     """Join plan: key_cols + the five tag lists, for rows with at least one match."""
     dictionary = taxonomy.rows.where(F.col("category").isin(list(CATEGORY_FIELDS)))
-    stats = dictionary.agg(F.max(F.length("pattern")).alias("max_len")).collect()[0]
-    max_len = int(stats["max_len"] or 0)
+    stats = dictionary.agg(F.max(F.length("pattern")).alias("max_len"), F.count("pattern").alias("n")).collect()[0]
+    max_len, n_patterns = int(stats["max_len"] or 0), int(stats["n"])
     dict_keyed = dictionary.select(
         "category", "label", "label_pos", "pattern", F.substring("pattern", 1, KEY_CHARS).alias("key")
     )
@@ -147,13 +153,12 @@ def add_tags(df: DataFrame, text_col: str, taxonomy: Taxonomy, key_cols: list[st
 
     key_cols must identify rows uniquely (they are the regroup key of the join plan).
     """
-    n = taxonomy.pattern_count()
     if plan == "auto":
-        plan = "expression" if n <= EXPRESSION_PATTERN_LIMIT else "join"
+        plan = "expression" if taxonomy.small_rows() is not None else "join"
     if plan == "expression":
         cols = tag_columns_expression(taxonomy, F.col(text_col))
         return df.select("*", *[cols[f].alias(f) for f in TAG_FIELDS])
-    tags = _tag_by_join(df, key_cols, text_col, taxonomy, n)
+    tags = _tag_by_join(df, key_cols, text_col, taxonomy)
     joined = df.join(tags, key_cols, "left")
     return joined.select(
         *[c for c in df.columns],

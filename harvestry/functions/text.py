@@ -32,19 +32,28 @@ def _col(c) -> Column:
 
 
 @lru_cache(maxsize=1)
-def _entity_map_json() -> str:
-    """HTML5 named character references (with their trailing ';') as JSON.
+def _entity_maps_json() -> dict[str, str]:
+    """HTML5 named character references (with their trailing ';'), grouped by first letter, as JSON.
 
-    Built from the Python standard library's HTML5 table, so the map follows
-    the HTML standard rather than a hand-kept list.
+    Built from the Python standard library's HTML5 table, so the maps follow
+    the HTML standard rather than a hand-kept list. Grouping keeps every map
+    lookup (a linear scan in Spark) to a few dozen entries.
     """
-    table = {f"&{name}": value for name, value in html.entities.html5.items() if name.endswith(";")}
-    return json.dumps(table, ensure_ascii=False)
+    groups: dict[str, dict[str, str]] = {}
+    for name, value in html.entities.html5.items():
+        if name.endswith(";"):
+            groups.setdefault(name[0], {})[f"&{name}"] = value
+    return {k: json.dumps(v, ensure_ascii=False) for k, v in sorted(groups.items())}
 
 
-def _named_entity_map() -> Column:
-    # A foldable from_json over a literal: the optimizer turns it into one map literal.
-    return F.from_json(F.lit(_entity_map_json()), "map<string,string>")
+def _named_entity(ent: Column) -> Column:
+    first = F.substring(ent, 2, 1)
+    out = F.lit(None).cast("string")
+    for letter, table in _entity_maps_json().items():
+        # A foldable from_json over a literal: the optimizer turns it into one map literal.
+        lookup = F.element_at(F.from_json(F.lit(table), "map<string,string>"), ent)
+        out = F.when(first == letter, lookup).otherwise(out)
+    return out
 
 
 def _decode_entity(ent: Column) -> Column:
@@ -57,7 +66,7 @@ def _decode_entity(ent: Column) -> Column:
         valid_code,
         F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"),
     ).otherwise(F.lit("�"))
-    named = F.element_at(_named_entity_map(), ent)
+    named = _named_entity(ent)
     return F.when(ent.startswith("&#"), numeric).otherwise(F.coalesce(named, ent))
 
 

@@ -56,6 +56,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataF
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def lookup_side(df: DataFrame) -> DataFrame:
+    """A lookup table joined without a hint.
+
+    The planner broadcasts it when its size estimate is under
+    spark.sql.autoBroadcastJoinThreshold (and AQE re-checks the real size at
+    run time); otherwise it is a shuffle join.
+    """
+    return df
+
+
 def _remove_ids(table: DataFrame, ids, id_col: str = "id") -> DataFrame:
     """Rows of table whose id is not listed. ids is a list or a one-column DataFrame."""
     if isinstance(ids, DataFrame):
@@ -72,7 +82,7 @@ def _remove_ids(table: DataFrame, ids, id_col: str = "id") -> DataFrame:
 
 def source_resolve(websites: DataFrame, sources: DataFrame) -> DataFrame:
     """website -> source_id of the source whose website is exactly equal, else NULL."""
-    src = broadcast_if_small(sources.select("website", F.col("id").alias("source_id")).where(F.col("website").isNotNull()))
+    src = lookup_side(sources.select("website", F.col("id").alias("source_id")).where(F.col("website").isNotNull()))
     return websites.join(src, "website", "left")
 
 
@@ -150,15 +160,14 @@ def dimension_upsert(catalog: Catalog, batch: DataFrame) -> tuple[DataFrame, Cat
 def dimension_encode(batch: DataFrame, catalog: Catalog) -> DataFrame:
     """Add employer_id, country_id and city_id to a posting batch; NULL names give NULL ids.
 
-    Countries and cities are small and broadcast after a size check; employers
-    grow with the data and are left to the planner (AQE picks broadcast or sort-merge).
+    All three are left to the planner: countries and cities are small and are
+    broadcast by size estimate; employers grow with the data and AQE picks a
+    broadcast or a sort-merge join from the real size.
     """
     out = batch
     for dim, (attr, name_col, posting_col) in DIMENSIONS.items():
         table = getattr(catalog, attr).select(F.col(name_col).alias(posting_col), F.col("id").alias(f"{dim}_id"))
-        if dim != "employer":
-            table = broadcast_if_small(table)
-        out = out.join(table, posting_col, "left")
+        out = out.join(lookup_side(table), posting_col, "left")
     return out
 
 

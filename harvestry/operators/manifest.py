@@ -11,7 +11,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harvestry.operators.catalog import Catalog, broadcast_if_small
+from harvestry.functions.rows import keep_where
+from harvestry.operators.catalog import Catalog, lookup_side
 from harvestry.operators.freshness import queue_claim, refresh_claim
 from harvestry.portals import PORTAL_A, PORTALS, Portal
 from harvestry.sources.details import parse_nested
@@ -48,7 +49,7 @@ def fetch_manifest(catalog: Catalog, payloads: DataFrame, as_of, n: int | None =
     claims = q.select("web_source", "vacancy_web_id", F.lit("queue").alias("claim")).unionByName(
         r.select("web_source", "vacancy_web_id", F.lit("refresh").alias("claim"))
     )
-    src = broadcast_if_small(catalog.sources.select(F.col("id").alias("web_source"), "website"))
+    src = lookup_side(catalog.sources.select(F.col("id").alias("web_source"), "website"))
     named = claims.join(src, "web_source")
     url = F.lit(None).cast("string")
     for website, portal in PORTALS.items():
@@ -65,9 +66,9 @@ def fetch_manifest(catalog: Catalog, payloads: DataFrame, as_of, n: int | None =
 def attachment_manifest(payloads: DataFrame, attachments: DataFrame, portal: Portal = PORTAL_A) -> DataFrame:
     """(file_id, web_id, url) for image files named by landed adverts with no successful fetch yet."""
     fid = F.col("adv.details.fileDetails.fileId")
-    named = parse_nested(payloads).where(F.col("found") & (F.col("website") == portal.website)).select(
-        fid.alias("file_id"), "web_id"
-    ).where(F.col("file_id").isNotNull() & (F.col("file_id") != ""))
+    parsed = parse_nested(payloads).select("found", "website", fid.alias("file_id"), "web_id")
+    named = keep_where(parsed, F.col("found") & (F.col("website") == portal.website) & F.col("file_id").isNotNull()
+                       & (F.col("file_id") != "")).select("file_id", "web_id")
     per_file = named.groupBy("file_id").agg(F.min("web_id").alias("web_id"))
     fetched = attachments.where(F.col("status") == 200).select("file_id").distinct()
     missing = per_file.join(fetched, "file_id", "left_anti")

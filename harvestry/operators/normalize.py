@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from harvestry import schemas
 from harvestry.functions import parsing
+from harvestry.functions.rows import keep_where
 from harvestry.functions.tagging import TAG_FIELDS, Taxonomy, add_tags
 from harvestry.functions.text import clean_text, html_to_text, pad, trim_unicode
 from harvestry.portals import PORTALS
@@ -85,7 +86,7 @@ def _with_file(parsed: DataFrame) -> DataFrame:
 
 def attachment_ocr_plan(parsed: DataFrame, attachments: DataFrame) -> DataFrame:
     """Adverts described by an image: fetch_id, web_id, file_id, image_type, ocr_langs."""
-    adverts = _with_file(parsed.where("found")).where(F.col("file_id").isNotNull())
+    adverts = keep_where(_with_file(parsed), F.col("found") & F.col("file_id").isNotNull())
     return adverts.join(fetched_files(attachments), "file_id", "left").select(
         "fetch_id", "web_id", "file_id", "image_type", "ocr_langs"
     )
@@ -281,7 +282,7 @@ def summarize(df: DataFrame, taxonomy: Taxonomy, text_col: str = "text_to_tag",
 
 
 def _accepted(features: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    rows = features.where("valid")
+    rows = keep_where(features, "valid")
     return summarize(rows, taxonomy).select(*schemas.POSTING_COLUMNS, "landed_at")
 
 

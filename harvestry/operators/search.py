@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from harvestry.functions import parsing
 from harvestry.functions.tagging import Taxonomy, add_tags
 from harvestry.functions.text import clean_text, pad, tag_text
-from harvestry.operators.catalog import Catalog, broadcast_if_small
+from harvestry.operators.catalog import Catalog, lookup_side
 from harvestry.session import EPOCH, ts_lit
 
 
@@ -124,8 +124,8 @@ def search_named_results(catalog: Catalog, source: str, **params) -> DataFrame:
     """vacancy_search with employer, country and city names attached (NULL when unknown)."""
     found = vacancy_search(catalog.vacancies, catalog.sources, source, **params)
     emp = catalog.employers.select(F.col("id").alias("employer_id"), F.col("title").alias("employer"))
-    cty = broadcast_if_small(catalog.countries.select(F.col("id").alias("country_id"), "country_code"))
-    cit = broadcast_if_small(catalog.cities.select(F.col("id").alias("city_id"), "city_name"))
+    cty = lookup_side(catalog.countries.select(F.col("id").alias("country_id"), "country_code"))
+    cit = lookup_side(catalog.cities.select(F.col("id").alias("city_id"), "city_name"))
     named = found.join(emp, "employer_id", "left").join(cty, "country_id", "left").join(cit, "city_id", "left")
     return named.select(
         "db_id", "title", "employer", "country_code", "city_name", "salary_min", "salary_max", "is_hourly_rate",

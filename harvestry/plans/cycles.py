@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from harvestry.functions.tagging import Taxonomy
 from harvestry.operators import catalog as cat
-from harvestry.operators.catalog import Catalog, broadcast_if_small
+from harvestry.operators.catalog import Catalog, lookup_side
 from harvestry.operators.freshness import queue_claim, refresh_claim, sources_stale
 from harvestry.operators.normalize import judge_details, normalize_all
 from harvestry.portals import PORTALS
@@ -35,7 +35,7 @@ class CycleResult:
 
 
 def _websites(sources: DataFrame) -> DataFrame:
-    return broadcast_if_small(sources.select(F.col("id").alias("web_source"), "website"))
+    return lookup_side(sources.select(F.col("id").alias("web_source"), "website"))
 
 
 def listed_ids(payloads: DataFrame, sources: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:

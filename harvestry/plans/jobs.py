@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestry import schemas
+from harvestry.functions.rows import keep_where
 from harvestry.functions.tagging import Taxonomy, taxonomy_rows
 from harvestry.operators import catalog as cat
 from harvestry.operators import freshness, manifest, normalize, search
@@ -52,7 +53,7 @@ def _accepted(t: Tables, dict_id: int = DEFAULT_DICT) -> DataFrame:
 
 def _batch(t: Tables, dict_id: int = DEFAULT_DICT) -> DataFrame:
     src = t.sources.select(F.col("id").alias("web_source"), "website")
-    return _accepted(t, dict_id).join(cat.broadcast_if_small(src), "website")
+    return _accepted(t, dict_id).join(cat.lookup_side(src), "website")
 
 
 # ------------------------------------------------------------------- scans
@@ -98,6 +99,10 @@ def taxonomy_scan(spark, root):
 # --------------------------------------------------------- field derivations
 
 
+def _found(df: DataFrame) -> DataFrame:
+    return keep_where(df, "found")
+
+
 def _nested(t: Tables) -> DataFrame:
     return normalize.nested_features(t.payloads, t.attachments, t.ocr_text)
 
@@ -108,7 +113,7 @@ def _flat(t: Tables) -> DataFrame:
 
 def description_select(spark, root):
     t = _t(spark, root)
-    d = normalize.description_select(details.parse_nested(t.payloads).where("found"))
+    d = normalize.description_select(details.parse_nested(t.payloads).transform(_found))
     return d.select("fetch_id", "web_id", F.col("desc_source").alias("source"), "raw_description")
 
 
@@ -119,15 +124,15 @@ def attachment_ocr_plan(spark, root):
 
 def attachment_text_merge(spark, root):
     t = _t(spark, root)
-    return _nested(t).where(F.col("found") & (F.col("desc_source") != "reject")).select(
+    return keep_where(_nested(t), F.col("found") & (F.col("desc_source") != "reject")).select(
         "fetch_id", "web_id", "merged_description", "ocr_used")
 
 
 def html_to_text(spark, root):
     t = _t(spark, root)
-    a = _nested(t).where(F.col("found") & (F.col("desc_source") != "reject")).select(
+    a = keep_where(_nested(t), F.col("found") & (F.col("desc_source") != "reject")).select(
         "fetch_id", "website", "web_id", F.col("stripped_description").alias("text"))
-    b = _flat(t).where(F.col("found") & F.col("stripped_description").isNotNull()).select(
+    b = keep_where(_flat(t), F.col("found") & F.col("stripped_description").isNotNull()).select(
         "fetch_id", "website", "web_id", F.col("stripped_description").alias("text"))
     return a.unionByName(b)
 
@@ -135,47 +140,47 @@ def html_to_text(spark, root):
 def search_text_assemble(spark, root):
     t = _t(spark, root)
     cols = ["fetch_id", "website", "web_id", "text_to_tag"]
-    return _nested(t).where(F.col("text_to_tag").isNotNull()).select(*cols).unionByName(
-        _flat(t).where(F.col("text_to_tag").isNotNull()).select(*cols))
+    return keep_where(_nested(t), F.col("text_to_tag").isNotNull()).select(*cols).unionByName(
+        keep_where(_flat(t), F.col("text_to_tag").isNotNull()).select(*cols))
 
 
 def language_list(spark, root):
     t = _t(spark, root)
     cols = ["fetch_id", "website", "web_id", "languages"]
-    return _nested(t).where("found").select(*cols).unionByName(_flat(t).where("found").select(*cols))
+    return _nested(t).transform(_found).select(*cols).unionByName(_flat(t).transform(_found).select(*cols))
 
 
 def salary_bounds(spark, root):
-    return _nested(_t(spark, root)).where("found").select(
+    return _nested(_t(spark, root)).transform(_found).select(
         "fetch_id", "web_id", F.col("salary_valid").alias("valid"), "salary_min", "salary_max",
         F.col("hourly_rate").alias("is_hourly_rate"))
 
 
 def salary_range_split(spark, root):
-    return _flat(_t(spark, root)).where("found").select(
+    return _flat(_t(spark, root)).transform(_found).select(
         "fetch_id", "web_id", F.col("salary_valid").alias("valid"), "salary_min", "salary_max")
 
 
 def address_split(spark, root):
-    return _flat(_t(spark, root)).where("found").select("fetch_id", "web_id", "country_code", "city_name")
+    return _flat(_t(spark, root)).transform(_found).select("fetch_id", "web_id", "country_code", "city_name")
 
 
 def posting_dates_flags(spark, root):
     t = _t(spark, root)
     cols = ["fetch_id", "web_id", "published", "expires", "dates_valid", "remote"]
-    return _nested(t).where("found").select(*cols).unionByName(_flat(t).where("found").select(*cols))
+    return _nested(t).transform(_found).select(*cols).unionByName(_flat(t).transform(_found).select(*cols))
 
 
 def location_lookup(spark, root):
-    return _nested(_t(spark, root)).where("found").select(
+    return _nested(_t(spark, root)).transform(_found).select(
         "fetch_id", "web_id", "country_found", "country_code", "city_name")
 
 
 def summarize_postings(spark, root, dict_id=DEFAULT_DICT):
     t = _t(spark, root)
     cols = ["fetch_id", "website", "web_id", "text_to_tag", "languages"]
-    rows = _nested(t).where(F.col("text_to_tag").isNotNull()).select(*cols).unionByName(
-        _flat(t).where(F.col("text_to_tag").isNotNull()).select(*cols))
+    rows = keep_where(_nested(t), F.col("text_to_tag").isNotNull()).select(*cols).unionByName(
+        keep_where(_flat(t), F.col("text_to_tag").isNotNull()).select(*cols))
     s = normalize.summarize(rows, _taxonomy(t, dict_id))
     return s.select("fetch_id", "website", "web_id", *[F.col("summarized_description." + f).alias(f) for f in
                                                         search.SUMMARY_FIELDS])
@@ -266,7 +271,7 @@ def queue_enqueue(spark, root):
     src = t.sources.select(F.col("id").alias("web_source"), "website")
     a = listings.listing_category_scan(t.payloads).select(F.lit(PORTAL_A.website).alias("website"), "web_id")
     b = listings.listing_paged_scan(t.payloads).select(F.lit(PORTAL_B.website).alias("website"), "web_id")
-    listed = a.unionByName(b).join(cat.broadcast_if_small(src), "website").withColumnRenamed("web_id", "vacancy_web_id")
+    listed = a.unionByName(b).join(cat.lookup_side(src), "website").withColumnRenamed("web_id", "vacancy_web_id")
     return cat.queue_enqueue(listed, t.vacancies, t.unscanned_vacancies).select(
         "id", "web_source", "vacancy_web_id", "last_checked")
 

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from harvestry import schemas
 from harvestry.functions.tagging import Taxonomy
 from harvestry.operators import catalog as cat
-from harvestry.operators.catalog import Catalog, broadcast_if_small
+from harvestry.operators.catalog import Catalog, lookup_side
 from harvestry.operators.normalize import judge_details, normalize_all
 from harvestry.plans.cycles import listed_ids
 from harvestry.session import EPOCH, materialize
@@ -95,7 +95,7 @@ def apply_ingest_batch(store: CatalogStore, batch: DataFrame, batch_id, attachme
     if store.is_published(str(batch_id)):
         return
     catalog = store.catalog()
-    src = broadcast_if_small(catalog.sources.select(F.col("id").alias("web_source"), "website"))
+    src = lookup_side(catalog.sources.select(F.col("id").alias("web_source"), "website"))
 
     # Listings: scans are judged over every page seen so far.
     pages = materialize(_union_pages(store, batch))
@@ -171,8 +171,8 @@ def catalog_view(catalog: Catalog) -> DataFrame:
     emp = catalog.employers.select(F.col("id").alias("employer"), F.col("title").alias("_employer"))
     cty = catalog.countries.select(F.col("id").alias("country"), F.col("country_code"))
     cit = catalog.cities.select(F.col("id").alias("city"), F.col("city_name"))
-    j = v.join(emp, "employer", "left").join(broadcast_if_small(cty), "country", "left").join(
-        broadcast_if_small(cit), "city", "left")
+    j = v.join(emp, "employer", "left").join(lookup_side(cty), "country", "left").join(
+        lookup_side(cit), "city", "left")
     return j.select(
         "web_source", "vacancy_web_id", "title", F.col("_employer").alias("employer"), "country_code", "city_name",
         "salary_min", "salary_max", "is_hourly_rate", "remote", "published", "expires", "description", "fetched_at",
