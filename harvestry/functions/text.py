@@ -20,6 +20,14 @@ CLEAN_PUNCTUATION = "();:,[]/{}<>?!."
 # Unicode white space as Python's str.isspace() sees it: Java's White_Space
 # property (the (?U) flag) plus the information separators U+001C..U+001F.
 WHITESPACE_CLASS = r"[\s\x{1c}-\x{1f}]"
+# The same characters spelled out: tab, line feed, vertical tab, form feed, carriage
+# return, U+001C..U+001F, space, U+0085, no-break space, U+1680, U+2000..U+200A,
+# line and paragraph separators, U+202F, U+205F and U+3000.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 _COMMENT = r"(?s)<!--.*?-->"
 _SCRIPT_STYLE = r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>"
@@ -109,14 +117,16 @@ def clean_text(c) -> Column:
     No trimming and no case change. NULL stays NULL.
     """
     c = _col(c)
-    spaced = F.translate(c, CLEAN_PUNCTUATION, " " * len(CLEAN_PUNCTUATION))
-    return F.regexp_replace(spaced, "(?U)" + WHITESPACE_CLASS + "+", " ")
+    # One translate pass maps punctuation and every white-space character to a
+    # space; a plain ASCII regex then collapses the runs.
+    source = CLEAN_PUNCTUATION + WHITESPACE_CHARS.replace(" ", "")
+    spaced = F.translate(c, source, " " * len(source))
+    return F.regexp_replace(spaced, "  +", " ")
 
 
 def trim_unicode(c) -> Column:
     """Trim leading and trailing Unicode white space (Spark's trim only strips spaces)."""
-    c = _col(c)
-    return F.regexp_replace(c, "(?U)^" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def pad(c) -> Column:

@@ -282,7 +282,8 @@ def summarize(df: DataFrame, taxonomy: Taxonomy, text_col: str = "text_to_tag",
 
 
 def _accepted(features: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    rows = keep_where(features, "valid")
+    needed = [c for c in schemas.POSTING_COLUMNS if c != "summarized_description"]
+    rows = keep_where(features.select(*needed, "landed_at", "text_to_tag", "languages", "valid"), "valid")
     return summarize(rows, taxonomy).select(*schemas.POSTING_COLUMNS, "landed_at")
 
 

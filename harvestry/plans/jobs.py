@@ -99,8 +99,9 @@ def taxonomy_scan(spark, root):
 # --------------------------------------------------------- field derivations
 
 
-def _found(df: DataFrame) -> DataFrame:
-    return keep_where(df, "found")
+def _found_rows(df: DataFrame, *cols) -> DataFrame:
+    """Rows of a feature frame whose advert was found, projected to cols first."""
+    return keep_where(df.select(*cols, "found"), "found").drop("found")
 
 
 def _nested(t: Tables) -> DataFrame:
@@ -113,8 +114,8 @@ def _flat(t: Tables) -> DataFrame:
 
 def description_select(spark, root):
     t = _t(spark, root)
-    d = normalize.description_select(details.parse_nested(t.payloads).transform(_found))
-    return d.select("fetch_id", "web_id", F.col("desc_source").alias("source"), "raw_description")
+    d = normalize.description_select(details.parse_nested(t.payloads))
+    return _found_rows(d, "fetch_id", "web_id", F.col("desc_source").alias("source"), "raw_description")
 
 
 def attachment_ocr_plan(spark, root):
@@ -124,63 +125,63 @@ def attachment_ocr_plan(spark, root):
 
 def attachment_text_merge(spark, root):
     t = _t(spark, root)
-    return keep_where(_nested(t), F.col("found") & (F.col("desc_source") != "reject")).select(
-        "fetch_id", "web_id", "merged_description", "ocr_used")
+    cols = ["fetch_id", "web_id", "merged_description", "ocr_used"]
+    return keep_where(_nested(t).select(*cols, "found", "desc_source"),
+                      F.col("found") & (F.col("desc_source") != "reject")).select(*cols)
 
 
 def html_to_text(spark, root):
     t = _t(spark, root)
-    a = keep_where(_nested(t), F.col("found") & (F.col("desc_source") != "reject")).select(
-        "fetch_id", "website", "web_id", F.col("stripped_description").alias("text"))
-    b = keep_where(_flat(t), F.col("found") & F.col("stripped_description").isNotNull()).select(
-        "fetch_id", "website", "web_id", F.col("stripped_description").alias("text"))
+    cols = ["fetch_id", "website", "web_id", F.col("stripped_description").alias("text")]
+    a = keep_where(_nested(t).select(*cols, "found", "desc_source"),
+                   F.col("found") & (F.col("desc_source") != "reject")).drop("found", "desc_source")
+    b = keep_where(_flat(t).select(*cols, "found"), F.col("found") & F.col("text").isNotNull()).drop("found")
     return a.unionByName(b)
 
 
 def search_text_assemble(spark, root):
     t = _t(spark, root)
     cols = ["fetch_id", "website", "web_id", "text_to_tag"]
-    return keep_where(_nested(t), F.col("text_to_tag").isNotNull()).select(*cols).unionByName(
-        keep_where(_flat(t), F.col("text_to_tag").isNotNull()).select(*cols))
+    return keep_where(_nested(t).select(*cols), F.col("text_to_tag").isNotNull()).unionByName(
+        keep_where(_flat(t).select(*cols), F.col("text_to_tag").isNotNull()))
 
 
 def language_list(spark, root):
     t = _t(spark, root)
     cols = ["fetch_id", "website", "web_id", "languages"]
-    return _nested(t).transform(_found).select(*cols).unionByName(_flat(t).transform(_found).select(*cols))
+    return _found_rows(_nested(t), *cols).unionByName(_found_rows(_flat(t), *cols))
 
 
 def salary_bounds(spark, root):
-    return _nested(_t(spark, root)).transform(_found).select(
-        "fetch_id", "web_id", F.col("salary_valid").alias("valid"), "salary_min", "salary_max",
-        F.col("hourly_rate").alias("is_hourly_rate"))
+    return _found_rows(_nested(_t(spark, root)),
+                       "fetch_id", "web_id", F.col("salary_valid").alias("valid"), "salary_min", "salary_max",
+                       F.col("hourly_rate").alias("is_hourly_rate"))
 
 
 def salary_range_split(spark, root):
-    return _flat(_t(spark, root)).transform(_found).select(
-        "fetch_id", "web_id", F.col("salary_valid").alias("valid"), "salary_min", "salary_max")
+    return _found_rows(_flat(_t(spark, root)),
+                       "fetch_id", "web_id", F.col("salary_valid").alias("valid"), "salary_min", "salary_max")
 
 
 def address_split(spark, root):
-    return _flat(_t(spark, root)).transform(_found).select("fetch_id", "web_id", "country_code", "city_name")
+    return _found_rows(_flat(_t(spark, root)), "fetch_id", "web_id", "country_code", "city_name")
 
 
 def posting_dates_flags(spark, root):
     t = _t(spark, root)
     cols = ["fetch_id", "web_id", "published", "expires", "dates_valid", "remote"]
-    return _nested(t).transform(_found).select(*cols).unionByName(_flat(t).transform(_found).select(*cols))
+    return _found_rows(_nested(t), *cols).unionByName(_found_rows(_flat(t), *cols))
 
 
 def location_lookup(spark, root):
-    return _nested(_t(spark, root)).transform(_found).select(
-        "fetch_id", "web_id", "country_found", "country_code", "city_name")
+    return _found_rows(_nested(_t(spark, root)), "fetch_id", "web_id", "country_found", "country_code", "city_name")
 
 
 def summarize_postings(spark, root, dict_id=DEFAULT_DICT):
     t = _t(spark, root)
     cols = ["fetch_id", "website", "web_id", "text_to_tag", "languages"]
-    rows = keep_where(_nested(t), F.col("text_to_tag").isNotNull()).select(*cols).unionByName(
-        keep_where(_flat(t), F.col("text_to_tag").isNotNull()).select(*cols))
+    rows = keep_where(_nested(t).select(*cols), F.col("text_to_tag").isNotNull()).unionByName(
+        keep_where(_flat(t).select(*cols), F.col("text_to_tag").isNotNull()))
     s = normalize.summarize(rows, _taxonomy(t, dict_id))
     return s.select("fetch_id", "website", "web_id", *[F.col("summarized_description." + f).alias(f) for f in
                                                         search.SUMMARY_FIELDS])
