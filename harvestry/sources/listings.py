@@ -74,7 +74,9 @@ def paged_scans(payloads: DataFrame, portal: Portal = PORTAL_B, as_of=None) -> d
         "page_offset",
         "fetched_at",
         F.when(F.col("status") < 400, F.from_json("body", schemas.LISTING_FLAT)).alias("items"),
-    ).withColumn("n", F.size("items")).withColumn("ok", F.col("items").isNotNull())
+        # from_json also reads a lone object as a one-element array; the page must be an array.
+        F.when(F.col("status") < 400, F.json_array_length("body")).alias("n"),
+    ).withColumn("ok", F.col("items").isNotNull() & F.col("n").isNotNull())
     short = F.col("ok") & (F.col("n") < size)
     stats = pages.groupBy("scan_id").agg(
         F.min(F.when(short, F.col("page_offset"))).alias("end_offset"),
