@@ -287,6 +287,21 @@ def _accepted(features: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     return summarize(rows, taxonomy).select(*schemas.POSTING_COLUMNS, "landed_at")
 
 
+def feature_rejects(features: DataFrame) -> DataFrame:
+    """Parsed details that a normaliser rejects: fetch_id, website, web_id, reject_reason.
+
+    Only the validity columns are read, so the markup and tagging work of the
+    accepted path is pruned away.
+    """
+    reason = (
+        F.when(~F.col("json_ok"), F.lit("bad_json"))
+        .when(~F.col("found"), F.lit("not_found"))
+        .when(~F.col("valid"), F.lit("invalid"))
+    )
+    slim = features.select("fetch_id", "website", "web_id", reason.alias("reject_reason"))
+    return keep_where(slim, F.col("reject_reason").isNotNull())
+
+
 def normalize_nested(payloads: DataFrame, attachments: DataFrame, ocr_text: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Accepted nested-format details as canonical postings (plus landed_at)."""
     return _accepted(nested_features(payloads, attachments, ocr_text), taxonomy)

@@ -21,7 +21,8 @@ from harvestry.plans import cycles
 from harvestry.portals import PORTAL_A, PORTAL_B
 from harvestry.session import DEFAULT_AS_OF, ts_lit
 from harvestry.sources import details, listings, payloads as pl
-from harvestry.sources.store import default_store_root, roundtrip
+from harvestry.session import materialize
+from harvestry.sources.store import CatalogStore, default_store_root, roundtrip
 from harvestry.sources.tables import Tables
 
 AS_OF = DEFAULT_AS_OF
@@ -47,6 +48,17 @@ def _catalog(t: Tables) -> Catalog:
     return Catalog.from_tables(t)
 
 
+def _publish(spark, name: str, tables: dict[str, DataFrame], batch_id: str = "1") -> CatalogStore:
+    """Write a job's new table states as one version of a fresh store in the checkpoint folder."""
+    store = CatalogStore(spark, default_store_root(spark, name))
+    store.publish(tables, batch_id)
+    return store
+
+
+def _publish_catalog(spark, name: str, catalog: Catalog, extra: dict | None = None) -> CatalogStore:
+    return _publish(spark, name, {**catalog.as_dict(), **(extra or {})})
+
+
 def _accepted(t: Tables, dict_id: int = DEFAULT_DICT) -> DataFrame:
     return normalize.normalize_all(t.payloads, t.attachments, t.ocr_text, _taxonomy(t, dict_id))
 
@@ -187,14 +199,20 @@ def summarize_postings(spark, root, dict_id=DEFAULT_DICT):
                                                         search.SUMMARY_FIELDS])
 
 
-def normalize_nested(spark, root, dict_id=DEFAULT_DICT):
+def normalize_nested(spark, root, dict_id=DEFAULT_DICT, publish=True):
+    """Accepted nested-format postings; rejected records go to the quarantine table."""
     t = _t(spark, root)
+    if publish:
+        _publish(spark, "normalize-nested", {"quarantine": normalize.feature_rejects(_nested(t))})
     return normalize.normalize_nested(t.payloads, t.attachments, t.ocr_text, _taxonomy(t, dict_id)).select(
         *schemas.POSTING_COLUMNS)
 
 
-def normalize_flat(spark, root, dict_id=DEFAULT_DICT):
+def normalize_flat(spark, root, dict_id=DEFAULT_DICT, publish=True):
+    """Accepted flat-format postings; rejected records go to the quarantine table."""
     t = _t(spark, root)
+    if publish:
+        _publish(spark, "normalize-flat", {"quarantine": normalize.feature_rejects(_flat(t))})
     return normalize.normalize_flat(t.payloads, _taxonomy(t, dict_id)).select(*schemas.POSTING_COLUMNS)
 
 
@@ -203,10 +221,14 @@ def postings_union(spark, root):
     return _accepted(_t(spark, root)).select(*cols)
 
 
-def payload_quarantine(spark, root):
+def payload_quarantine(spark, root, publish=True):
+    """A verdict per landed detail; rejected payloads are written to the quarantine table."""
     t = _t(spark, root)
-    return normalize.judge_details(t.payloads, t.attachments, t.ocr_text).select(
-        "fetch_id", "website", "web_id", "accepted", "reject_reason")
+    verdicts = materialize(normalize.judge_details(t.payloads, t.attachments, t.ocr_text).select(
+        "fetch_id", "website", "web_id", "accepted", "reject_reason"))
+    if publish:
+        _publish(spark, "payload-quarantine", {"quarantine": verdicts.where(~F.col("accepted"))})
+    return verdicts
 
 
 # ------------------------------------------------------------- text queries
@@ -241,22 +263,28 @@ def relevance_filter(spark, root):
     return search.relevance_filter(_t(spark, root).vacancies)
 
 
-def relevance_prune(spark, root):
-    deleted, _remaining = search.relevance_prune(_t(spark, root).vacancies)
+def relevance_prune(spark, root, publish=True):
+    deleted, remaining = search.relevance_prune(_t(spark, root).vacancies)
+    if publish:
+        _publish(spark, "relevance-prune", {"vacancies": remaining})
     return deleted
 
 
-def retag_catalog(spark, root, dict_id=EDITED_DICT):
+def retag_catalog(spark, root, dict_id=EDITED_DICT, publish=True):
     t = _t(spark, root)
+    if publish:
+        _publish(spark, "retag-catalog", {"vacancies": search.retag_catalog(t.vacancies, _taxonomy(t, dict_id))})
     return search.retag(t.vacancies, _taxonomy(t, dict_id))
 
 
 # --------------------------------------------------------------- catalog ops
 
 
-def dimension_upsert(spark, root):
+def dimension_upsert(spark, root, publish=True):
     t = _t(spark, root)
-    added, _ = cat.dimension_upsert(_catalog(t), _accepted(t))
+    added, catalog = cat.dimension_upsert(_catalog(t), _accepted(t))
+    if publish:
+        _publish(spark, "dimension-upsert", {n: getattr(catalog, n) for n in ("employers", "countries", "cities")})
     return added
 
 
@@ -267,14 +295,18 @@ def dimension_encode(spark, root):
     return cat.dimension_encode(batch, catalog).select("fetch_id", "employer_id", "country_id", "city_id")
 
 
-def queue_enqueue(spark, root):
+def queue_enqueue(spark, root, publish=True):
     t = _t(spark, root)
     src = t.sources.select(F.col("id").alias("web_source"), "website")
     a = listings.listing_category_scan(t.payloads).select(F.lit(PORTAL_A.website).alias("website"), "web_id")
     b = listings.listing_paged_scan(t.payloads).select(F.lit(PORTAL_B.website).alias("website"), "web_id")
     listed = a.unionByName(b).join(cat.lookup_side(src), "website").withColumnRenamed("web_id", "vacancy_web_id")
-    return cat.queue_enqueue(listed, t.vacancies, t.unscanned_vacancies).select(
+    new_rows = cat.queue_enqueue(listed, t.vacancies, t.unscanned_vacancies).select(
         "id", "web_source", "vacancy_web_id", "last_checked")
+    if publish:
+        queue = t.unscanned_vacancies.unionByName(new_rows.select(*t.unscanned_vacancies.columns))
+        _publish(spark, "queue-enqueue", {"unscanned_vacancies": queue})
+    return new_rows
 
 
 def source_register(spark, root, websites=("darbi-delta.example", PORTAL_A.website, "darbi-delta.example")):
@@ -287,31 +319,45 @@ def source_mark_scanning(spark, root, as_of=AS_OF, changes=None):
     return cat.source_mark_scanning(_t(spark, root).sources, changes, as_of)
 
 
-def vacancy_insert(spark, root, as_of=AS_OF, dict_id=DEFAULT_DICT):
+def vacancy_insert(spark, root, as_of=AS_OF, dict_id=DEFAULT_DICT, publish=True):
     t = _t(spark, root)
-    inserted, _ = cat.vacancy_insert(_catalog(t), _batch(t, dict_id), as_of)
+    inserted, catalog = cat.vacancy_insert(_catalog(t), _batch(t, dict_id), as_of)
+    inserted = materialize(inserted)
+    if publish:
+        _publish_catalog(spark, "vacancy-insert", catalog.with_(
+            vacancies=t.vacancies.unionByName(inserted.select(*t.vacancies.columns))))
     return inserted
 
 
-def vacancy_update(spark, root, as_of=AS_OF, dict_id=DEFAULT_DICT):
+def vacancy_update(spark, root, as_of=AS_OF, dict_id=DEFAULT_DICT, publish=True):
     t = _t(spark, root)
-    updates, _ = cat.vacancy_update(_catalog(t), _batch(t, dict_id), as_of)
+    updates, catalog = cat.vacancy_update(_catalog(t), _batch(t, dict_id), as_of)
+    updates = materialize(updates)
+    if publish:
+        _publish_catalog(spark, "vacancy-update", catalog.with_(
+            vacancies=cat.overwrite_rows(t.vacancies, updates)))
     return updates
 
 
-def vacancy_delete(spark, root):
+def vacancy_delete(spark, root, publish=True):
     v = _t(spark, root).vacancies
     ids = v.where(F.col("summarized_description").isNull()).select("id").unionByName(
         spark.createDataFrame([(-1,)], "id bigint"))
-    return cat.vacancy_delete(v, ids).select("id", "web_source", "vacancy_web_id", "last_checked")
+    remaining = cat.vacancy_delete(v, ids)
+    if publish:
+        _publish(spark, "vacancy-delete", {"vacancies": remaining})
+    return remaining.select("id", "web_source", "vacancy_web_id", "last_checked")
 
 
-def queue_ack(spark, root):
+def queue_ack(spark, root, publish=True):
     t = _t(spark, root)
     q = t.unscanned_vacancies
     stored = t.vacancies.select("web_source", "vacancy_web_id")
     ids = q.join(stored, ["web_source", "vacancy_web_id"], "left_semi").select("id")
-    return cat.queue_ack(q, ids)
+    remaining = cat.queue_ack(q, ids)
+    if publish:
+        _publish(spark, "queue-ack", {"unscanned_vacancies": remaining})
+    return remaining
 
 
 def catalog_constraint_check(spark, root):
@@ -329,13 +375,17 @@ def sources_stale(spark, root, as_of=AS_OF):
     return freshness.sources_stale(_t(spark, root).sources, as_of)
 
 
-def queue_claim(spark, root, as_of=AS_OF, n=CLAIM_SIZE):
-    claimed, _ = freshness.queue_claim(_t(spark, root).unscanned_vacancies, as_of, n)
+def queue_claim(spark, root, as_of=AS_OF, n=CLAIM_SIZE, publish=True):
+    claimed, leased = freshness.queue_claim(_t(spark, root).unscanned_vacancies, as_of, n)
+    if publish:
+        _publish(spark, "queue-claim", {"unscanned_vacancies": leased})
     return claimed
 
 
-def refresh_claim(spark, root, as_of=AS_OF, n=CLAIM_SIZE):
-    claimed, _ = freshness.refresh_claim(_t(spark, root).vacancies, as_of, n)
+def refresh_claim(spark, root, as_of=AS_OF, n=CLAIM_SIZE, publish=True):
+    claimed, leased = freshness.refresh_claim(_t(spark, root).vacancies, as_of, n)
+    if publish:
+        _publish(spark, "refresh-claim", {"vacancies": leased})
     return claimed
 
 
@@ -394,21 +444,30 @@ def dimension_list(spark, root):
 # --------------------------------------------------------------------- cycles
 
 
-def discovery_cycle(spark, root, as_of=AS_OF):
+def _finish(spark, name: str, res, publish: bool) -> DataFrame:
+    """Materialise a cycle's outcome rows, publish its catalog (and quarantine), return the rows."""
+    rows = materialize(res.rows)
+    if publish:
+        extra = {"quarantine": res.quarantine} if res.quarantine is not None else {}
+        _publish_catalog(spark, name, res.catalog, extra)
+    return rows
+
+
+def discovery_cycle(spark, root, as_of=AS_OF, publish=True):
     t = _t(spark, root)
-    return cycles.discovery_cycle(_catalog(t), t.payloads, as_of).rows
+    return _finish(spark, "discovery-cycle", cycles.discovery_cycle(_catalog(t), t.payloads, as_of), publish)
 
 
-def ingest_cycle(spark, root, as_of=AS_OF, dict_id=DEFAULT_DICT, n=None):
+def ingest_cycle(spark, root, as_of=AS_OF, dict_id=DEFAULT_DICT, n=None, publish=True):
     t = _t(spark, root)
     res = cycles.ingest_cycle(_catalog(t), t.payloads, t.attachments, t.ocr_text, _taxonomy(t, dict_id), as_of, n)
-    return res.rows
+    return _finish(spark, "ingest-cycle", res, publish)
 
 
-def refresh_cycle(spark, root, as_of=AS_OF, dict_id=DEFAULT_DICT, n=None):
+def refresh_cycle(spark, root, as_of=AS_OF, dict_id=DEFAULT_DICT, n=None, publish=True):
     t = _t(spark, root)
     res = cycles.refresh_cycle(_catalog(t), t.payloads, t.attachments, t.ocr_text, _taxonomy(t, dict_id), as_of, n)
-    return res.rows
+    return _finish(spark, "refresh-cycle", res, publish)
 
 
 
