@@ -6,6 +6,7 @@ higher-order array functions) so they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import html
 import html.entities
 import json
 from functools import lru_cache
@@ -69,11 +70,19 @@ def _decode_entity(ent: Column) -> Column:
     body = F.regexp_extract(ent, r"^&#[xX]?([0-9a-fA-F]+);$", 1)
     is_hex = ent.startswith("&#x") | ent.startswith("&#X")
     code = F.when(is_hex, F.conv(body, 16, 10).try_cast("bigint")).otherwise(body.try_cast("bigint"))
-    valid_code = (code > 0) & (code <= 0x10FFFF) & ~((code >= 0xD800) & (code <= 0xDFFF))
-    numeric = F.when(
-        valid_code,
-        F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"),
-    ).otherwise(F.lit("�"))
+    # HTML5 rules for numeric references, from the standard library's tables: some
+    # numbers map to other characters (0x80..0x9F as windows-1252), surrogates and
+    # out-of-range numbers give U+FFFD, and non-characters and controls give ''.
+    remapped = F.element_at(F.create_map(*[x for k, v in sorted(html._invalid_charrefs.items())
+                                           for x in (F.lit(k).cast("bigint"), F.lit(v))]), code)
+    out_of_range = code.isNull() | (code > 0x10FFFF) | ((code >= 0xD800) & (code <= 0xDFFF))
+    dropped = F.array_contains(F.array(*[F.lit(c).cast("bigint") for c in sorted(html._invalid_codepoints)]), code)
+    numeric = (
+        F.when(remapped.isNotNull(), remapped)
+        .when(out_of_range, F.lit("\ufffd"))
+        .when(dropped, F.lit(""))
+        .otherwise(F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+    )
     named = _named_entity(ent)
     return F.when(ent.startswith("&#"), numeric).otherwise(F.coalesce(named, ent))
 

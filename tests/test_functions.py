@@ -140,3 +140,10 @@ def test_tag_plans_agree_on_extended_dictionary(spark, default_dictionary):
                for r in df.select("id", *[cols[c].alias(c) for c in expr_cols]).collect()}
     assert by_join == by_expr
     assert any(any(v) for v in by_join.values())
+
+
+def test_numeric_references_follow_html5(spark):
+    import html
+
+    raw = "&#128;&#0;&#xD800;&#1;&#x110000;&#65;&#x1F600;&#99999999999999999999;"
+    assert one(spark, text.decode_entities(F.col("v")), raw) == html.unescape(raw)
