@@ -92,21 +92,28 @@ def attachment_ocr_plan(parsed: DataFrame, attachments: DataFrame) -> DataFrame:
     )
 
 
+def ocr_lookup(attachments: DataFrame, ocr_text: DataFrame) -> DataFrame:
+    """Recognised texts usable for merging: (file_id, ocr_langs, _ocr) of files fetched successfully.
+
+    One narrow table, so the adverts meet a single join; the planner
+    broadcasts it when its measured size allows and shuffles otherwise.
+    """
+    ok_files = attachments.where(F.col("status") == 200).select("file_id").distinct()
+    texts = ocr_text.select("file_id", F.col("langs").alias("ocr_langs"), F.col("text").alias("_ocr"))
+    return texts.join(ok_files, "file_id", "left_semi")
+
+
 def attachment_text_merge(described: DataFrame, attachments: DataFrame, ocr_text: DataFrame) -> DataFrame:
     """Add merged_description and ocr_used to adverts whose description was selected.
 
     Recognised text T is appended as ' ' + T + ' ' when the file was fetched
-    successfully and text in the advert's recognition languages exists. The
-    lookup keys are small (file ids of successful fetches, recognised texts);
-    Spark broadcasts them when its size estimate allows and shuffles otherwise.
+    successfully and text in the advert's recognition languages exists.
     """
-    adverts = _with_file(described)
-    ok_files = attachments.where(F.col("status") == 200).select("file_id").distinct().withColumn("_ok", F.lit(True))
-    texts = ocr_text.select("file_id", F.col("langs").alias("ocr_langs"), F.col("text").alias("_ocr"))
-    joined = adverts.join(ok_files, "file_id", "left").join(texts, ["file_id", "ocr_langs"], "left")
-    used = F.coalesce(F.col("_ok"), F.lit(False)) & F.col("_ocr").isNotNull() & F.col("file_id").isNotNull()
+    adverts = described if "ocr_langs" in described.columns else _with_file(described)
+    joined = adverts.join(ocr_lookup(attachments, ocr_text), ["file_id", "ocr_langs"], "left")
+    used = F.col("_ocr").isNotNull() & F.col("file_id").isNotNull()
     merged = F.when(used, F.concat(F.col("raw_description"), pad(F.col("_ocr")))).otherwise(F.col("raw_description"))
-    return joined.withColumn("merged_description", merged).withColumn("ocr_used", used).drop("_ok", "_ocr")
+    return joined.withColumn("merged_description", merged).withColumn("ocr_used", used).drop("_ocr")
 
 
 def location_lookup_cols() -> dict[str, Column]:
@@ -122,25 +129,31 @@ def location_lookup_cols() -> dict[str, Column]:
     }
 
 
-def nested_features(payloads: DataFrame, attachments: DataFrame, ocr_text: DataFrame) -> DataFrame:
-    """Every parsed nested-format detail with the derived posting fields and a validity flag."""
-    parsed = parse_nested(payloads)
-    described = description_select(parsed)
-    merged = attachment_text_merge(described, attachments, ocr_text)
+def nested_fields(payloads: DataFrame) -> DataFrame:
+    """Every parsed nested-format detail with its posting fields and validity, before any join.
+
+    Validity never depends on the attached image text, so the quarantine reads
+    this stage alone and never pays for the attachment join.
+    """
+    described = _with_file(description_select(parse_nested(payloads)))
     a = F.col("adv")
     sal = parsing.salary_bounds(a["highlights"]["salaryFrom"], a["highlights"]["salaryTo"], a["highlights"]["ratePer"])
     published = parsing.parse_iso_utc(a["settings"]["dateStart"])
     expires = parsing.parse_iso_utc(a["settings"]["dateTo"])
     loc = location_lookup_cols()
-    stripped = html_to_text(F.col("merged_description"))
-    out = merged.select(
+    arrays_ok = (
+        a["settings"]["keywords"].isNotNull()
+        & a["skills"].isNotNull()
+        & a["languages"].isNotNull()
+        & a["details"].isNotNull()
+        & F.col("towns").isNotNull()
+    )
+    out = described.select(
         *_KEYS,
         "json_ok",
         "found",
         "desc_source",
         "raw_description",
-        "merged_description",
-        "ocr_used",
         "file_id",
         "ocr_langs",
         a["position"].alias("title"),
@@ -152,20 +165,11 @@ def nested_features(payloads: DataFrame, attachments: DataFrame, ocr_text: DataF
         loc["country_found"].alias("country_found"),
         loc["country_code"].alias("country_code"),
         loc["city_name"].alias("city_name"),
-        stripped.alias("_stripped"),
-        pad(a["position"]).alias("_head"),
-        _pads(a["settings"]["keywords"], "value").alias("_kw"),
-        _pads(a["skills"], "value").alias("_sk"),
+        F.concat(pad(a["position"]), _pads(a["settings"]["keywords"], "value"), _pads(a["skills"], "value")).alias(
+            "_head"),
         F.transform(a["languages"], lambda x: x["iso"]).alias("languages"),
-        (
-            a["settings"]["keywords"].isNotNull()
-            & a["skills"].isNotNull()
-            & a["languages"].isNotNull()
-            & a["details"].isNotNull()
-            & F.col("towns").isNotNull()
-        ).alias("_arrays_ok"),
+        arrays_ok.alias("_arrays_ok"),
     )
-    text_to_tag = F.concat(F.col("_head"), F.col("_kw"), F.col("_sk"), pad(clean_text(F.col("_stripped"))))
     valid = (
         F.col("_arrays_ok")
         & (F.col("desc_source") != "reject")
@@ -181,14 +185,11 @@ def nested_features(payloads: DataFrame, attachments: DataFrame, ocr_text: DataF
         F.coalesce(valid, F.lit(False)).alias("valid"),
         "desc_source",
         "raw_description",
-        "merged_description",
-        "ocr_used",
         "file_id",
         "ocr_langs",
         F.col("_sal.valid").alias("salary_valid"),
         (F.col("published").isNotNull() & F.col("expires").isNotNull()).alias("dates_valid"),
         "country_found",
-        F.col("_stripped").alias("stripped_description"),
         "title",
         "employer",
         F.col("_sal.salary_min").alias("salary_min"),
@@ -199,12 +200,23 @@ def nested_features(payloads: DataFrame, attachments: DataFrame, ocr_text: DataF
         "expires",
         "country_code",
         "city_name",
-        trim_unicode(F.col("_stripped")).alias("description"),
-        F.when(F.col("desc_source") != "reject", text_to_tag).alias("text_to_tag"),
+        "_head",
         "languages",
     )
 
 
+def nested_features(payloads: DataFrame, attachments: DataFrame, ocr_text: DataFrame) -> DataFrame:
+    """Every parsed nested-format detail with the derived posting fields, texts and a validity flag."""
+    merged = attachment_text_merge(nested_fields(payloads), attachments, ocr_text)
+    stripped = merged.withColumn("stripped_description", html_to_text(F.col("merged_description")))
+    text_to_tag = F.concat(F.col("_head"), pad(clean_text(F.col("stripped_description"))))
+    return stripped.select(
+        "*",
+        trim_unicode(F.col("stripped_description")).alias("description"),
+        F.when(F.col("desc_source") != "reject", text_to_tag).alias("text_to_tag"),
+    ).drop("_head")
+
+
 # ------------------------------------------------------------------ flat portal
 
 
@@ -346,9 +358,7 @@ def judge_details(payloads: DataFrame, attachments: DataFrame, ocr_text: DataFra
         .alias("reject_reason"),
     )
     cols = [*_KEYS, "json_ok", "found", "valid"]
-    parsed = nested_features(payloads, attachments, ocr_text).select(*cols).unionByName(
-        flat_features(payloads).select(*cols)
-    )
+    parsed = nested_fields(payloads).select(*cols).unionByName(flat_features(payloads).select(*cols))
     parsed = parsed.select(
         *_KEYS,
         F.when(~F.col("json_ok"), F.lit("bad_json"))

@@ -23,7 +23,7 @@ from harvestry.operators.catalog import Catalog, lookup_side
 from harvestry.operators.freshness import queue_claim, refresh_claim, sources_stale
 from harvestry.operators.normalize import judge_details, normalize_all
 from harvestry.portals import PORTALS
-from harvestry.session import ts_lit
+from harvestry.session import materialize, ts_lit
 from harvestry.sources.listings import category_scans, paged_scans
 
 
@@ -88,7 +88,9 @@ def _claimed_payloads(payloads: DataFrame, claims: DataFrame, as_of, newer_than:
     latest = rows.groupBy("website", "web_id").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_l")).select(
         F.col("_l.fetch_id").alias("fetch_id")
     )
-    return rows.join(latest, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+    # The claimed rows feed the verdicts, the normaliser and the outcome table;
+    # they are bounded by the claim size and checkpointed once.
+    return materialize(rows.join(latest, "fetch_id", "left_semi").dropDuplicates(["fetch_id"]))
 
 
 def ingest_cycle(catalog: Catalog, payloads: DataFrame, attachments: DataFrame, ocr_text: DataFrame,

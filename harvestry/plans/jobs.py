@@ -203,7 +203,7 @@ def normalize_nested(spark, root, dict_id=DEFAULT_DICT, publish=True):
     """Accepted nested-format postings; rejected records go to the quarantine table."""
     t = _t(spark, root)
     if publish:
-        _publish(spark, "normalize-nested", {"quarantine": normalize.feature_rejects(_nested(t))})
+        _publish(spark, "normalize-nested", {"quarantine": normalize.feature_rejects(normalize.nested_fields(t.payloads))})
     return normalize.normalize_nested(t.payloads, t.attachments, t.ocr_text, _taxonomy(t, dict_id)).select(
         *schemas.POSTING_COLUMNS)
 
