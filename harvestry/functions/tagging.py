@@ -20,10 +20,13 @@ Two plans compute the same result:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harvestry.functions.sql import sql_ident, sql_string
+
 # Dictionary category -> summary field, in the order the summary lists them.
 CATEGORY_FIELDS = {
     "programmingLanguages": "programming_languages",
@@ -74,30 +77,36 @@ def _empty_tags() -> Column:
     return F.array().cast("array<string>")
 
 
-def _compile(dictionary: list[tuple[str, str, int, int, str]], text: Column) -> dict[str, Column]:
+@lru_cache(maxsize=32)
+def _compile_sql(dictionary: tuple, text_col: str) -> dict[str, str]:
+    """One SQL expression per summary field: the field's labels whose patterns occur in text_col."""
     by_field: dict[str, dict[tuple[int, str], list[str]]] = {f: {} for f in TAG_FIELDS}
     for category, label, label_pos, _pattern_pos, pattern in sorted(dictionary, key=lambda r: (r[0], r[2], r[3])):
         field = CATEGORY_FIELDS.get(category)
-        if field is None:
-            continue
-        by_field[field].setdefault((label_pos, label), []).append(pattern)
+        if field is not None:
+            by_field[field].setdefault((label_pos, label), []).append(pattern)
+    t = sql_ident(text_col)
     out = {}
     for field, labels in by_field.items():
         if not labels:
-            out[field] = _empty_tags()
+            out[field] = "CAST(array() AS array<string>)"
             continue
-        tests = []
-        for (_pos, label), patterns in sorted(labels.items()):
-            cond = None
-            for p in patterns:
-                c = text.contains(" " + p)
-                cond = c if cond is None else (cond | c)
-            tests.append(F.when(cond, F.lit(label)))
-        out[field] = F.array_distinct(F.array_compact(F.array(*tests)))
+        tests = [
+            "CASE WHEN " + " OR ".join(f"contains({t}, {sql_string(' ' + p)})" for p in patterns)
+            + f" THEN {sql_string(label)} END"
+            for (_pos, label), patterns in sorted(labels.items())
+        ]
+        out[field] = f"array_distinct(array_compact(array({', '.join(tests)})))"
     return out
 
 
-def tag_columns_expression(taxonomy: Taxonomy, text: Column) -> dict[str, Column]:
+def _compile(dictionary: list, text_col: str) -> dict[str, Column]:
+    """Five tag-list columns over the named text column for a dictionary given as rows."""
+    sql = _compile_sql(tuple(tuple(r) for r in dictionary), text_col)
+    return {field: F.expr(expr) for field, expr in sql.items()}
+
+
+def tag_columns_expression(taxonomy: Taxonomy, text: str) -> dict[str, Column]:
     """Five tag-list columns as one expression each (small dictionaries only)."""
     rows = taxonomy.small_rows()
     if rows is None:
@@ -156,7 +165,7 @@ def add_tags(df: DataFrame, text_col: str, taxonomy: Taxonomy, key_cols: list[st
     if plan == "auto":
         plan = "expression" if taxonomy.small_rows() is not None else "join"
     if plan == "expression":
-        cols = tag_columns_expression(taxonomy, F.col(text_col))
+        cols = tag_columns_expression(taxonomy, text_col)
         return df.select("*", *[cols[f].alias(f) for f in TAG_FIELDS])
     tags = _tag_by_join(df, key_cols, text_col, taxonomy)
     joined = df.join(tags, key_cols, "left")

@@ -11,9 +11,11 @@ import html.entities
 import json
 from functools import lru_cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harvestry.functions.sql import sql_ident, sql_string
+
 # Characters that the cleaner turns into spaces, in this order:
 # ( ) ; : , [ ] / { } < > ? ! .
 CLEAN_PUNCTUATION = "();:,[]/{}<>?!."
@@ -41,7 +43,7 @@ def _col(c) -> Column:
 
 
 @lru_cache(maxsize=1)
-def _entity_maps_json() -> dict[str, str]:
+def _entity_maps_json() -> str:
     """HTML5 named character references (with their trailing ';'), grouped by first letter, as JSON.
 
     Built from the Python standard library's HTML5 table, so the maps follow
@@ -52,39 +54,38 @@ def _entity_maps_json() -> dict[str, str]:
     for name, value in html.entities.html5.items():
         if name.endswith(";"):
             groups.setdefault(name[0], {})[f"&{name}"] = value
-    return {k: json.dumps(v, ensure_ascii=False) for k, v in sorted(groups.items())}
-
-
-def _named_entity(ent: Column) -> Column:
-    first = F.substring(ent, 2, 1)
-    out = F.lit(None).cast("string")
-    for letter, table in _entity_maps_json().items():
-        # A foldable from_json over a literal: the optimizer turns it into one map literal.
-        lookup = F.element_at(F.from_json(F.lit(table), "map<string,string>"), ent)
-        out = F.when(first == letter, lookup).otherwise(out)
-    return out
+    return json.dumps(groups, ensure_ascii=False, sort_keys=True)
 
 
-def _decode_entity(ent: Column) -> Column:
-    """Decode one character reference such as '&amp;', '&#228;' or '&#xE4;'."""
-    body = F.regexp_extract(ent, r"^&#[xX]?([0-9a-fA-F]+);$", 1)
-    is_hex = ent.startswith("&#x") | ent.startswith("&#X")
-    code = F.when(is_hex, F.conv(body, 16, 10).try_cast("bigint")).otherwise(body.try_cast("bigint"))
+def _decode_entity_sql(e: str) -> str:
+    """SQL for decoding one character reference held in lambda variable e."""
+    body = f"regexp_extract({e}, {sql_string(r'^&#[xX]?([0-9a-fA-F]+);$')}, 1)"
+    code = (f"(CASE WHEN startswith({e}, '&#x') OR startswith({e}, '&#X') "
+            f"THEN try_cast(conv({body}, 16, 10) AS BIGINT) ELSE try_cast({body} AS BIGINT) END)")
     # HTML5 rules for numeric references, from the standard library's tables: some
     # numbers map to other characters (0x80..0x9F as windows-1252), surrogates and
     # out-of-range numbers give U+FFFD, and non-characters and controls give ''.
-    remapped = F.element_at(F.create_map(*[x for k, v in sorted(html._invalid_charrefs.items())
-                                           for x in (F.lit(k).cast("bigint"), F.lit(v))]), code)
-    out_of_range = code.isNull() | (code > 0x10FFFF) | ((code >= 0xD800) & (code <= 0xDFFF))
-    dropped = F.array_contains(F.array(*[F.lit(c).cast("bigint") for c in sorted(html._invalid_codepoints)]), code)
+    remap = "map(" + ", ".join(f"{k}L, {sql_string(v)}" for k, v in sorted(html._invalid_charrefs.items())) + ")"
+    dropped = "array(" + ", ".join(f"{c}L" for c in sorted(html._invalid_codepoints)) + ")"
     numeric = (
-        F.when(remapped.isNotNull(), remapped)
-        .when(out_of_range, F.lit("\ufffd"))
-        .when(dropped, F.lit(""))
-        .otherwise(F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+        f"CASE WHEN element_at({remap}, {code}) IS NOT NULL THEN element_at({remap}, {code}) "
+        f"WHEN {code} IS NULL OR {code} > 1114111 OR ({code} >= 55296 AND {code} <= 57343) THEN {sql_string(chr(0xFFFD))} "
+        f"WHEN array_contains({dropped}, {code}) THEN '' "
+        f"ELSE decode(unhex(lpad(hex({code}), 8, '0')), 'UTF-32') END"
     )
-    named = _named_entity(ent)
-    return F.when(ent.startswith("&#"), numeric).otherwise(F.coalesce(named, ent))
+    # A foldable from_json over a literal: the optimizer turns it into one nested map literal.
+    by_letter = f"from_json({sql_string(_entity_maps_json())}, 'map<string,map<string,string>>')"
+    named = f"element_at(element_at({by_letter}, substring({e}, 2, 1)), {e})"
+    return f"CASE WHEN startswith({e}, '&#') THEN {numeric} ELSE coalesce({named}, {e}) END"
+
+
+@lru_cache(maxsize=64)
+def _decode_entities_sql(path: str) -> str:
+    c = sql_ident(path)
+    pieces = f"split({c}, {sql_string(_ENTITY)}, -1)"
+    ents = f"regexp_extract_all({c}, {sql_string('(' + _ENTITY + ')')}, 1)"
+    joined = f"array_join(zip_with({pieces}, {ents}, (p, e) -> concat(p, coalesce({_decode_entity_sql('e')}, ''))), '')"
+    return f"CASE WHEN {c} IS NULL THEN NULL WHEN NOT contains({c}, '&') THEN {c} ELSE {joined} END"
 
 
 def decode_entities(c) -> Column:
@@ -92,15 +93,9 @@ def decode_entities(c) -> Column:
 
     The text is split around references; each reference is decoded on its own
     and the pieces are joined again, so '&amp;lt;' becomes '&lt;' and not '<'.
+    c is a column name or dotted path; the whole decoder is one SQL expression.
     """
-    c = _col(c)
-    pieces = F.split(c, _ENTITY, -1)
-    ents = F.regexp_extract_all(c, F.lit("(" + _ENTITY + ")"), 1)
-    joined = F.array_join(
-        F.zip_with(pieces, ents, lambda p, e: F.concat(p, F.coalesce(_decode_entity(e), F.lit("")))),
-        "",
-    )
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(~c.contains("&"), c).otherwise(joined)
+    return F.expr(_decode_entities_sql(c))
 
 
 def strip_markup(c) -> Column:
@@ -115,9 +110,14 @@ def strip_markup(c) -> Column:
     return F.regexp_replace(out, _TAG, "")
 
 
-def html_to_text(c) -> Column:
-    """Strip markup and decode character references (no trimming)."""
-    return decode_entities(strip_markup(c))
+def with_html_text(df: DataFrame, src, dst: str) -> DataFrame:
+    """df plus column dst: the text of src with markup stripped and references decoded.
+
+    No trimming. The stripped text gets its own column first, so the decoder
+    reads it by name and the stripping runs once per row.
+    """
+    tmp = f"_{dst}_markup_free"
+    return df.withColumn(tmp, strip_markup(src)).withColumn(dst, decode_entities(tmp)).drop(tmp)
 
 
 def clean_text(c) -> Column:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from harvestry import schemas
 from harvestry.functions import parsing
 from harvestry.functions.rows import keep_where
+from harvestry.functions.sql import sql_ident
 from harvestry.functions.tagging import TAG_FIELDS, Taxonomy, add_tags
-from harvestry.functions.text import clean_text, html_to_text, pad, trim_unicode
+from harvestry.functions.text import clean_text, pad, trim_unicode, with_html_text
 from harvestry.portals import PORTALS
 from harvestry.sources.details import parse_flat, parse_nested
 
@@ -25,9 +26,11 @@ def _empty() -> Column:
     return F.array().cast("array<string>")
 
 
-def _pads(arr: Column, field: str) -> Column:
-    """Concatenation of ' ' + element.field + ' ' over an array of structs (NULL array gives '')."""
-    return F.coalesce(F.array_join(F.transform(arr, lambda x: pad(x[field])), ""), F.lit(""))
+def _pads(path: str, field: str) -> Column:
+    """Concatenation of ' ' + element.field + ' ' over an array of structs at path (NULL array gives '')."""
+    item = sql_ident(field)
+    return F.expr(f"coalesce(array_join(transform({sql_ident(path)}, x -> concat(' ', coalesce(x.{item}, ''), ' ')), "
+                  f"''), '')")
 
 
 # ---------------------------------------------------------------- nested portal
@@ -165,7 +168,7 @@ def nested_fields(payloads: DataFrame) -> DataFrame:
         loc["country_found"].alias("country_found"),
         loc["country_code"].alias("country_code"),
         loc["city_name"].alias("city_name"),
-        F.concat(pad(a["position"]), _pads(a["settings"]["keywords"], "value"), _pads(a["skills"], "value")).alias(
+        F.concat(pad(a["position"]), _pads("adv.settings.keywords", "value"), _pads("adv.skills", "value")).alias(
             "_head"),
         F.transform(a["languages"], lambda x: x["iso"]).alias("languages"),
         arrays_ok.alias("_arrays_ok"),
@@ -208,7 +211,7 @@ def nested_fields(payloads: DataFrame) -> DataFrame:
 def nested_features(payloads: DataFrame, attachments: DataFrame, ocr_text: DataFrame) -> DataFrame:
     """Every parsed nested-format detail with the derived posting fields, texts and a validity flag."""
     merged = attachment_text_merge(nested_fields(payloads), attachments, ocr_text)
-    stripped = merged.withColumn("stripped_description", html_to_text(F.col("merged_description")))
+    stripped = with_html_text(merged, "merged_description", "stripped_description")
     text_to_tag = F.concat(F.col("_head"), pad(clean_text(F.col("stripped_description"))))
     return stripped.select(
         "*",
@@ -222,18 +225,18 @@ def nested_features(payloads: DataFrame, attachments: DataFrame, ocr_text: DataF
 
 def flat_features(payloads: DataFrame) -> DataFrame:
     """Every flat-format detail with the derived posting fields and a validity flag."""
-    parsed = parse_flat(payloads)
+    parsed = with_html_text(parse_flat(payloads), F.col("b.darba_apraksts"), "_stripped")
     b = F.col("b")
     sal = parsing.salary_range_split(b["alga_no_lidz"])
     addr = parsing.address_split(b["adrese"])
     published = parsing.parse_iso_utc(b["publicesanas_datums"])
     expires = parsing.parse_iso_utc(b["aktuala_lidz"])
     extra = b["papildus_prasibas"]
-    stripped = html_to_text(b["darba_apraksts"])
+    stripped = F.col("_stripped")
     text_to_tag = F.concat(
         pad(b["profesija"]),
-        _pads(b["datorprasmes"], "nosaukums"),
-        _pads(b["esco_prasmes"], "nosaukums"),
+        _pads("b.datorprasmes", "nosaukums"),
+        _pads("b.esco_prasmes", "nosaukums"),
         F.when(extra.isNotNull() & (extra != ""), pad(extra)).otherwise(F.lit("")),
         pad(clean_text(stripped)),
     )

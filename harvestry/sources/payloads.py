@@ -70,16 +70,25 @@ def latest_detail_payloads(payloads: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
-def detail_rows(payloads: DataFrame, fmt: str) -> DataFrame:
-    """Successful, redelivery-free detail rows of the portals that use format fmt."""
-    sites = [p.website for p in PORTALS.values() if p.detail_format == fmt]
+def known_details(payloads: DataFrame) -> DataFrame:
+    """Successful, redelivery-free detail rows of every known portal.
+
+    Both detail formats read this one frame, so the de-duplicating shuffle of
+    the bodies runs once and Spark reuses its exchange for the second format.
+    """
     return dedup_redeliveries(
         payloads.where(
-            (F.col("kind") == "detail") & (F.col("status") < 400) & F.col("website").isin(sites)
+            (F.col("kind") == "detail") & (F.col("status") < 400) & F.col("website").isin(list(PORTALS))
         ).select("fetch_id", "website", "web_id", "fetched_at", "landed_at", "body")
     )
 
 
+def detail_rows(payloads: DataFrame, fmt: str) -> DataFrame:
+    """Successful, redelivery-free detail rows of the portals that use format fmt."""
+    sites = [p.website for p in PORTALS.values() if p.detail_format == fmt]
+    return known_details(payloads).where(F.col("website").isin(sites))
+
+
 # Reference SQL (DuckDB, tables as views).
 PAYLOAD_REDELIVERY_DEDUP_SQL = "SELECT DISTINCT * FROM payloads"
 

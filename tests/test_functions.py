@@ -88,7 +88,8 @@ def test_truthy(spark, raw, flag):
      ("no entities", "no entities"), ("&unknownentity; & alone", "&unknownentity; & alone")],
 )
 def test_html_to_text(spark, raw, expected):
-    assert one(spark, text.html_to_text(F.col("v")), raw) == expected
+    df = text.with_html_text(spark.createDataFrame([(raw,)], "v string"), F.col("v"), "r")
+    assert df.collect()[0]["r"] == expected
 
 
 def test_clean_text_collapses_unicode_white_space(spark):
@@ -135,7 +136,7 @@ def test_tag_plans_agree_on_extended_dictionary(spark, default_dictionary):
     rows = [tuple(r) for r in large.rows.collect()]
     from harvestry.functions.tagging import _compile
 
-    cols = _compile(rows, F.col("t"))
+    cols = _compile(rows, "t")
     by_expr = {r["id"]: tuple(tuple(r[c]) for c in expr_cols)
                for r in df.select("id", *[cols[c].alias(c) for c in expr_cols]).collect()}
     assert by_join == by_expr
@@ -146,4 +147,4 @@ def test_numeric_references_follow_html5(spark):
     import html
 
     raw = "&#128;&#0;&#xD800;&#1;&#x110000;&#65;&#x1F600;&#99999999999999999999;"
-    assert one(spark, text.decode_entities(F.col("v")), raw) == html.unescape(raw)
+    assert one(spark, text.decode_entities("v"), raw) == html.unescape(raw)
