@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestry import schemas
-from harvestry.operators.ids import assign_ids, next_id_base
+from harvestry.operators.ids import assign_ids, assign_ids_per_group, next_id_base
 from harvestry.session import EPOCH, materialize, ts_lit
 
 # Small configuration tables (sources) are broadcast only under this row count.
@@ -142,19 +142,31 @@ def upsert_dimension(table: DataFrame, name_col: str, names: DataFrame) -> tuple
 
 
 def dimension_upsert(catalog: Catalog, batch: DataFrame) -> tuple[DataFrame, Catalog]:
-    """Upsert employer, country and city names of a posting batch.
+    """Upsert employer, country and city names of a posting batch in one pass.
 
-    Returns (new rows as (dimension, name, id), catalog with the new dimension tables).
+    Returns (new rows as (dimension, name, id), catalog with the new dimension
+    tables). The batch's three name columns are stacked into (dimension, name)
+    rows, de-duplicated by a partial aggregate, anti-joined to the existing
+    names, and numbered per dimension from that table's largest id.
     """
-    added, tables = [], {}
-    # The three name columns are computed once; each dimension reads them from the checkpoint.
-    names = materialize(batch.select(*[p for _a, _n, p in DIMENSIONS.values()]))
-    for dim, (attr, name_col, posting_col) in DIMENSIONS.items():
-        new_rows, table = upsert_dimension(getattr(catalog, attr), name_col, names.select(posting_col))
-        added.append(new_rows.select(F.lit(dim).alias("dimension"), F.col(name_col).alias("name"), "id"))
-        tables[attr] = table
-    out = added[0].unionByName(added[1]).unionByName(added[2])
-    return out, catalog.with_(**tables)
+    stacked = batch.select(F.explode(F.array(*[
+        F.struct(F.lit(dim).alias("dimension"), F.col(posting_col).alias("name"))
+        for dim, (_attr, _name_col, posting_col) in DIMENSIONS.items()
+    ])).alias("d")).select("d.dimension", "d.name").where(F.col("name").isNotNull()).distinct()
+    existing = None
+    for dim, (attr, name_col, _posting_col) in DIMENSIONS.items():
+        part = getattr(catalog, attr).select(F.lit(dim).alias("dimension"), F.col(name_col).alias("name"),
+                                             F.col("id"))
+        existing = part if existing is None else existing.unionByName(part)
+    new = materialize(stacked.join(existing.select("dimension", "name"), ["dimension", "name"], "left_anti"))
+    bases = {r["dimension"]: int(r["m"] or 0) for r in existing.groupBy("dimension").agg(F.max("id").alias("m")).collect()}
+    ranked = assign_ids_per_group(new, "dimension", ["name"], {d: bases.get(d, 0) for d in DIMENSIONS})
+    added = ranked.select("dimension", "name", "id")
+    tables = {}
+    for dim, (attr, name_col, _posting_col) in DIMENSIONS.items():
+        rows = added.where(F.col("dimension") == dim).select("id", F.col("name").alias(name_col))
+        tables[attr] = getattr(catalog, attr).unionByName(rows)
+    return added, catalog.with_(**tables)
 
 
 def dimension_encode(batch: DataFrame, catalog: Catalog) -> DataFrame:

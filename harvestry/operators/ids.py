@@ -52,3 +52,26 @@ def assign_ids(df: DataFrame, order_cols: list[str], base: int, id_col: str = "i
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (pid + 1).cast("int"))
     row = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     return numbered.withColumn(id_col, (F.lit(base).cast("bigint") + offset + row + 1).cast("bigint")).drop("_mid")
+
+
+def assign_ids_per_group(df: DataFrame, group_col: str, order_cols: list[str], bases: dict) -> DataFrame:
+    """Add id = bases[group] + rank of the row within its group in order_cols order.
+
+    Groups are few (a handful of dimensions). Up to SINGLE_TASK_ROWS rows a
+    window per group does it; above that the rows are numbered by the
+    distributed plan over (group, order_cols) and each group's offset is
+    subtracted (one count per group reaches the driver).
+    """
+    base = F.lit(0).cast("bigint")
+    for g, b in bases.items():
+        base = F.when(F.col(group_col) == F.lit(g), F.lit(b).cast("bigint")).otherwise(base)
+    if df.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS:
+        w = Window.partitionBy(group_col).orderBy(*order_cols)
+        return df.withColumn("id", (base + F.row_number().over(w)).cast("bigint"))
+    ranked = assign_ids(df, [group_col, *order_cols], 0, id_col="_rank")
+    counts = sorted((r[0], r[1]) for r in ranked.groupBy(group_col).count().collect())
+    start, running = F.lit(0).cast("bigint"), 0
+    for g, n in counts:
+        start = F.when(F.col(group_col) == F.lit(g), F.lit(running).cast("bigint")).otherwise(start)
+        running += n
+    return ranked.withColumn("id", (base + F.col("_rank") - start).cast("bigint")).drop("_rank")
