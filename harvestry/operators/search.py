@@ -38,10 +38,15 @@ SEARCH_COLUMNS = [
 
 
 def _and(conds: list[Column]) -> Column:
-    out = F.lit(True)
+    """Conjunction for a WHERE clause, where NULL already counts as false.
+
+    The conjuncts stay bare comparisons so Catalyst can push them into the
+    Parquet scan; wrapping them in coalesce() would hide them from pushdown.
+    """
+    out = None
     for c in conds:
-        out = out & F.coalesce(c, F.lit(False))
-    return out
+        out = c if out is None else (out & c)
+    return F.lit(True) if out is None else out
 
 
 def time_window_predicate(include_expired=False, max_age=OMITTED, as_of: dt.datetime = None) -> Column:
