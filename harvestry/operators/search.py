@@ -305,3 +305,55 @@ SELECT id, coalesce(list_max(list_transform(
          lambda x: CAST(x AS DOUBLE))), 0.0) AS year_exp
 FROM vacancies
 """
+
+
+def skill_demand(vacancies: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Demand per skill among live postings: one row per (web_source, category, label).
+
+    Live means not expired at as_of. Columns: postings (count), remote_postings,
+    salary_max_avg over postings with a non-zero maximum, and max_years, the
+    largest required experience among them. Tags are exploded from the stored
+    summaries and aggregated with partial (map-side) aggregation, so a label
+    carried by most postings is reduced before the shuffle.
+    """
+    live = vacancies.where(F.col("expires") > ts_lit(as_of)).where(F.col("summarized_description").isNotNull())
+    s = F.col("summarized_description")
+    tagged = live.select(
+        "web_source",
+        "remote",
+        "salary_max",
+        s["year_exp"].alias("year_exp"),
+        F.explode(F.array(*[
+            F.struct(F.lit(cat).alias("category"), s[field].alias("labels"))
+            for cat, field in [("programmingLanguages", "programming_languages"), ("frameworks", "frameworks"),
+                               ("technologies", "technologies"), ("businessSoftware", "business_software"),
+                               ("general", "general_keywords")]
+        ])).alias("c"),
+    ).select("web_source", "remote", "salary_max", "year_exp", "c.category",
+             F.explode(F.array_distinct(F.col("c.labels"))).alias("label"))
+    return tagged.groupBy("web_source", "category", "label").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.count_if(F.col("remote")).alias("remote_postings"),
+        F.avg(F.when(F.col("salary_max") > 0, F.col("salary_max"))).alias("salary_max_avg"),
+        F.max("year_exp").alias("max_years"),
+    )
+
+
+SKILL_DEMAND_SQL = """
+WITH live AS (SELECT * FROM vacancies WHERE expires > TIMESTAMP '2027-01-01 00:00:00'
+              AND summarized_description IS NOT NULL),
+tags AS (
+  SELECT web_source, remote, salary_max, summarized_description.year_exp AS year_exp, 'programmingLanguages' AS category,
+         unnest(list_distinct(summarized_description.programming_languages)) AS label FROM live
+  UNION ALL SELECT web_source, remote, salary_max, summarized_description.year_exp, 'frameworks',
+         unnest(list_distinct(summarized_description.frameworks)) FROM live
+  UNION ALL SELECT web_source, remote, salary_max, summarized_description.year_exp, 'technologies',
+         unnest(list_distinct(summarized_description.technologies)) FROM live
+  UNION ALL SELECT web_source, remote, salary_max, summarized_description.year_exp, 'businessSoftware',
+         unnest(list_distinct(summarized_description.business_software)) FROM live
+  UNION ALL SELECT web_source, remote, salary_max, summarized_description.year_exp, 'general',
+         unnest(list_distinct(summarized_description.general_keywords)) FROM live)
+SELECT web_source, category, label, count(*) AS postings, sum(CASE WHEN remote THEN 1 ELSE 0 END) AS remote_postings,
+       avg(CASE WHEN salary_max > 0 THEN salary_max END) AS salary_max_avg, max(year_exp) AS max_years
+FROM tags WHERE label IS NOT NULL GROUP BY web_source, category, label
+"""

@@ -437,6 +437,11 @@ def search_named_results(spark, root, as_of=AS_OF, **params):
     return search.search_named_results(_catalog(t), source, as_of=as_of, **args)
 
 
+def skill_demand(spark, root, as_of=AS_OF):
+    """Live postings per skill label and source, with remote share, salary and experience."""
+    return search.skill_demand(_t(spark, root).vacancies, as_of)
+
+
 def dimension_list(spark, root):
     return search.dimension_list(_catalog(_t(spark, root)))
 
