@@ -41,7 +41,7 @@ def _websites(sources: DataFrame) -> DataFrame:
 def listed_ids(payloads: DataFrame, sources: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
     """Ids of good listing scans at or before as_of for every known portal.
 
-    Returns (ids as (web_source, vacancy_web_id), scans as (website, scan_id, good)).
+    Returns (ids as (web_source, vacancy_web_id), scans as (website, scan_id, good, complete)).
     """
     ids, scans = [], []
     for website, portal in PORTALS.items():
@@ -49,7 +49,7 @@ def listed_ids(payloads: DataFrame, sources: DataFrame, as_of) -> tuple[DataFram
             payloads, portal, as_of=as_of)
         good = s["scans"].where("good").select("scan_id")
         ids.append(s["ids"].join(good, "scan_id", "left_semi").select(F.lit(website).alias("website"), "web_id"))
-        scans.append(s["scans"].select(F.lit(website).alias("website"), "scan_id", "good"))
+        scans.append(s["scans"].select(F.lit(website).alias("website"), "scan_id", "good", "complete"))
     all_ids = ids[0]
     for d in ids[1:]:
         all_ids = all_ids.unionByName(d)

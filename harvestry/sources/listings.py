@@ -46,9 +46,10 @@ def _category_scan(payloads: DataFrame, portal: Portal, category: int, as_of) ->
         "status",
         F.from_json("body", schemas.LISTING_NESTED)["vacancies"].alias("items"),
     ).withColumn("ok", (F.col("status") < 400) & F.col("items").isNotNull())
+    # One body per scan: a scan is complete as soon as any of its rows has landed.
     scans = parsed.groupBy("scan_id").agg(
         F.bool_and("ok").alias("good"), F.min("fetched_at").alias("fetched_at")
-    )
+    ).withColumn("complete", F.lit(True))
     items = parsed.where("ok").select("scan_id", "fetched_at", F.explode("items").alias("it"))
     wanted = F.exists(F.col("it.categories"), lambda c: c.try_cast("double") == F.lit(float(category)))
     ids = items.where(F.coalesce(wanted, F.lit(False))).select(
@@ -82,6 +83,7 @@ def paged_scans(payloads: DataFrame, portal: Portal = PORTAL_B, as_of=None) -> d
         F.min(F.when(short, F.col("page_offset"))).alias("end_offset"),
         F.min(F.when(~F.col("ok"), F.col("page_offset"))).alias("first_bad"),
         F.collect_set(F.when(F.col("ok"), F.col("page_offset"))).alias("ok_offsets"),
+        F.collect_set("page_offset").alias("all_offsets"),
     )
     expected = F.sequence(F.lit(0), F.col("end_offset"), F.lit(size))
     good = (
@@ -90,7 +92,11 @@ def paged_scans(payloads: DataFrame, portal: Portal = PORTAL_B, as_of=None) -> d
         & (F.col("first_bad").isNull() | (F.col("first_bad") > F.col("end_offset")))
         & F.forall(expected, lambda o: F.array_contains(F.col("ok_offsets"), o))
     )
-    scans = stats.select("scan_id", "end_offset", F.coalesce(good, F.lit(False)).alias("good"))
+    # Complete: the first short page and every page before it have landed (failed or not);
+    # whether such a scan is good can no longer change.
+    complete = F.col("end_offset").isNotNull() & F.forall(expected, lambda o: F.array_contains(F.col("all_offsets"), o))
+    scans = stats.select("scan_id", "end_offset", F.coalesce(good, F.lit(False)).alias("good"),
+                         F.coalesce(complete, F.lit(False)).alias("complete"))
     used = pages.join(scans.where("good"), "scan_id").where(F.col("page_offset") <= F.col("end_offset"))
     first_fetch = used.groupBy("scan_id").agg(F.min("fetched_at").alias("scan_fetched_at"))
     ids = used.select("scan_id", F.explode("items").alias("it")).select(

@@ -2,8 +2,9 @@
 
 The stream reads payload files with the fixed payload schema and applies each
 micro-batch inside ``foreachBatch``. All state lives in tables of a
-``CatalogStore`` (the catalog, the listing pages seen so far and the newest
-accepted detail per advert), never in stream-level state: a stream-level
+``CatalogStore`` (the catalog, the pages of listing scans not yet complete,
+the ids of completed scans and the newest accepted posting per advert), never
+in stream-level state: a stream-level
 dropDuplicates would remember failed ids for ever and block rediscovery.
 
 Each micro-batch is published as one store version under its batch id; a
@@ -32,6 +33,7 @@ from harvestry.session import EPOCH, materialize
 from harvestry.sources.store import CatalogStore
 
 PAGES = "listing_pages"
+DONE_SCANS = "completed_scans"
 LATEST = "latest_postings"
 
 # Newest accepted posting per (web_source, web_id): the canonical posting plus its key and arrival.
@@ -63,12 +65,27 @@ def seed_store(store: CatalogStore, catalog: Catalog) -> None:
         return
     empty_pages = spark.createDataFrame([], schemas.PAYLOADS)
     empty_latest = spark.createDataFrame([], LATEST_SCHEMA)
-    store.publish({**catalog.as_dict(), PAGES: empty_pages, LATEST: empty_latest}, batch_id="seed")
+    empty_done = spark.createDataFrame([], "website string, scan_id bigint")
+    store.publish({**catalog.as_dict(), PAGES: empty_pages, DONE_SCANS: empty_done, LATEST: empty_latest},
+                  batch_id="seed")
 
 
-def _union_pages(store: CatalogStore, batch: DataFrame) -> DataFrame:
-    listing = batch.where(F.col("kind") == "listing")
-    return store.read(PAGES).unionByName(listing).dropDuplicates(["fetch_id"])
+def _listing_state(store: CatalogStore, batch: DataFrame, sources: DataFrame):
+    """Listing ids of this batch and the next listing state.
+
+    State holds only the pages of scans that are not complete yet, plus the
+    ids of completed scans; a page of a completed scan that lands later is
+    dropped. So each batch judges the open scans only, not every page ever seen.
+    Returns (ids of good scans completed now, open pages, completed scan ids).
+    """
+    done = store.read(DONE_SCANS)
+    listing = batch.where(F.col("kind") == "listing").join(done, ["website", "scan_id"], "left_anti")
+    pages = materialize(store.read(PAGES).unionByName(listing.select(*store.read(PAGES).columns))
+                        .dropDuplicates(["fetch_id"]))
+    ids, scans = listed_ids(pages, sources, as_of=None)
+    completed = scans.where("complete").select("website", "scan_id")
+    open_pages = pages.join(completed, ["website", "scan_id"], "left_anti")
+    return ids, open_pages, done.unionByName(completed).distinct()
 
 
 def apply_discovery_batch(store: CatalogStore, batch: DataFrame, batch_id) -> None:
@@ -76,11 +93,10 @@ def apply_discovery_batch(store: CatalogStore, batch: DataFrame, batch_id) -> No
     if store.is_published(str(batch_id)):
         return
     catalog = store.catalog()
-    pages = materialize(_union_pages(store, batch))
-    ids, _ = listed_ids(pages, catalog.sources, as_of=None)
+    ids, pages, done = _listing_state(store, batch, catalog.sources)
     new_rows = cat.queue_enqueue(ids, catalog.vacancies, catalog.unscanned_vacancies)
     queue = catalog.unscanned_vacancies.unionByName(new_rows.select(*catalog.unscanned_vacancies.columns))
-    store.publish({"unscanned_vacancies": queue, PAGES: pages}, batch_id=str(batch_id))
+    store.publish({"unscanned_vacancies": queue, PAGES: pages, DONE_SCANS: done}, batch_id=str(batch_id))
 
 
 def apply_ingest_batch(store: CatalogStore, batch: DataFrame, batch_id, attachments: DataFrame, ocr_text: DataFrame,
@@ -97,9 +113,8 @@ def apply_ingest_batch(store: CatalogStore, batch: DataFrame, batch_id, attachme
     catalog = store.catalog()
     src = lookup_side(catalog.sources.select(F.col("id").alias("web_source"), "website"))
 
-    # Listings: scans are judged over every page seen so far.
-    pages = materialize(_union_pages(store, batch))
-    ids, _ = listed_ids(pages, catalog.sources, as_of=None)
+    # Listings: open scans are judged over every page of theirs seen so far.
+    ids, pages, done = _listing_state(store, batch, catalog.sources)
     new_queue_rows = cat.queue_enqueue(ids, catalog.vacancies, catalog.unscanned_vacancies)
     queue = catalog.unscanned_vacancies.unionByName(new_queue_rows.select(*catalog.unscanned_vacancies.columns))
     queue = materialize(queue)
@@ -129,7 +144,7 @@ def apply_ingest_batch(store: CatalogStore, batch: DataFrame, batch_id, attachme
 
     rejects = verdicts.where(~F.col("accepted")).withColumn("batch_id", F.lit(str(batch_id)))
     rejects.write.mode("overwrite").parquet(f"{store.root}/quarantine/batch_id={batch_id}")
-    store.publish({**catalog.as_dict(), PAGES: pages, LATEST: latest}, batch_id=str(batch_id))
+    store.publish({**catalog.as_dict(), PAGES: pages, DONE_SCANS: done, LATEST: latest}, batch_id=str(batch_id))
 
 
 def _batch_as_of(rows: DataFrame):
