@@ -117,8 +117,14 @@ def tag_columns_expression(taxonomy: Taxonomy, text: str) -> dict[str, Column]:
 def _tag_by_join(df: DataFrame, key_cols: list[str], text_col: str, taxonomy: Taxonomy) -> DataFrame:
     """Join plan: key_cols + the five tag lists, for rows with at least one match."""
     dictionary = taxonomy.rows.where(F.col("category").isin(list(CATEGORY_FIELDS)))
-    stats = dictionary.agg(F.max(F.length("pattern")).alias("max_len"), F.count("pattern").alias("n")).collect()[0]
+    stats = dictionary.agg(
+        F.max(F.length("pattern")).alias("max_len"),
+        F.count("pattern").alias("n"),
+        F.collect_set(F.least(F.length("pattern"), F.lit(KEY_CHARS))).alias("key_lengths"),
+    ).collect()[0]
     max_len, n_patterns = int(stats["max_len"] or 0), int(stats["n"])
+    # At most KEY_CHARS + 1 distinct numbers: the key lengths the dictionary uses.
+    key_lengths = sorted(int(k) for k in stats["key_lengths"] or []) or [KEY_CHARS]
     dict_keyed = dictionary.select(
         "category", "label", "label_pos", "pattern", F.substring("pattern", 1, KEY_CHARS).alias("key")
     )
@@ -129,15 +135,12 @@ def _tag_by_join(df: DataFrame, key_cols: list[str], text_col: str, taxonomy: Ta
     windows = F.array_distinct(
         F.regexp_extract_all(F.col(text_col), F.lit("(?s) (?=(.{0,%d}))" % max_len), 1)
     )
-    # Keys of every length up to KEY_CHARS, so patterns shorter than the key
-    # length (keyed by their whole text) are offered too.
+    # A window is keyed once per key length the dictionary uses, so patterns
+    # shorter than KEY_CHARS (keyed by their whole text) are offered too.
     keyed = F.flatten(
         F.transform(
             windows,
-            lambda w: F.transform(
-                F.sequence(F.lit(0), F.lit(KEY_CHARS)),
-                lambda k: F.struct(w.alias("window"), F.substring(w, 1, k).alias("key")),
-            ),
+            lambda w: F.array(*[F.struct(w.alias("window"), F.substring(w, 1, k).alias("key")) for k in key_lengths]),
         )
     )
     exploded = df.select(*key_cols, F.explode(keyed).alias("w")).select(*key_cols, "w.window", "w.key")
