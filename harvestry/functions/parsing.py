@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from harvestry.functions.text import trim_unicode
 
-# A number as portal A writes salaries: optional white space and sign, digits
+# A number as the nested-format portal writes salaries: optional white space and sign, digits
 # with an optional '.' fraction, an optional exponent, optional white space.
 SIGNED_NUMBER = r"^(?U)\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
-# A salary token of portal B after trimming: ASCII digits with an optional fraction.
+# A salary token of the flat-format portal after trimming: ASCII digits with an optional fraction.
 PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
 # ISO-8601 as accepted for advert dates: a date, optionally a time (minutes,
 # seconds, fraction) and then optionally 'Z' or a +HH:mm / -HH:mm offset.
@@ -36,7 +36,7 @@ def parse_signed_number(c) -> Column:
 
 
 def salary_bounds(salary_from, salary_to, rate_per) -> Column:
-    """Portal A salary: struct(valid, salary_min, salary_max, is_hourly_rate).
+    """Nested-format salary: struct(valid, salary_min, salary_max, is_hourly_rate).
 
     A value is unset when NULL, '' or numerically zero. A set value that is not
     a number makes the record invalid. A missing minimum is 0, a missing
@@ -60,7 +60,7 @@ def salary_bounds(salary_from, salary_to, rate_per) -> Column:
 
 
 def salary_range_split(c) -> Column:
-    """Portal B salary text 'from-to' or one number: struct(valid, salary_min, salary_max).
+    """Flat-format salary text 'from-to' or one number: struct(valid, salary_min, salary_max).
 
     The first and the last '-'-separated tokens, trimmed, are the bounds.
     """
@@ -77,7 +77,7 @@ def salary_range_split(c) -> Column:
 
 
 def address_split(c) -> Column:
-    """Portal B address: struct(country_code, city_name) by token position.
+    """Flat-format address: struct(country_code, city_name) by token position.
 
     Token 0 is the country; the city is token 2, or token 3 when token 2 holds
     a postal code ('LV-'); missing tokens give NULL.

@@ -3,8 +3,8 @@
 Search predicates are plain Column expressions over the vacancies scan, so
 Catalyst pushes them into the Parquet reader; the source is resolved to a
 literal id first, which prunes the ``web_source`` partitions. Arguments left
-out add no predicate; an explicit ``None`` keeps the strict NULL behaviour of
-the original stored procedure.
+out add no predicate; an explicit ``None`` is compared as SQL NULL, so it
+keeps only rows whose column is NULL (or, for max_age, no rows).
 """
 
 from __future__ import annotations

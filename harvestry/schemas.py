@@ -117,7 +117,7 @@ POSTING = _struct(
 )
 POSTING_COLUMNS = [f.name for f in POSTING.fields]
 
-# Portal A detail advert, with loosely typed leaves read as text.
+# Nested-format detail advert, with loosely typed leaves read as text.
 _VALUE_LIST = T.ArrayType(_struct(("value", S)))
 NESTED_ADVERT = _struct(
     ("position", S),

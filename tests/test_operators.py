@@ -200,6 +200,7 @@ def test_listing_paged_scan_stops_at_first_short_page(spark):
 
 
 def test_listing_category_scan_ids_as_integers(spark):
+    # Made-up listing bodies: one well formed, one truncated.
     body = json.dumps({"vacancies": [{"id": 5, "categories": [10, 3]}, {"id": "007", "categories": [10]},
                                      {"id": 9, "categories": []}, {"id": 11}, {"id": 5, "categories": [10]}]})
     payloads = spark.createDataFrame([_payload(1, "jobs-alpha.example", "listing", body, 1, 0),
@@ -209,6 +210,7 @@ def test_listing_category_scan_ids_as_integers(spark):
 
 
 def test_page_build_id_markers(spark):
+    # Made-up search-page markup.
     html = ('<script src="/_next/static/chunks/main-1.js"></script>'
             '<script src="/_next/static/abc/_buildManifest.js"></script>')
     rows = [_payload(1, "jobs-alpha.example", "page", html), _payload(2, "jobs-alpha.example", "page", "<html/>"),
