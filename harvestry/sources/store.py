@@ -25,7 +25,6 @@ from harvestry import schemas
 from harvestry.operators.catalog import Catalog
 
 PARTITIONED = {"vacancies": "web_source", "unscanned_vacancies": "web_source"}
-EXTRA_SCHEMAS = {"quarantine": None}
 
 
 def write_table(df: DataFrame, path: str, name: str) -> None:
@@ -47,6 +46,9 @@ class CatalogStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Markers are read once per store object and kept current by publish();
+        # with a single writer no other process adds markers meanwhile.
+        self._cache: list[dict] | None = None
 
     @property
     def _markers(self) -> str:
@@ -54,6 +56,11 @@ class CatalogStore:
 
     def markers(self) -> list[dict]:
         """All published markers, oldest first (a handful of small JSON rows)."""
+        if self._cache is None:
+            self._cache = self._read_markers()
+        return list(self._cache)
+
+    def _read_markers(self) -> list[dict]:
         try:
             df = self.spark.read.schema(
                 "version long, batch_id string, tables map<string,string>"
@@ -100,6 +107,7 @@ class CatalogStore:
             [(version, str(batch_id), paths)], "version long, batch_id string, tables map<string,string>"
         )
         marker.coalesce(1).write.mode("errorifexists").json(f"{self._markers}/v{version:06d}")
+        self._cache = self.markers() + [{"version": version, "batch_id": str(batch_id), "tables": paths}]
         return version
 
     def publish_catalog(self, catalog: Catalog, batch_id, extra: dict[str, DataFrame] | None = None) -> int | None:
