@@ -17,9 +17,6 @@ from harvestry import schemas
 from harvestry.operators.ids import assign_ids, assign_ids_per_group, next_id_base
 from harvestry.session import EPOCH, materialize, ts_lit
 
-# Small configuration tables (sources) are broadcast only under this row count.
-SMALL_TABLE_ROWS = 100_000
-
 DEFAULT_RESCAN_S = 3 * 24 * 3600
 DEFAULT_SCANNING_S = 2 * 3600
 
@@ -51,11 +48,6 @@ class Catalog:
         return {name: getattr(self, name) for name in schemas.CATALOG_TABLES}
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Broadcast hint for df only after its row count is checked against max_rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def lookup_side(df: DataFrame) -> DataFrame:
     """A lookup table joined without a hint.
 
