@@ -89,8 +89,11 @@ def _claimed_payloads(payloads: DataFrame, claims: DataFrame, as_of, newer_than:
         F.col("_l.fetch_id").alias("fetch_id")
     )
     # The claimed rows feed the verdicts, the normaliser and the outcome table;
-    # they are bounded by the claim size and checkpointed once.
-    return materialize(rows.join(latest, "fetch_id", "left_semi").dropDuplicates(["fetch_id"]))
+    # they are bounded by the claim size and checkpointed once. They are few
+    # bytes but costly to parse, so they are spread over every core first
+    # rather than left in the one or two partitions AQE would coalesce them to.
+    picked = rows.join(latest, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+    return materialize(picked.repartition(rows.sparkSession.sparkContext.defaultParallelism, "fetch_id"))
 
 
 def ingest_cycle(catalog: Catalog, payloads: DataFrame, attachments: DataFrame, ocr_text: DataFrame,

@@ -18,8 +18,14 @@ def dedup_redeliveries(payloads: DataFrame) -> DataFrame:
 
     Copies of a redelivered response are identical rows, so the copy kept does
     not matter; rows with different fetch_ids are all kept.
+
+    The shuffle on fetch_id gets an explicit partition count: what follows is
+    CPU-heavy parsing of each body, and AQE would otherwise coalesce a few
+    megabytes of bodies into one or two tasks. The de-duplication then needs
+    no second shuffle, since the rows are already partitioned by fetch_id.
     """
-    return payloads.dropDuplicates(["fetch_id"])
+    n = int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return payloads.repartition(n, "fetch_id").dropDuplicates(["fetch_id"])
 
 
 def landed(payloads: DataFrame, kind: str, website: str | None = None, ok_only: bool = True) -> DataFrame:
