@@ -357,3 +357,41 @@ SELECT web_source, category, label, count(*) AS postings, sum(CASE WHEN remote T
        avg(CASE WHEN salary_max > 0 THEN salary_max END) AS salary_max_avg, max(year_exp) AS max_years
 FROM tags WHERE label IS NOT NULL GROUP BY web_source, category, label
 """
+
+
+def employer_postings(catalog: Catalog, as_of: dt.datetime) -> DataFrame:
+    """Postings per employer and source: totals, live and remote counts, salary maxima.
+
+    One row per (web_source, employer_id), with the employer's name (NULL for
+    postings without an employer). salary_max statistics ignore unstated (zero
+    or NULL) maxima. The aggregation is partial (map-side), so an employer with
+    a large share of all postings is reduced before the shuffle; the name
+    lookup joins the small aggregate, not the postings.
+    """
+    v = catalog.vacancies
+    stated = F.when(F.col("salary_max") > 0, F.col("salary_max"))
+    agg = v.groupBy("web_source", F.col("employer").alias("employer_id")).agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.count_if(F.col("expires") > ts_lit(as_of)).alias("live_postings"),
+        F.count_if(F.col("remote")).alias("remote_postings"),
+        F.min(stated).alias("salary_max_min"),
+        F.avg(stated).alias("salary_max_avg"),
+        F.max(stated).alias("salary_max_max"),
+    )
+    names = catalog.employers.select(F.col("id").alias("employer_id"), F.col("title").alias("employer"))
+    return agg.join(lookup_side(names), "employer_id", "left").select(
+        "web_source", "employer_id", "employer", "postings", "live_postings", "remote_postings",
+        "salary_max_min", "salary_max_avg", "salary_max_max",
+    )
+
+
+EMPLOYER_POSTINGS_SQL = """
+SELECT v.web_source, v.employer AS employer_id, e.title AS employer, count(*) AS postings,
+       sum(CASE WHEN v.expires > TIMESTAMP '2027-01-01 00:00:00' THEN 1 ELSE 0 END) AS live_postings,
+       sum(CASE WHEN v.remote THEN 1 ELSE 0 END) AS remote_postings,
+       min(CASE WHEN v.salary_max > 0 THEN v.salary_max END) AS salary_max_min,
+       avg(CASE WHEN v.salary_max > 0 THEN v.salary_max END) AS salary_max_avg,
+       max(CASE WHEN v.salary_max > 0 THEN v.salary_max END) AS salary_max_max
+FROM vacancies v LEFT JOIN employers e ON e.id = v.employer
+GROUP BY v.web_source, v.employer, e.title
+"""

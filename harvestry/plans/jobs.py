@@ -442,6 +442,11 @@ def skill_demand(spark, root, as_of=AS_OF):
     return search.skill_demand(_t(spark, root).vacancies, as_of)
 
 
+def employer_postings(spark, root, as_of=AS_OF):
+    """Postings per employer and source with live and remote counts and salary maxima."""
+    return search.employer_postings(_catalog(_t(spark, root)), as_of)
+
+
 def dimension_list(spark, root):
     return search.dimension_list(_catalog(_t(spark, root)))
 

@@ -25,6 +25,7 @@ REFERENCE_SQL = {
     "search_named_results": search.SEARCH_NAMED_RESULTS_SQL,
     "dimension_list": search.DIMENSION_LIST_SQL,
     "skill_demand": search.SKILL_DEMAND_SQL,
+    "employer_postings": search.EMPLOYER_POSTINGS_SQL,
     "relevance_filter": search.RELEVANCE_FILTER_SQL,
     "relevance_prune": search.RELEVANCE_PRUNE_SQL,
     "clean_text": search.CLEAN_TEXT_SQL,
