@@ -218,3 +218,33 @@ def test_page_build_id_markers(spark):
     out = {r["fetch_id"]: r["build_token"] for r in listings.page_build_id(
         spark.createDataFrame(rows, schemas.PAYLOADS)).collect()}
     assert out == {1: "abc", 2: None, 3: None}
+
+
+def _materialized(catalog):
+    """The catalog with every table copied into a local DataFrame (fixed for the next run)."""
+    return cat.Catalog(**{n: df.sparkSession.createDataFrame(df.collect(), df.schema)
+                          for n, df in catalog.as_dict().items()})
+
+
+def test_discovery_cycle_twice_adds_nothing(spark):
+    from harvestry.plans import cycles, jobs
+    from tests.conftest import data_dir
+
+    t = jobs._t(spark, data_dir("sf0.01"))
+    first = cycles.discovery_cycle(jobs._catalog(t), t.payloads, AS_OF)
+    assert first.rows.count() > 0
+    again = cycles.discovery_cycle(_materialized(first.catalog), t.payloads, AS_OF)
+    assert again.rows.count() == 0
+
+
+def test_ingest_cycle_twice_claims_nothing(spark):
+    from harvestry.plans import cycles, jobs
+    from tests.conftest import data_dir
+
+    t = jobs._t(spark, data_dir("sf0.01"))
+    tax = jobs._taxonomy(t, 1)
+    first = cycles.ingest_cycle(jobs._catalog(t), t.payloads, t.attachments, t.ocr_text, tax, AS_OF)
+    outcomes = {r["outcome"] for r in first.rows.collect()}
+    assert "inserted" in outcomes
+    again = cycles.ingest_cycle(_materialized(first.catalog), t.payloads, t.attachments, t.ocr_text, tax, AS_OF)
+    assert again.rows.count() == 0
