@@ -205,15 +205,18 @@ def _encoded_rows(batch: DataFrame, catalog: Catalog) -> DataFrame:
     return dimension_encode(batch, catalog)
 
 
-def vacancy_insert(catalog: Catalog, batch: DataFrame, as_of) -> tuple[DataFrame, Catalog]:
+def vacancy_insert(catalog: Catalog, batch: DataFrame, as_of,
+                   upsert_dimensions: bool = True) -> tuple[DataFrame, Catalog]:
     """Insert postings whose (web_source, web_id) is not stored.
 
     batch: canonical postings with web_source and landed_at. Dimensions are
-    upserted from the whole batch first. Per new key the first arrival wins
+    upserted from the whole batch first (a caller that already upserted them
+    passes upsert_dimensions=False). Per new key the first arrival wins
     (smallest landed_at, then fetch_id). Returns (inserted rows, new catalog).
     """
     batch = materialize(batch.where(F.col("web_source").isNotNull()))
-    _, catalog = dimension_upsert(catalog, batch)
+    if upsert_dimensions:
+        _, catalog = dimension_upsert(catalog, batch)
     stored = catalog.vacancies.select("web_source", F.col("vacancy_web_id").alias("web_id"))
     unseen = batch.join(stored, ["web_source", "web_id"], "left_anti")
     carry = [c for c in unseen.columns if c not in ("web_source", "web_id", "landed_at", "fetch_id")]
@@ -251,7 +254,8 @@ UPDATED_COLUMNS = [
 ]
 
 
-def vacancy_update(catalog: Catalog, batch: DataFrame, as_of) -> tuple[DataFrame, Catalog]:
+def vacancy_update(catalog: Catalog, batch: DataFrame, as_of,
+                   upsert_dimensions: bool = True) -> tuple[DataFrame, Catalog]:
     """Overwrite stored postings from newer details, NULLs included.
 
     A batch row applies when its key is stored and its fetched_at is later
@@ -260,7 +264,8 @@ def vacancy_update(catalog: Catalog, batch: DataFrame, as_of) -> tuple[DataFrame
     (updated rows, new catalog); other rows are unchanged.
     """
     batch = materialize(batch.where(F.col("web_source").isNotNull()))
-    _, catalog = dimension_upsert(catalog, batch)
+    if upsert_dimensions:
+        _, catalog = dimension_upsert(catalog, batch)
     stored = catalog.vacancies.select(
         F.col("id").alias("_vid"), "web_source", F.col("vacancy_web_id").alias("web_id"),
         F.col("fetched_at").alias("_stored_fetched_at"),

@@ -131,20 +131,25 @@ def apply_ingest_batch(store: CatalogStore, batch: DataFrame, batch_id, attachme
     latest = materialize(latest.select(*merged.columns))
     as_of = _batch_as_of(latest)
 
-    # Insert queued keys that have an accepted posting and are not stored yet.
+    # Insert queued keys that have an accepted posting and are not stored yet, and
+    # overwrite stored keys whose newest accepted posting is later than the stored
+    # one; dimensions are upserted once from both.
     wanted = queue.select("web_source", F.col("vacancy_web_id").alias("web_id"))
-    inserts = latest.join(wanted, ["web_source", "web_id"], "left_semi")
-    _, catalog = cat.vacancy_insert(catalog.with_(unscanned_vacancies=queue), inserts, as_of)
-    # Overwrite stored keys whose newest accepted posting is later than the stored one.
     stored = catalog.vacancies.select("web_source", F.col("vacancy_web_id").alias("web_id"))
-    _, catalog = cat.vacancy_update(catalog, latest.join(stored, ["web_source", "web_id"], "left_semi"), as_of)
+    inserts = latest.join(wanted, ["web_source", "web_id"], "left_semi")
+    updates = latest.join(stored, ["web_source", "web_id"], "left_semi")
+    _, catalog = cat.dimension_upsert(catalog, inserts.unionByName(updates))
+    _, catalog = cat.vacancy_insert(catalog.with_(unscanned_vacancies=queue), inserts, as_of, upsert_dimensions=False)
+    _, catalog = cat.vacancy_update(catalog, updates, as_of, upsert_dimensions=False)
     stored_keys = catalog.vacancies.select("web_source", "vacancy_web_id")
     queue = catalog.unscanned_vacancies.join(stored_keys, ["web_source", "vacancy_web_id"], "left_anti")
     catalog = catalog.with_(unscanned_vacancies=queue)
 
     rejects = verdicts.where(~F.col("accepted")).withColumn("batch_id", F.lit(str(batch_id)))
     rejects.write.mode("overwrite").parquet(f"{store.root}/quarantine/batch_id={batch_id}")
-    store.publish({**catalog.as_dict(), PAGES: pages, DONE_SCANS: done, LATEST: latest}, batch_id=str(batch_id))
+    # Sources do not change here; the other tables are published together.
+    changed = {k: v for k, v in catalog.as_dict().items() if k != "sources"}
+    store.publish({**changed, PAGES: pages, DONE_SCANS: done, LATEST: latest}, batch_id=str(batch_id))
 
 
 def _batch_as_of(rows: DataFrame):
