@@ -1,8 +1,9 @@
-"""The normalisers against a plain-Python, row-at-a-time reading of the same payloads.
+"""Normalisers, quarantine and listing scans against a plain-Python, row-at-a-time
+reading of the same payloads.
 
 The Python side uses json, re and html.unescape only, one payload at a time,
 and follows the posting rules directly; the Spark side is the library. Both
-read the whole detail payload table of a test folder.
+read the whole payload table of a test folder.
 """
 
 import datetime as dt
@@ -230,3 +231,69 @@ def test_normalisers_match_row_at_a_time_reading(spark, folder):
     assert set(got) == set(want)
     mismatched = [(k, f, got[k][f], want[k][f]) for k in want for f in want[k] if got[k][f] != want[k][f]]
     assert not mismatched, mismatched[:5]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_matches_row_at_a_time_reading(spark, folder):
+    root = data_dir(folder)
+    accepted = set(expected(root))
+    con = duckdb.connect()
+    rows = con.execute(f"SELECT DISTINCT fetch_id, website, web_id, status, body FROM "
+                       f"read_parquet('{root}/payloads.parquet') WHERE kind = 'detail'").fetchall()
+    want = {}
+    for fetch_id, website, web_id, status, raw in rows:
+        if website not in (A, B):
+            reason = "unknown_source"
+        elif status >= 400:
+            reason = "http_status"
+        else:
+            try:
+                doc = json.loads(raw)
+            except ValueError:
+                doc = None
+            if not isinstance(doc, dict):
+                reason = "bad_json"
+            elif website == A and web_id not in (((doc.get("pageProps") or {}).get("vacancy")) or {}):
+                reason = "not_found"
+            else:
+                reason = None if fetch_id in accepted else "invalid"
+        want[fetch_id] = reason
+    got = {r["fetch_id"]: r["reject_reason"] for r in jobs.payload_quarantine(spark, root, publish=False).collect()}
+    assert got == want
+
+
+def listed_by_python(root):
+    """(website, scan_id, web_id) of good scans, read one listing body at a time."""
+    con = duckdb.connect()
+    rows = con.execute(f"SELECT DISTINCT fetch_id, website, scan_id, page_offset, status, body FROM "
+                       f"read_parquet('{root}/payloads.parquet') WHERE kind = 'listing'").fetchall()
+    out = set()
+    pages = {}
+    for _f, website, scan_id, offset, status, raw in rows:
+        try:
+            doc = json.loads(raw) if status < 400 else None
+        except ValueError:
+            doc = None
+        if website == A and isinstance(doc, dict) and isinstance(doc.get("vacancies"), list):
+            for item in doc["vacancies"]:
+                if 10 in (item.get("categories") or []) and item.get("id") is not None:
+                    out.add((A, scan_id, str(int(item["id"]))))
+        elif website == B:
+            pages.setdefault(scan_id, {})[offset] = doc if isinstance(doc, list) else None
+    for scan_id, by_offset in pages.items():
+        ids, offset = set(), 0
+        while offset in by_offset and by_offset[offset] is not None:
+            ids |= {str(int(x["id"])) for x in by_offset[offset] if x.get("id") is not None}
+            if len(by_offset[offset]) < 100:
+                out |= {(B, scan_id, i) for i in ids}
+                break
+            offset += 100
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_listing_scans_match_row_at_a_time_reading(spark, folder):
+    root = data_dir(folder)
+    got = {(A, r["scan_id"], r["web_id"]) for r in jobs.listing_category_scan(spark, root).collect()}
+    got |= {(B, r["scan_id"], r["web_id"]) for r in jobs.listing_paged_scan(spark, root).collect()}
+    assert got == listed_by_python(root)
