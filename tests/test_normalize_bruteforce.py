@@ -297,3 +297,94 @@ def test_listing_scans_match_row_at_a_time_reading(spark, folder):
     got = {(A, r["scan_id"], r["web_id"]) for r in jobs.listing_category_scan(spark, root).collect()}
     got |= {(B, r["scan_id"], r["web_id"]) for r in jobs.listing_paged_scan(spark, root).collect()}
     assert got == listed_by_python(root)
+
+
+def reject_reason(website, web_id, status, raw, accepted_ids, fetch_id):
+    if website not in (A, B):
+        return "unknown_source"
+    if status >= 400:
+        return "http_status"
+    try:
+        doc = json.loads(raw)
+    except ValueError:
+        doc = None
+    if not isinstance(doc, dict):
+        return "bad_json"
+    if website == A and web_id not in (((doc.get("pageProps") or {}).get("vacancy")) or {}):
+        return "not_found"
+    return None if fetch_id in accepted_ids else "invalid"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_cycle_matches_row_at_a_time_reading(spark, folder):
+    root = data_dir(folder)
+    as_of = dt.datetime(2027, 1, 1)
+    con = duckdb.connect()
+    accepted = set(expected(root))
+    sources = dict(con.execute(f"SELECT id, website FROM read_parquet('{root}/sources.parquet')").fetchall())
+    queue = con.execute(f"SELECT id, web_source, vacancy_web_id, last_checked FROM "
+                        f"read_parquet('{root}/unscanned_vacancies.parquet')").fetchall()
+    stored = {(s, w): i for i, s, w in con.execute(
+        f"SELECT id, web_source, vacancy_web_id FROM read_parquet('{root}/vacancies.parquet')").fetchall()}
+    max_id = max(stored.values(), default=0)
+    latest = {}
+    for fetch_id, website, web_id, fetched, status, raw in con.execute(
+            f"SELECT DISTINCT fetch_id, website, web_id, fetched_at, status, body FROM "
+            f"read_parquet('{root}/payloads.parquet') WHERE kind = 'detail' AND fetched_at <= TIMESTAMP "
+            f"'2027-01-01 00:00:00'").fetchall():
+        key = (website, web_id)
+        if key not in latest or (fetched, fetch_id) > latest[key][0]:
+            latest[key] = ((fetched, fetch_id), reject_reason(website, web_id, status, raw, accepted, fetch_id))
+    want, inserted = {}, []
+    for qid, source, web_id, checked in queue:
+        if checked is None or checked > as_of - dt.timedelta(hours=2):
+            continue
+        hit = latest.get((sources.get(source), web_id))
+        if hit is None:
+            want[qid] = ["no_payload", False, None]
+        elif hit[1] is not None:
+            want[qid] = ["rejected", True, None]
+        elif (source, web_id) in stored:
+            want[qid] = ["already_stored", False, stored[(source, web_id)]]
+        else:
+            want[qid] = ["inserted", False, None]
+            inserted.append(((source, web_id), qid))
+    for rank, (_key, qid) in enumerate(sorted(inserted), start=1):
+        want[qid][2] = max_id + rank
+    got = {r["queue_id"]: [r["outcome"], r["reject_reason"] is not None, r["vacancy_id"]]
+           for r in jobs.ingest_cycle(spark, root, publish=False).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refresh_cycle_matches_row_at_a_time_reading(spark, folder):
+    root = data_dir(folder)
+    as_of = dt.datetime(2027, 1, 1)
+    con = duckdb.connect()
+    accepted = set(expected(root))
+    sources = dict(con.execute(f"SELECT id, website FROM read_parquet('{root}/sources.parquet')").fetchall())
+    details = con.execute(
+        f"SELECT DISTINCT fetch_id, website, web_id, fetched_at, status, body FROM "
+        f"read_parquet('{root}/payloads.parquet') WHERE kind = 'detail' AND fetched_at <= TIMESTAMP "
+        f"'2027-01-01 00:00:00'").fetchall()
+    by_key = {}
+    for row in details:
+        by_key.setdefault((row[1], row[2]), []).append(row)
+    want = {}
+    for vid, source, web_id, checked, expires, stored_fetch in con.execute(
+            f"SELECT id, web_source, vacancy_web_id, last_checked, expires, fetched_at FROM "
+            f"read_parquet('{root}/vacancies.parquet')").fetchall():
+        due = checked is not None and checked <= as_of - dt.timedelta(days=5) and (
+            expires is None or expires >= as_of - dt.timedelta(hours=24))
+        if not due:
+            continue
+        newer = [r for r in by_key.get((sources.get(source), web_id), []) if stored_fetch is None or r[3] > stored_fetch]
+        if not newer:
+            want[vid] = ("no_payload", False)
+            continue
+        fetch_id, website, _w, _f, status, raw = max(newer, key=lambda r: (r[3], r[0]))
+        reason = reject_reason(website, web_id, status, raw, accepted, fetch_id)
+        want[vid] = ("rejected", True) if reason else ("updated", False)
+    got = {r["vacancy_id"]: (r["outcome"], r["reject_reason"] is not None)
+           for r in jobs.refresh_cycle(spark, root, publish=False).collect()}
+    assert got == want
