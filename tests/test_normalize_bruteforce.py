@@ -264,9 +264,12 @@ def test_quarantine_matches_row_at_a_time_reading(spark, folder):
 
 def listed_by_python(root):
     """(website, scan_id, web_id) of good scans, read one listing body at a time."""
-    con = duckdb.connect()
+    return listed_by_python_from(duckdb.connect(), f"read_parquet('{root}/payloads.parquet')")
+
+
+def listed_by_python_from(con, relation):
     rows = con.execute(f"SELECT DISTINCT fetch_id, website, scan_id, page_offset, status, body FROM "
-                       f"read_parquet('{root}/payloads.parquet') WHERE kind = 'listing'").fetchall()
+                       f"{relation} WHERE kind = 'listing'").fetchall()
     out = set()
     pages = {}
     for _f, website, scan_id, offset, status, raw in rows:
@@ -388,3 +391,26 @@ def test_refresh_cycle_matches_row_at_a_time_reading(spark, folder):
     got = {r["vacancy_id"]: (r["outcome"], r["reject_reason"] is not None)
            for r in jobs.refresh_cycle(spark, root, publish=False).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_discovery_cycle_matches_row_at_a_time_reading(spark, folder):
+    root = data_dir(folder)
+    as_of = dt.datetime(2027, 1, 1)
+    con = duckdb.connect()
+    stale = {}
+    for sid, website, scanning, updated, rescan, limit in con.execute(
+            f"SELECT id, website, scanning, status_updated, rescan_interval_s, scanning_time_s FROM "
+            f"read_parquet('{root}/sources.parquet')").fetchall():
+        interval = rescan if scanning is False else limit if scanning is True else None
+        if updated is not None and interval is not None and as_of >= updated + dt.timedelta(seconds=interval):
+            stale[website] = sid
+    # Listings are read as of the cycle's time: later pages do not exist yet.
+    view = f"(SELECT * FROM read_parquet('{root}/payloads.parquet') WHERE fetched_at <= TIMESTAMP '2027-01-01')"
+    listed = listed_by_python_from(con, view)
+    known = set(con.execute(f"SELECT web_source, vacancy_web_id FROM read_parquet('{root}/vacancies.parquet') UNION "
+                            f"SELECT web_source, vacancy_web_id FROM read_parquet('{root}/unscanned_vacancies.parquet')"
+                            ).fetchall())
+    want = {(stale[w], i) for w, _scan, i in listed if w in stale} - known
+    got = {(r["web_source"], r["vacancy_web_id"]) for r in jobs.discovery_cycle(spark, root, publish=False).collect()}
+    assert got == want
