@@ -414,3 +414,20 @@ def test_discovery_cycle_matches_row_at_a_time_reading(spark, folder):
     want = {(stale[w], i) for w, _scan, i in listed if w in stale} - known
     got = {(r["web_source"], r["vacancy_web_id"]) for r in jobs.discovery_cycle(spark, root, publish=False).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dimension_upsert_matches_row_at_a_time_reading(spark, folder):
+    root = data_dir(folder)
+    con = duckdb.connect()
+    postings = expected(root).values()
+    want = set()
+    for dim, table, col, field in (("employer", "employers", "title", "employer"),
+                                   ("country", "countries", "country_code", "country_code"),
+                                   ("city", "cities", "city_name", "city_name")):
+        rows = con.execute(f"SELECT id, {col} FROM read_parquet('{root}/{table}.parquet')").fetchall()
+        known, top = {name for _i, name in rows}, max((i for i, _n in rows), default=0)
+        new = sorted({p[field] for p in postings if p[field] is not None} - known)
+        want |= {(dim, name, top + rank) for rank, name in enumerate(new, start=1)}
+    got = {tuple(r) for r in jobs.dimension_upsert(spark, root, publish=False).collect()}
+    assert got == want
