@@ -431,3 +431,29 @@ def test_dimension_upsert_matches_row_at_a_time_reading(spark, folder):
         want |= {(dim, name, top + rank) for rank, name in enumerate(new, start=1)}
     got = {tuple(r) for r in jobs.dimension_upsert(spark, root, publish=False).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_vacancy_update_matches_row_at_a_time_reading(spark, folder):
+    root = data_dir(folder)
+    con = duckdb.connect()
+    postings = expected(root)
+    meta = {r[0]: r[1:] for r in con.execute(
+        f"SELECT DISTINCT fetch_id, website, web_id, fetched_at, landed_at FROM "
+        f"read_parquet('{root}/payloads.parquet') WHERE kind = 'detail'").fetchall()}
+    sources = {w: i for i, w in con.execute(f"SELECT id, website FROM read_parquet('{root}/sources.parquet')").fetchall()}
+    stored = {(s, w): (i, f) for i, s, w, f in con.execute(
+        f"SELECT id, web_source, vacancy_web_id, fetched_at FROM read_parquet('{root}/vacancies.parquet')").fetchall()}
+    best = {}
+    for fetch_id in postings:
+        website, web_id, fetched, landed = meta[fetch_id]
+        key = (sources.get(website), web_id)
+        if key not in stored or (stored[key][1] is not None and not fetched > stored[key][1]):
+            continue
+        if key not in best or (landed, fetch_id) > best[key][0]:
+            best[key] = ((landed, fetch_id), fetch_id, fetched)
+    want = {stored[k][0]: (postings[f]["title"], postings[f]["description"], fetched)
+            for k, (_o, f, fetched) in best.items()}
+    got = {r["id"]: (r["title"], r["description"], r["fetched_at"])
+           for r in jobs.vacancy_update(spark, root, publish=False).collect()}
+    assert got == want
