@@ -217,6 +217,8 @@ def vacancy_insert(catalog: Catalog, batch: DataFrame, as_of,
     batch = materialize(batch.where(F.col("web_source").isNotNull()))
     if upsert_dimensions:
         _, catalog = dimension_upsert(catalog, batch)
+    # Rows without a web id have no catalog key and cannot be stored; their names still count above.
+    batch = batch.where(F.col("web_id").isNotNull())
     stored = catalog.vacancies.select("web_source", F.col("vacancy_web_id").alias("web_id"))
     unseen = batch.join(stored, ["web_source", "web_id"], "left_anti")
     carry = [c for c in unseen.columns if c not in ("web_source", "web_id", "landed_at", "fetch_id")]
@@ -266,6 +268,8 @@ def vacancy_update(catalog: Catalog, batch: DataFrame, as_of,
     batch = materialize(batch.where(F.col("web_source").isNotNull()))
     if upsert_dimensions:
         _, catalog = dimension_upsert(catalog, batch)
+    # Rows without a web id have no catalog key and cannot be stored; their names still count above.
+    batch = batch.where(F.col("web_id").isNotNull())
     stored = catalog.vacancies.select(
         F.col("id").alias("_vid"), "web_source", F.col("vacancy_web_id").alias("web_id"),
         F.col("fetched_at").alias("_stored_fetched_at"),

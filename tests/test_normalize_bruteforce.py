@@ -457,3 +457,30 @@ def test_vacancy_update_matches_row_at_a_time_reading(spark, folder):
     got = {r["id"]: (r["title"], r["description"], r["fetched_at"])
            for r in jobs.vacancy_update(spark, root, publish=False).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_vacancy_insert_matches_row_at_a_time_reading(spark, folder):
+    root = data_dir(folder)
+    con = duckdb.connect()
+    postings = expected(root)
+    meta = {r[0]: r[1:] for r in con.execute(
+        f"SELECT DISTINCT fetch_id, website, web_id, landed_at FROM "
+        f"read_parquet('{root}/payloads.parquet') WHERE kind = 'detail'").fetchall()}
+    sources = {w: i for i, w in con.execute(f"SELECT id, website FROM read_parquet('{root}/sources.parquet')").fetchall()}
+    stored = {(s, w): i for i, s, w in con.execute(
+        f"SELECT id, web_source, vacancy_web_id FROM read_parquet('{root}/vacancies.parquet')").fetchall()}
+    first = {}
+    for fetch_id in postings:
+        website, web_id, landed = meta[fetch_id]
+        key = (sources.get(website), web_id)
+        if key[0] is None or key[1] is None or key in stored:
+            continue
+        if key not in first or (landed, fetch_id) < first[key][0]:
+            first[key] = ((landed, fetch_id), fetch_id)
+    top = max(stored.values(), default=0)
+    want = {(top + rank, key[0], key[1], postings[f]["title"])
+            for rank, (key, (_o, f)) in enumerate(sorted(first.items()), start=1)}
+    got = {(r["id"], r["web_source"], r["vacancy_web_id"], r["title"])
+           for r in jobs.vacancy_insert(spark, root, publish=False).collect()}
+    assert got == want
