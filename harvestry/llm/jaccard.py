@@ -13,7 +13,7 @@ bringing those documents together.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ from harvestry.llm.text_arrays import slices
 COMMON_SHINGLES = 20_000
 FIRST_SHINGLES = 3
 TILE_ROWS = 2048
+WIDE_BITS = 8192
 PAIRS_AT_ONCE = 1 << 18
 _TILE = ["token", "i", "j"]
 
@@ -180,33 +181,54 @@ def _candidates(tiles: DataFrame, nodes: DataFrame, percent: int, chains: bool)
             .select(*_TILE, "n", "node", "component", "bitmap").mapInArrow(compare, "a long, b long").distinct())
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose shingle sets are similar, by intersecting sorted arrays."""
+def _compared(docs: DataFrame, pairs: DataFrame, describe: Callable[[np.ndarray], bytes],
+              similar: Callable[[bytes, bytes], bool]) -> DataFrame:
+    """The pairs whose documents are similar, judged by descriptions of their sorted shingle arrays."""
 
-    def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def descriptions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
                 sizes, values = shingle_sets(part)
-                ends = np.cumsum(sizes)
-                sets = [values[e - s:e].tobytes() for s, e in zip(sizes, ends, strict=True)]
+                found = [describe(x) for x in np.split(values, np.cumsum(sizes)[:-1])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.first, part.rows), pa.array(sets, pa.binary())], ["node", "shingles"])
+                    [batch.column(0).slice(part.first, part.rows), pa.array(found, pa.binary())], ["node", "about"])
 
-    def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            both = zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)
+            yield batch.select(["a", "b"]).filter(pa.array([similar(x, y) for x, y in both], pa.bool_()))
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = keep_ids(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ids, "doc_id").mapInArrow(
-        arrays, "node long, shingles binary")
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(intersect, "a long, b long"))
+    about = keep_ids(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ids, "doc_id").mapInArrow(
+        descriptions, "node long, about binary")
+    return (pairs.join(about.select(F.col("node").alias("a"), F.col("about").alias("x")), "a")
+            .join(about.select(F.col("node").alias("b"), F.col("about").alias("y")), "b")
+            .select("a", "b", "x", "y").mapInArrow(judge, "a long, b long"))
+
+
+def _plausible(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs that bitmaps of WIDE_BITS bits allow, which tell long documents apart."""
+
+    def describe(values: np.ndarray) -> bytes:
+        size = np.array([len(values)])
+        return size.tobytes() + bitmaps(size, values, WIDE_BITS).tobytes()
+
+    def similar(x: bytes, y: bytes) -> bool:
+        x, y = np.frombuffer(x, np.int64), np.frombuffer(y, np.int64)
+        return bool(np.bitwise_count((x[1:] ^ y[1:]).view(np.uint64)).sum() <= _allowed(x[0], y[0], percent))
+
+    return _compared(docs, pairs, describe, similar)
+
+
+def _verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose shingle sets are similar, by intersecting sorted arrays."""
+
+    def similar(x: bytes, y: bytes) -> bool:
+        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+        both = len(np.intersect1d(x, y, assume_unique=True))
+        return 100 * both >= percent * (len(x) + len(y) - both)
+
+    return _compared(docs, pairs, np.ndarray.tobytes, similar)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -235,7 +257,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     every = (signed.select("node", F.explode("tokens").alias("token")).join(labels, "node", "left")
              .select("token", "node", F.coalesce("component", "node").alias("component")))
     crossing = stored(_candidates(_tiles(every), signed, percent, chains=False), "crossing-pairs")
-    labels = components(links.unionByName(_verified(docs, crossing, percent)))
+    likely = stored(_plausible(docs, crossing, percent), "plausible-pairs")
+    labels = components(links.unionByName(_verified(docs, likely, percent)))
 
     groups = nodes.join(labels, "node", "left").select(*keys, F.coalesce("component", "node").alias("component_id"))
     return (rows.select("doc_id", *keys).join(groups, keys, "left")

@@ -2,11 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from harvestry.llm import bpe
 from harvestry.llm.jaccard import near_duplicates
+from harvestry.llm.language_id import identify_languages, language_dictionaries
+from harvestry.llm.quality import score_quality, train_quality
+
+
+def _documents(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/documents.parquet")
+
+
+def _fold(folds: int) -> Column:
+    """A fixed split of documents into folds, by the checksum of the doc_id's text."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(-1))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = _documents(spark, root)
+    found = identify_languages(docs, language_dictionaries(docs.where(_fold(4) != 2)))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts of every document, with digests of its token ids and of the text decoded from them."""
+    file = bpe.default_tokenizer_file()
+    encoded = bpe.encode(_documents(spark, root), file).withColumn("ids_sha256", F.sha2("ids", 256))
+    return (bpe.decode(encoded, file)
+            .select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256")))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality score of every document, learned from two thirds of the labelled ones."""
+    docs, labels = _documents(spark, root), spark.read.parquet(f"{root}/labels.parquet")
+    scored = score_quality(docs.select("doc_id", "text"), train_quality(docs, labels.where(_fold(3) != 1)))
+    return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), F.col("quality_score").alias("score"),
+                         (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
 
 
 def documents_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its shingle count and the smallest doc_id of its group of near copies."""
-    return near_duplicates(spark.read.parquet(f"{root}/documents.parquet"))
+    return near_duplicates(_documents(spark, root))

@@ -53,16 +53,16 @@ def shingle_sets(part: TextSlice, common: np.ndarray | None = None) -> tuple[np.
     return sizes, key & _LOW
 
 
-def bitmaps(sizes: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """One bitmap a row, as eight 64-bit words: each shingle flips one bit.
+def bitmaps(sizes: np.ndarray, values: np.ndarray, bits: int = BITMAP_BITS) -> np.ndarray:
+    """One bitmap a row, as 64-bit words: each shingle flips one bit.
 
     Bits in which two bitmaps differ are at most the shingles that only one of
     the sets has, so their count bounds the overlap from above.
     """
     row = np.repeat(np.arange(len(sizes)), sizes)
-    bit = (mix(values) & np.uint64(BITMAP_BITS - 1)).astype(np.int64)
-    odd = np.bincount(row * BITMAP_BITS + bit, minlength=len(sizes) * BITMAP_BITS) & 1
-    return np.packbits(odd.astype(bool)).view(np.uint64).reshape(len(sizes), BITMAP_BITS // 64)
+    bit = (mix(values) & np.uint64(bits - 1)).astype(np.int64)
+    odd = np.bincount(row * bits + bit, minlength=len(sizes) * bits) & 1
+    return np.packbits(odd.astype(bool)).view(np.uint64).reshape(len(sizes), bits // 64)
 
 
 def fingerprints(sizes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
