@@ -9,6 +9,7 @@ from harvestry.llm import bpe
 from harvestry.llm.jaccard import near_duplicates
 from harvestry.llm.language_id import identify_languages, language_dictionaries
 from harvestry.llm.quality import score_quality, train_quality
+from harvestry.llm.repeats import repeated_spans, without_repeats
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -20,6 +21,15 @@ def _fold(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(-1))
 
 
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur elsewhere too."""
+    docs = _documents(spark, root).select("doc_id", "text")
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return without_repeats(repeated_spans(docs)).select(
+        "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     docs = _documents(spark, root)
