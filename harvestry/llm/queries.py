@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from harvestry.llm import bpe
 from harvestry.llm.jaccard import near_duplicates
 from harvestry.llm.language_id import identify_languages, language_dictionaries
+from harvestry.llm.mixing import mix_sources
 from harvestry.llm.quality import score_quality, train_quality
 from harvestry.llm.repeats import repeated_spans, without_repeats
 
@@ -21,6 +22,14 @@ def _fold(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(-1))
 
 
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, repeats counted."""
+    documents, pieces = mix_sources(_documents(spark, root))
+    taken = pieces.groupBy("key").agg(F.sum("words").alias("taken"))
+    return documents.join(taken, "key", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+
+
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur elsewhere too."""
     docs = _documents(spark, root).select("doc_id", "text")
