@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from harvestry.llm import bpe
 from harvestry.llm.jaccard import near_duplicates
 from harvestry.llm.language_id import identify_languages, language_dictionaries
+from harvestry.llm.markov import score_texts
 from harvestry.llm.mixing import mix_sources
 from harvestry.llm.quality import score_quality, train_quality
 from harvestry.llm.repeats import repeated_spans, without_repeats
@@ -46,6 +47,12 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """The log probability of every document under a language model learned from nine tenths of them."""
+    scored = score_texts(_documents(spark, root), _fold(10) > 0)
+    return scored.select("doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of every document, with digests of its token ids and of the text decoded from them."""
     file = bpe.default_tokenizer_file()
