@@ -9,6 +9,10 @@ Similar sets always share one of the first few shingles of any common order
 (the prefix), so no link is missed. Shingles that are frequent in the corpus
 come last in that order, which keeps passages that many documents share from
 bringing those documents together.
+
+Large groups of near copies would bring every pair of them together many times.
+So documents that agree in hashes of the whole set are chained first, and the
+exhaustive comparison only looks for links between different chains.
 """
 
 from __future__ import annotations
@@ -21,12 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestry.llm.components import components
-from harvestry.llm.shingles import BITMAP_BITS, COMMON_BITS, bitmaps, fingerprints, shingle_hashes, shingle_sets
+from harvestry.llm.shingles import COMMON_BITS, band_keys, bitmaps, fingerprints, shingle_hashes, shingle_sets
 from harvestry.llm.storage import keep_ids, stored
 from harvestry.llm.text_arrays import slices
 
 COMMON_SHINGLES = 20_000
-FIRST_SHINGLES = 3
+BANDS, BAND_ROWS = 4, 3
 TILE_ROWS = 2048
 WIDE_BITS = 8192
 PAIRS_AT_ONCE = 1 << 18
@@ -58,7 +62,7 @@ def _frequent(docs: DataFrame) -> np.ndarray:
 def _signatures(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
     """Set size, fingerprint, bitmap and prefix shingles of every row of docs."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
-    names = ["doc_id", "n_shingles", "fp_a", "fp_b", "bitmap", "tokens"]
+    names = ["doc_id", "n_shingles", "fp_a", "fp_b", "bitmap", "tokens", "bands"]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,10 +76,13 @@ def _signatures(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
                     batch.column(0).slice(part.first, part.rows), pa.array(sizes.astype(np.int64)),
                     pa.array(a), pa.array(b), pa.array([x.tobytes() for x in bitmaps(sizes, values)], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[take].view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes > 0)]) * BANDS, pa.int32()), pa.array(
+                        band_keys(sizes, values, BANDS, BAND_ROWS).ravel().view(np.int64))),
                 ], names)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, fp_a long, fp_b long, bitmap binary, tokens array<long>")
+        sign, "doc_id long, n_shingles long, fp_a long, fp_b long, bitmap binary, tokens array<long>, "
+             "bands array<long>")
 
 
 def _tiles(rows: DataFrame) -> DataFrame:
@@ -246,11 +253,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     kinds = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
     nodes = kinds.groupBy(*keys).agg(F.min("doc_id").alias("node"))
     signed = stored(kinds.join(nodes, keys).where("doc_id = node").dropDuplicates(["node", *keys])
-                    .select("node", "n_shingles", "bitmap", "tokens"), "shingle-classes")
+                    .select("node", "n_shingles", "bitmap", "tokens", "bands"), "shingle-classes")
 
-    first = signed.select(F.explode(F.slice("tokens", 1, FIRST_SHINGLES)).alias("token"), "node",
-                          F.col("node").alias("component"))
-    chained = stored(_candidates(_tiles(first), signed, percent, chains=True), "chained-pairs")
+    alike = signed.select(F.explode("bands").alias("token"), "node", F.col("node").alias("component"))
+    chained = stored(_candidates(_tiles(alike), signed, percent, chains=True), "chained-pairs")
     links = stored(_verified(docs, chained, percent), "chained-links")
     labels = components(links)
 

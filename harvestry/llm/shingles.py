@@ -73,3 +73,16 @@ def fingerprints(sizes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values ^ np.uint64(salt)))])
         out.append((total[ends] - total[ends - sizes]).view(np.int64))
     return out[0], out[1]
+
+
+def band_keys(sizes: np.ndarray, values: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """Keys of each nonempty set, a column a band; similar sets are likely to share one.
+
+    A key joins the least values of the set under as many hash functions as rows.
+    """
+    starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+    keys = np.zeros((len(starts), bands), np.uint64)
+    for i in range(bands * rows if len(starts) else 0):
+        least = np.minimum.reduceat(mix(values + np.uint64((i + 1) << HASH_BITS)), starts)
+        keys[:, i // rows] = mix(keys[:, i // rows] + least)
+    return keys
