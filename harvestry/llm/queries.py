@@ -12,6 +12,8 @@ from harvestry.llm.markov import score_texts
 from harvestry.llm.mixing import mix_sources
 from harvestry.llm.quality import score_quality, train_quality
 from harvestry.llm.repeats import repeated_spans, without_repeats
+from harvestry.llm.top_k import top_k
+from harvestry.llm.vector_forest import near_vectors
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -47,6 +49,16 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector."""
+    return top_k(spark.read.parquet(f"{root}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
+
+
+def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector with its number of near duplicates of the same label and their group."""
+    return near_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """The log probability of every document under a language model learned from nine tenths of them."""
     scored = score_texts(_documents(spark, root), _fold(10) > 0)
