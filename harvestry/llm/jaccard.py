@@ -270,3 +270,17 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     return (rows.select("doc_id", *keys).join(groups, keys, "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
+
+
+def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """Keep one document, the one with the smallest doc_id, of each group that near_duplicates() finds.
+
+    All columns are kept. Of rows that repeat a doc_id one stays; rows without
+    doc_id all stay.
+    """
+    groups = stored(near_duplicates(docs, percent), "near-duplicate-groups")
+    first = groups.where("doc_id = component_id").groupBy("doc_id").count()
+    named = docs.where("doc_id IS NOT NULL")
+    single = keep_ids(named, first.where("count = 1").select("doc_id"), "doc_id")
+    repeated = keep_ids(named, first.where("count > 1").select("doc_id"), "doc_id").dropDuplicates(["doc_id"])
+    return single.unionByName(repeated).unionByName(docs.where("doc_id IS NULL")).select(*docs.columns)

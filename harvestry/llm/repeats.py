@@ -181,3 +181,17 @@ def without_repeats(spanned: DataFrame) -> DataFrame:
         return pa.array(kept, pa.binary())
 
     return spanned.withColumn("kept", F.arrow_udf(cut, "binary")("text", "repeats"))
+
+
+def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Cut the repeated strings of length bytes out of text; all columns and rows are kept.
+
+    A character of which a part is cut goes as a whole. Null texts stay null.
+    """
+
+    def readable(kept: pa.Array) -> pa.Array:
+        return pa.array([k.decode("utf-8", "ignore") for k in kept.to_pylist()], pa.string())
+
+    cut = without_repeats(repeated_spans(docs, length))
+    text = F.when(F.size("repeats") > 0, F.arrow_udf(readable, "string")("kept")).otherwise(F.col("text"))
+    return cut.withColumn("text", text).select(*docs.columns)
