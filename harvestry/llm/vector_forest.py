@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestry.llm.components import components
@@ -56,6 +56,21 @@ def _close(unit: np.ndarray, rows: np.ndarray, least: float) -> Iterator[np.ndar
         yield np.stack([rows[first + a[a < b]], rows[first + b[a < b]]])
 
 
+def _place(level: int) -> Column:
+    """Where each vector lies along its tree's direction at this level."""
+
+    def project(tree: pa.Array, vectors: pa.Array) -> pa.Array:
+        trees, out = tree.to_numpy(), np.zeros(len(tree))
+        lengths = np.diff(vectors.offsets.to_numpy())
+        for length in np.unique(lengths):
+            unit = matrix(vectors.filter(pa.array(lengths == length)))
+            ways = np.stack([_direction(int(length), t, level, 1) for t in range(TREES)])
+            out[lengths == length] = (unit * ways[trees[lengths == length]]).sum(axis=1)
+        return pa.array(out)
+
+    return F.arrow_udf(project, "double")("tree", "unit")
+
+
 def _dealt(points: DataFrame) -> DataFrame:
     """Split the cells (label, length, tree, cell) that are too large for a task.
 
@@ -69,14 +84,8 @@ def _dealt(points: DataFrame) -> DataFrame:
         large = stored(large, "large-cells")
         if large.isEmpty():
             break
-
-        def project(tree: pa.Array, vectors: pa.Array, level: int = level) -> pa.Array:
-            unit, trees = matrix(vectors), tree.to_numpy()
-            ways = np.stack([_direction(unit.shape[1], int(t), level, 1) for t in range(TREES)])
-            return pa.array((unit * ways[trees]).sum(axis=1))
-
         placed = points.join(large, cell, "left").withColumn(
-            "place", F.when(F.col("count").isNotNull(), F.arrow_udf(project, "double")("tree", "unit")))
+            "place", F.when(F.col("count").isNotNull(), _place(level)))
         cuts = placed.where("count IS NOT NULL").groupBy(*cell).agg(F.percentile_approx("place", 0.5).alias("cut"))
         sides = F.array_compact(F.array(F.when(F.col("place") <= F.col("cut") + SPILL, F.lit("0")),
                                         F.when(F.col("place") >= F.col("cut") - SPILL, F.lit("1"))))
