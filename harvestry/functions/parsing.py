@@ -16,12 +16,12 @@ from harvestry.functions.text import trim_unicode
 # with an optional '.' fraction, an optional exponent, optional white space.
 SIGNED_NUMBER = r"^(?U)\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 # A salary token of the flat-format portal after trimming: ASCII digits with an optional fraction.
-PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
 # ISO-8601 as accepted for advert dates: a date, optionally a time (minutes,
 # seconds, fraction) and then optionally 'Z' or a +HH:mm / -HH:mm offset.
 ISO_DATETIME = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[T ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(?:[T ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)(Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?)?\z"
 )
 
 

@@ -14,7 +14,7 @@ Two plans compute the same result:
 * ``join``: for large dictionaries every word start of t yields a short window
   of text; windows are keyed by their first characters, equi-joined to the
   dictionary keyed the same way, confirmed with ``startswith`` and regrouped.
-  The dictionary side is broadcast only when its row count is under a limit.
+  The dictionary side is broadcast only when its measured size is under a limit.
 """
 
 from __future__ import annotations
@@ -39,8 +39,8 @@ TAG_FIELDS = list(CATEGORY_FIELDS.values())
 
 # Above this many patterns the dictionary is not compiled into an expression.
 EXPRESSION_PATTERN_LIMIT = 400
-# Dictionaries up to this many patterns are broadcast to the join.
-BROADCAST_PATTERN_LIMIT = 2_000_000
+# Dictionaries up to this many bytes of text are broadcast to the join.
+BROADCAST_BYTES = 64 << 20
 # Characters of a window used as the join key.
 KEY_CHARS = 3
 
@@ -119,16 +119,16 @@ def _tag_by_join(df: DataFrame, key_cols: list[str], text_col: str, taxonomy: Ta
     dictionary = taxonomy.rows.where(F.col("category").isin(list(CATEGORY_FIELDS)))
     stats = dictionary.agg(
         F.max(F.length("pattern")).alias("max_len"),
-        F.count("pattern").alias("n"),
+        F.sum(F.octet_length("pattern") + F.octet_length("label") + F.octet_length("category")).alias("size"),
         F.collect_set(F.least(F.length("pattern"), F.lit(KEY_CHARS))).alias("key_lengths"),
     ).collect()[0]
-    max_len, n_patterns = int(stats["max_len"] or 0), int(stats["n"])
+    max_len = int(stats["max_len"] or 0)
     # At most KEY_CHARS + 1 distinct numbers: the key lengths the dictionary uses.
     key_lengths = sorted(int(k) for k in stats["key_lengths"] or []) or [KEY_CHARS]
     dict_keyed = dictionary.select(
         "category", "label", "label_pos", "pattern", F.substring("pattern", 1, KEY_CHARS).alias("key")
     )
-    if n_patterns <= BROADCAST_PATTERN_LIMIT:
+    if (stats["size"] or 0) <= BROADCAST_BYTES:
         dict_keyed = F.broadcast(dict_keyed)
     # Every space of t starts a window of the next max_len characters (lookahead, so
     # windows overlap). A match of ' ' + p is exactly a window that starts with p.
@@ -149,12 +149,12 @@ def _tag_by_join(df: DataFrame, key_cols: list[str], text_col: str, taxonomy: Ta
         *key_cols, "category", "label_pos", "label"
     )
     aggs = [
-        F.transform(
+        F.array_distinct(F.transform(
             F.array_sort(
                 F.collect_set(F.when(F.col("category") == cat, F.struct("label_pos", "label")))
             ),
             lambda s: s["label"],
-        ).alias(field)
+        )).alias(field)
         for cat, field in CATEGORY_FIELDS.items()
     ]
     return hits.groupBy(*key_cols).agg(*aggs)

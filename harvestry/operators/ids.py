@@ -1,10 +1,8 @@
 """Stable, dense id assignment without a single-task window.
 
 New rows get ids ``base + rank`` where rank is the row's 1-based position in a
-total order of key columns. Up to SINGLE_TASK_ROWS rows (a checked count)
-are ranked with one ordered window. Above that a global
-``row_number()`` would move every row into one task, so instead the rows are
-range-partitioned on the key, sorted inside each partition and numbered
+total order of key columns. A global ``row_number()`` would move every row
+into one task, so the rows are range-partitioned on the key, sorted inside each partition and numbered
 there; per-partition row counts (one number per partition) give the offsets.
 The numbered rows are checkpointed too, so the counts and the ids come from
 the same partitioning.
@@ -14,13 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from harvestry.session import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
-# Up to this many new rows are ranked in one task; the count is checked first.
-SINGLE_TASK_ROWS = 200_000
 
 
 def next_id_base(table: DataFrame, id_col: str = "id") -> int:
@@ -33,11 +28,6 @@ def assign_ids(df: DataFrame, order_cols: list[str], base: int, id_col: str = "i
                num_partitions: int | None = None) -> DataFrame:
     """Add id_col = base + rank of each row in order_cols order (order_cols must be unique per row)."""
     spark = df.sparkSession
-    if df.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS:
-        # A checked, bounded row count: one ordered task is cheaper than the distributed plan.
-        # The order is total, so a recomputed task numbers the same rows the same way.
-        w = Window.orderBy(*order_cols)
-        return df.withColumn(id_col, (F.lit(base).cast("bigint") + F.row_number().over(w)).cast("bigint"))
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
     numbered = materialize(ranged.withColumn("_mid", F.monotonically_increasing_id()))
@@ -57,17 +47,13 @@ def assign_ids(df: DataFrame, order_cols: list[str], base: int, id_col: str = "i
 def assign_ids_per_group(df: DataFrame, group_col: str, order_cols: list[str], bases: dict) -> DataFrame:
     """Add id = bases[group] + rank of the row within its group in order_cols order.
 
-    Groups are few (a handful of dimensions). Up to SINGLE_TASK_ROWS rows a
-    window per group does it; above that the rows are numbered by the
-    distributed plan over (group, order_cols) and each group's offset is
-    subtracted (one count per group reaches the driver).
+    Groups are few (a handful of dimensions). The rows are numbered over
+    (group, order_cols) and each group's offset is subtracted (one count per
+    group reaches the driver).
     """
     base = F.lit(0).cast("bigint")
     for g, b in bases.items():
         base = F.when(F.col(group_col) == F.lit(g), F.lit(b).cast("bigint")).otherwise(base)
-    if df.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS:
-        w = Window.partitionBy(group_col).orderBy(*order_cols)
-        return df.withColumn("id", (base + F.row_number().over(w)).cast("bigint"))
     ranked = assign_ids(df, [group_col, *order_cols], 0, id_col="_rank")
     counts = sorted((r[0], r[1]) for r in ranked.groupBy(group_col).count().collect())
     start, running = F.lit(0).cast("bigint"), 0

@@ -99,10 +99,12 @@ def ocr_lookup(attachments: DataFrame, ocr_text: DataFrame) -> DataFrame:
     """Recognised texts usable for merging: (file_id, ocr_langs, _ocr) of files fetched successfully.
 
     One narrow table, so the adverts meet a single join; the planner
-    broadcasts it when its measured size allows and shuffles otherwise.
+    broadcasts it when its measured size allows and shuffles otherwise. Of
+    several texts for one file and language the last in order is used, so an
+    advert never comes out twice.
     """
     ok_files = attachments.where(F.col("status") == 200).select("file_id").distinct()
-    texts = ocr_text.select("file_id", F.col("langs").alias("ocr_langs"), F.col("text").alias("_ocr"))
+    texts = ocr_text.groupBy("file_id", F.col("langs").alias("ocr_langs")).agg(F.max("text").alias("_ocr"))
     return texts.join(ok_files, "file_id", "left_semi")
 
 

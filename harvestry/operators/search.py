@@ -65,9 +65,12 @@ def _membership(col: str, ids) -> Column | None:
         return None
     if ids is None:
         return F.col(col).isNull()
+    ids = list(ids)
+    if not ids:
+        return None
     clean = sorted({int(i) for i in ids if i is not None})
     if not clean:
-        return None
+        return F.col(col).isNull()
     return F.col(col).isNull() | F.col(col).isin(clean)
 
 
@@ -220,11 +223,11 @@ def retag(vacancies: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     return _retagged(vacancies, taxonomy).select("id", *SUMMARY_FIELDS)
 
 
-def retag_catalog(vacancies: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """vacancies with summaries recomputed from an edited dictionary, other columns unchanged."""
-    summary = F.struct(*[F.col(c) for c in SUMMARY_FIELDS]).alias("summarized_description")
-    out = _retagged(vacancies, taxonomy)
-    return out.select(*[summary if c == "summarized_description" else F.col(c) for c in vacancies.columns])
+def with_summaries(vacancies: DataFrame, summaries: DataFrame) -> DataFrame:
+    """vacancies with their summaries replaced by those that retag() gave, other columns unchanged."""
+    new = summaries.select("id", F.struct(*SUMMARY_FIELDS).alias("summary"))
+    out = vacancies.join(new, "id")
+    return out.select(*[F.col("summary").alias(c) if c == "summarized_description" else F.col(c) for c in vacancies.columns])
 
 
 # Reference SQL (DuckDB, tables as views) for the example arguments of each search job.

@@ -8,6 +8,8 @@ claims of 20 rows per source.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from harvestry.operators import catalog as cat
 from harvestry.operators import freshness, manifest, normalize, search
 from harvestry.operators.catalog import Catalog
 from harvestry.plans import cycles
-from harvestry.portals import PORTAL_A, PORTAL_B
+from harvestry.portals import IT_CATEGORY, PORTAL_A, PORTAL_B
 from harvestry.session import DEFAULT_AS_OF, ts_lit
 from harvestry.sources import details, listings, payloads as pl
 from harvestry.session import materialize
@@ -36,8 +38,9 @@ SEARCH_EXAMPLE = dict(source=PORTAL_A.website, include_expired=False, min_salary
                       remote_job=True, max_age=60)
 
 
-def _t(spark: SparkSession, root: str) -> Tables:
-    return Tables(spark, root)
+def _t(spark: SparkSession, root: str, store_root: str | None = None) -> Tables:
+    """The tables under root; with store_root, the catalog's latest version there takes their place."""
+    return Tables(spark, root, CatalogStore(spark, store_root) if store_root else None)
 
 
 def _taxonomy(t: Tables, dict_id: int) -> Taxonomy:
@@ -48,15 +51,20 @@ def _catalog(t: Tables) -> Catalog:
     return Catalog.from_tables(t)
 
 
-def _publish(spark, name: str, tables: dict[str, DataFrame], batch_id: str = "1") -> CatalogStore:
-    """Write a job's new table states as one version of a fresh store in the checkpoint folder."""
-    store = CatalogStore(spark, default_store_root(spark, name))
-    store.publish(tables, batch_id)
-    return store
+def _publish(t: Tables, name: str, tables: dict[str, DataFrame], added: dict[str, DataFrame] | None = None) -> None:
+    """Publish new table states as the next version of the job's store, or of a fresh one in the checkpoint folder.
+
+    A store that is still empty adopts the catalog under root, so only changes are written.
+    """
+    store = t.store or CatalogStore(t.spark, default_store_root(t.spark, name))
+    store.adopt({n: f"{t.root}/{n}.parquet" for n in schemas.CATALOG_TABLES})
+    store.publish(tables, uuid.uuid4().hex, added)
 
 
-def _publish_catalog(spark, name: str, catalog: Catalog, extra: dict | None = None) -> CatalogStore:
-    return _publish(spark, name, {**catalog.as_dict(), **(extra or {})})
+def _changed(before: Catalog, after: Catalog) -> dict[str, DataFrame]:
+    """The tables that a job replaced."""
+    old = before.as_dict()
+    return {name: df for name, df in after.as_dict().items() if df is not old[name]}
 
 
 def _accepted(t: Tables, dict_id: int = DEFAULT_DICT) -> DataFrame:
@@ -84,8 +92,8 @@ def latest_detail_payloads(spark, root, as_of=AS_OF):
     return pl.latest_detail_payloads(_t(spark, root).payloads, ts_lit(as_of))
 
 
-def listing_category_scan(spark, root):
-    return listings.listing_category_scan(_t(spark, root).payloads)
+def listing_category_scan(spark, root, category=IT_CATEGORY):
+    return listings.listing_category_scan(_t(spark, root).payloads, category=category)
 
 
 def listing_paged_scan(spark, root):
@@ -161,11 +169,11 @@ def search_text_assemble(spark, root):
 def language_list(spark, root):
     t = _t(spark, root)
     cols = ["fetch_id", "website", "web_id", "languages"]
-    return _found_rows(_nested(t), *cols).unionByName(_found_rows(_flat(t), *cols))
+    return _found_rows(normalize.nested_fields(t.payloads), *cols).unionByName(_found_rows(_flat(t), *cols))
 
 
 def salary_bounds(spark, root):
-    return _found_rows(_nested(_t(spark, root)),
+    return _found_rows(normalize.nested_fields(_t(spark, root).payloads),
                        "fetch_id", "web_id", F.col("salary_valid").alias("valid"), "salary_min", "salary_max",
                        F.col("hourly_rate").alias("is_hourly_rate"))
 
@@ -182,11 +190,11 @@ def address_split(spark, root):
 def posting_dates_flags(spark, root):
     t = _t(spark, root)
     cols = ["fetch_id", "web_id", "published", "expires", "dates_valid", "remote"]
-    return _found_rows(_nested(t), *cols).unionByName(_found_rows(_flat(t), *cols))
+    return _found_rows(normalize.nested_fields(t.payloads), *cols).unionByName(_found_rows(_flat(t), *cols))
 
 
 def location_lookup(spark, root):
-    return _found_rows(_nested(_t(spark, root)), "fetch_id", "web_id", "country_found", "country_code", "city_name")
+    return _found_rows(normalize.nested_fields(_t(spark, root).payloads), "fetch_id", "web_id", "country_found", "country_code", "city_name")
 
 
 def summarize_postings(spark, root, dict_id=DEFAULT_DICT):
@@ -203,7 +211,7 @@ def normalize_nested(spark, root, dict_id=DEFAULT_DICT, publish=True):
     """Accepted nested-format postings; rejected records go to the quarantine table."""
     t = _t(spark, root)
     if publish:
-        _publish(spark, "normalize-nested", {"quarantine": normalize.feature_rejects(normalize.nested_fields(t.payloads))})
+        _publish(t, "normalize-nested", {"quarantine": normalize.feature_rejects(normalize.nested_fields(t.payloads))})
     return normalize.normalize_nested(t.payloads, t.attachments, t.ocr_text, _taxonomy(t, dict_id)).select(
         *schemas.POSTING_COLUMNS)
 
@@ -212,7 +220,7 @@ def normalize_flat(spark, root, dict_id=DEFAULT_DICT, publish=True):
     """Accepted flat-format postings; rejected records go to the quarantine table."""
     t = _t(spark, root)
     if publish:
-        _publish(spark, "normalize-flat", {"quarantine": normalize.feature_rejects(_flat(t))})
+        _publish(t, "normalize-flat", {"quarantine": normalize.feature_rejects(_flat(t))})
     return normalize.normalize_flat(t.payloads, _taxonomy(t, dict_id)).select(*schemas.POSTING_COLUMNS)
 
 
@@ -227,7 +235,7 @@ def payload_quarantine(spark, root, publish=True):
     verdicts = materialize(normalize.judge_details(t.payloads, t.attachments, t.ocr_text).select(
         "fetch_id", "website", "web_id", "accepted", "reject_reason"))
     if publish:
-        _publish(spark, "payload-quarantine", {"quarantine": verdicts.where(~F.col("accepted"))})
+        _publish(t, "payload-quarantine", {"quarantine": verdicts.where(~F.col("accepted"))})
     return verdicts
 
 
@@ -263,28 +271,30 @@ def relevance_filter(spark, root):
     return search.relevance_filter(_t(spark, root).vacancies)
 
 
-def relevance_prune(spark, root, publish=True):
-    deleted, remaining = search.relevance_prune(_t(spark, root).vacancies)
+def relevance_prune(spark, root, publish=True, store_root=None):
+    t = _t(spark, root, store_root)
+    deleted, remaining = search.relevance_prune(t.vacancies)
     if publish:
-        _publish(spark, "relevance-prune", {"vacancies": remaining})
+        _publish(t, "relevance-prune", {"vacancies": remaining})
     return deleted
 
 
-def retag_catalog(spark, root, dict_id=EDITED_DICT, publish=True):
-    t = _t(spark, root)
+def retag_catalog(spark, root, dict_id=EDITED_DICT, publish=True, store_root=None):
+    t = _t(spark, root, store_root)
+    summaries = materialize(search.retag(t.vacancies, _taxonomy(t, dict_id)))
     if publish:
-        _publish(spark, "retag-catalog", {"vacancies": search.retag_catalog(t.vacancies, _taxonomy(t, dict_id))})
-    return search.retag(t.vacancies, _taxonomy(t, dict_id))
+        _publish(t, "retag-catalog", {"vacancies": search.with_summaries(t.vacancies, summaries)})
+    return summaries
 
 
 # --------------------------------------------------------------- catalog ops
 
 
-def dimension_upsert(spark, root, publish=True):
-    t = _t(spark, root)
+def dimension_upsert(spark, root, publish=True, store_root=None):
+    t = _t(spark, root, store_root)
     added, catalog = cat.dimension_upsert(_catalog(t), _accepted(t))
     if publish:
-        _publish(spark, "dimension-upsert", {n: getattr(catalog, n) for n in ("employers", "countries", "cities")})
+        _publish(t, "dimension-upsert", {n: getattr(catalog, n) for n in ("employers", "countries", "cities")})
     return added
 
 
@@ -295,8 +305,8 @@ def dimension_encode(spark, root):
     return cat.dimension_encode(batch, catalog).select("fetch_id", "employer_id", "country_id", "city_id")
 
 
-def queue_enqueue(spark, root, publish=True):
-    t = _t(spark, root)
+def queue_enqueue(spark, root, publish=True, store_root=None):
+    t = _t(spark, root, store_root)
     src = t.sources.select(F.col("id").alias("web_source"), "website")
     a = listings.listing_category_scan(t.payloads).select(F.lit(PORTAL_A.website).alias("website"), "web_id")
     b = listings.listing_paged_scan(t.payloads).select(F.lit(PORTAL_B.website).alias("website"), "web_id")
@@ -304,8 +314,8 @@ def queue_enqueue(spark, root, publish=True):
     new_rows = cat.queue_enqueue(listed, t.vacancies, t.unscanned_vacancies).select(
         "id", "web_source", "vacancy_web_id", "last_checked")
     if publish:
-        queue = t.unscanned_vacancies.unionByName(new_rows.select(*t.unscanned_vacancies.columns))
-        _publish(spark, "queue-enqueue", {"unscanned_vacancies": queue})
+        new_rows = materialize(new_rows)
+        _publish(t, "queue-enqueue", {}, added={"unscanned_vacancies": new_rows})
     return new_rows
 
 
@@ -319,44 +329,51 @@ def source_mark_scanning(spark, root, as_of=AS_OF, changes=None):
     return cat.source_mark_scanning(_t(spark, root).sources, changes, as_of)
 
 
-def vacancy_insert(spark, root, as_of=AS_OF, dict_id=DEFAULT_DICT, publish=True):
-    t = _t(spark, root)
-    inserted, catalog = cat.vacancy_insert(_catalog(t), _batch(t, dict_id), as_of)
+def vacancy_insert(spark, root, as_of=AS_OF, dict_id=DEFAULT_DICT, publish=True, store_root=None):
+    t = _t(spark, root, store_root)
+    before = _catalog(t)
+    inserted, catalog = cat.vacancy_insert(before, _batch(t, dict_id), as_of)
     inserted = materialize(inserted)
     if publish:
-        _publish_catalog(spark, "vacancy-insert", catalog.with_(
-            vacancies=t.vacancies.unionByName(inserted.select(*t.vacancies.columns))))
+        _publish(t, "vacancy-insert", _changed(before, catalog.with_(vacancies=before.vacancies)),
+                 added={"vacancies": inserted.select(*t.vacancies.columns)})
     return inserted
 
 
-def vacancy_update(spark, root, as_of=AS_OF, dict_id=DEFAULT_DICT, publish=True):
-    t = _t(spark, root)
-    updates, catalog = cat.vacancy_update(_catalog(t), _batch(t, dict_id), as_of)
+def vacancy_update(spark, root, as_of=AS_OF, dict_id=DEFAULT_DICT, publish=True, store_root=None):
+    t = _t(spark, root, store_root)
+    before = _catalog(t)
+    updates, catalog = cat.vacancy_update(before, _batch(t, dict_id), as_of)
     updates = materialize(updates)
     if publish:
-        _publish_catalog(spark, "vacancy-update", catalog.with_(
-            vacancies=cat.overwrite_rows(t.vacancies, updates)))
+        _publish(t, "vacancy-update", _changed(before, catalog.with_(vacancies=cat.overwrite_rows(t.vacancies, updates))))
     return updates
 
 
-def vacancy_delete(spark, root, publish=True):
-    v = _t(spark, root).vacancies
-    ids = v.where(F.col("summarized_description").isNull()).select("id").unionByName(
-        spark.createDataFrame([(-1,)], "id bigint"))
+def _ids(spark, ids) -> DataFrame:
+    return spark.createDataFrame([(int(i),) for i in ids], "id bigint")
+
+
+def vacancy_delete(spark, root, ids=None, publish=True, store_root=None):
+    """Delete the postings with these ids; by default those that were never summarised."""
+    t = _t(spark, root, store_root)
+    v = t.vacancies
+    ids = _ids(spark, ids) if ids is not None else v.where(F.col("summarized_description").isNull()).select("id")
     remaining = cat.vacancy_delete(v, ids)
     if publish:
-        _publish(spark, "vacancy-delete", {"vacancies": remaining})
+        _publish(t, "vacancy-delete", {"vacancies": remaining})
     return remaining.select("id", "web_source", "vacancy_web_id", "last_checked")
 
 
-def queue_ack(spark, root, publish=True):
-    t = _t(spark, root)
+def queue_ack(spark, root, ids=None, publish=True, store_root=None):
+    """Remove the queue rows with these ids; by default those whose advert is stored."""
+    t = _t(spark, root, store_root)
     q = t.unscanned_vacancies
     stored = t.vacancies.select("web_source", "vacancy_web_id")
-    ids = q.join(stored, ["web_source", "vacancy_web_id"], "left_semi").select("id")
+    ids = _ids(spark, ids) if ids is not None else q.join(stored, ["web_source", "vacancy_web_id"], "left_semi").select("id")
     remaining = cat.queue_ack(q, ids)
     if publish:
-        _publish(spark, "queue-ack", {"unscanned_vacancies": remaining})
+        _publish(t, "queue-ack", {"unscanned_vacancies": remaining})
     return remaining
 
 
@@ -375,17 +392,19 @@ def sources_stale(spark, root, as_of=AS_OF):
     return freshness.sources_stale(_t(spark, root).sources, as_of)
 
 
-def queue_claim(spark, root, as_of=AS_OF, n=CLAIM_SIZE, publish=True):
-    claimed, leased = freshness.queue_claim(_t(spark, root).unscanned_vacancies, as_of, n)
+def queue_claim(spark, root, as_of=AS_OF, n=CLAIM_SIZE, publish=True, store_root=None):
+    t = _t(spark, root, store_root)
+    claimed, leased = freshness.queue_claim(t.unscanned_vacancies, as_of, n)
     if publish:
-        _publish(spark, "queue-claim", {"unscanned_vacancies": leased})
+        _publish(t, "queue-claim", {"unscanned_vacancies": leased})
     return claimed
 
 
-def refresh_claim(spark, root, as_of=AS_OF, n=CLAIM_SIZE, publish=True):
-    claimed, leased = freshness.refresh_claim(_t(spark, root).vacancies, as_of, n)
+def refresh_claim(spark, root, as_of=AS_OF, n=CLAIM_SIZE, publish=True, store_root=None):
+    t = _t(spark, root, store_root)
+    claimed, leased = freshness.refresh_claim(t.vacancies, as_of, n)
     if publish:
-        _publish(spark, "refresh-claim", {"vacancies": leased})
+        _publish(t, "refresh-claim", {"vacancies": leased})
     return claimed
 
 
@@ -406,34 +425,42 @@ def attachment_manifest(spark, root):
 # --------------------------------------------------------------------- search
 
 
-def search_time_window(spark, root, include_expired=False, max_age=30, as_of=AS_OF):
+def _search_args(given: dict, **example) -> dict:
+    """The caller's arguments, or the example's if there are none; what a caller leaves out adds no filter."""
+    return given or example
+
+
+def search_time_window(spark, root, as_of=AS_OF, **params):
     v = _t(spark, root).vacancies
-    return v.where(search.time_window_predicate(include_expired, max_age, as_of)).select("id", "published", "expires")
+    args = _search_args(params, include_expired=False, max_age=30)
+    return v.where(search.time_window_predicate(**args, as_of=as_of)).select("id", "published", "expires")
 
 
-def search_dimension_sets(spark, root, employers=(1, 2, 3), countries=(1,), cities=()):
+def search_dimension_sets(spark, root, **params):
     v = _t(spark, root).vacancies
-    return v.where(search.dimension_sets_predicate(list(employers), list(countries), list(cities))).select(
+    args = _search_args(params, employers=[1, 2, 3], countries=[1], cities=[])
+    return v.where(search.dimension_sets_predicate(**args)).select(
         "id", "employer", "country", "city")
 
 
-def search_salary_flags(spark, root, min_salary=1000, max_salary=2000, salary_hourly=False, remote_job=True):
+def search_salary_flags(spark, root, **params):
     v = _t(spark, root).vacancies
-    pred = search.salary_flags_predicate(min_salary, max_salary, salary_hourly, remote_job)
+    pred = search.salary_flags_predicate(**_search_args(
+        params, min_salary=1000, max_salary=2000, salary_hourly=False, remote_job=True))
     return v.where(pred).select("id", "salary_min", "salary_max", "is_hourly_rate", "remote")
 
 
 def vacancy_search(spark, root, as_of=AS_OF, **params):
     t = _t(spark, root)
-    args = {**SEARCH_EXAMPLE, **params}
-    source = args.pop("source")
+    args = dict(_search_args(params, **SEARCH_EXAMPLE))
+    source = args.pop("source", PORTAL_A.website)
     return search.vacancy_search(t.vacancies, t.sources, source, as_of=as_of, **args)
 
 
 def search_named_results(spark, root, as_of=AS_OF, **params):
     t = _t(spark, root)
-    args = {**SEARCH_EXAMPLE, **params}
-    source = args.pop("source")
+    args = dict(_search_args(params, **SEARCH_EXAMPLE))
+    source = args.pop("source", PORTAL_A.website)
     return search.search_named_results(_catalog(t), source, as_of=as_of, **args)
 
 
@@ -454,30 +481,33 @@ def dimension_list(spark, root):
 # --------------------------------------------------------------------- cycles
 
 
-def _finish(spark, name: str, res, publish: bool) -> DataFrame:
+def _finish(t: Tables, name: str, before: Catalog, res, publish: bool) -> DataFrame:
     """Materialise a cycle's outcome rows, publish its catalog (and quarantine), return the rows."""
     rows = materialize(res.rows)
     if publish:
         extra = {"quarantine": res.quarantine} if res.quarantine is not None else {}
-        _publish_catalog(spark, name, res.catalog, extra)
+        _publish(t, name, {**_changed(before, res.catalog), **extra})
     return rows
 
 
-def discovery_cycle(spark, root, as_of=AS_OF, publish=True):
-    t = _t(spark, root)
-    return _finish(spark, "discovery-cycle", cycles.discovery_cycle(_catalog(t), t.payloads, as_of), publish)
+def discovery_cycle(spark, root, as_of=AS_OF, publish=True, store_root=None):
+    t = _t(spark, root, store_root)
+    before = _catalog(t)
+    return _finish(t, "discovery-cycle", before, cycles.discovery_cycle(before, t.payloads, as_of), publish)
 
 
-def ingest_cycle(spark, root, as_of=AS_OF, dict_id=DEFAULT_DICT, n=None, publish=True):
-    t = _t(spark, root)
-    res = cycles.ingest_cycle(_catalog(t), t.payloads, t.attachments, t.ocr_text, _taxonomy(t, dict_id), as_of, n)
-    return _finish(spark, "ingest-cycle", res, publish)
+def ingest_cycle(spark, root, as_of=AS_OF, dict_id=DEFAULT_DICT, n=None, publish=True, store_root=None):
+    t = _t(spark, root, store_root)
+    before = _catalog(t)
+    res = cycles.ingest_cycle(before, t.payloads, t.attachments, t.ocr_text, _taxonomy(t, dict_id), as_of, n)
+    return _finish(t, "ingest-cycle", before, res, publish)
 
 
-def refresh_cycle(spark, root, as_of=AS_OF, dict_id=DEFAULT_DICT, n=None, publish=True):
-    t = _t(spark, root)
-    res = cycles.refresh_cycle(_catalog(t), t.payloads, t.attachments, t.ocr_text, _taxonomy(t, dict_id), as_of, n)
-    return _finish(spark, "refresh-cycle", res, publish)
+def refresh_cycle(spark, root, as_of=AS_OF, dict_id=DEFAULT_DICT, n=None, publish=True, store_root=None):
+    t = _t(spark, root, store_root)
+    before = _catalog(t)
+    res = cycles.refresh_cycle(before, t.payloads, t.attachments, t.ocr_text, _taxonomy(t, dict_id), as_of, n)
+    return _finish(t, "refresh-cycle", before, res, publish)
 
 
 

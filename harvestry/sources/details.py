@@ -2,8 +2,7 @@
 
 Bodies are parsed once with a declared schema (``from_json``); loosely typed
 leaves (numbers, flags, dates) are read as text and validated later, so a bad
-value never fails the job. Validity of the JSON itself is judged with
-``json_object_keys``, which is NULL for anything that is not a complete JSON object.
+value never fails the job.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestry import schemas
+from harvestry.functions.json_text import is_json
 from harvestry.sources.payloads import detail_rows
 
 _BASE = ["fetch_id", "website", "web_id", "fetched_at", "landed_at"]
@@ -27,7 +27,7 @@ def parse_nested(payloads: DataFrame) -> DataFrame:
     rows = detail_rows(payloads, "nested")
     parsed = rows.select(
         *_BASE,
-        F.json_object_keys("body").isNotNull().alias("json_ok"),
+        is_json("body", "{").alias("json_ok"),
         F.from_json("body", schemas.NESTED_BODY).alias("j"),
     )
     vac = F.col("j.pageProps.vacancy")
@@ -79,7 +79,7 @@ def parse_flat(payloads: DataFrame) -> DataFrame:
     rows = detail_rows(payloads, "flat")
     parsed = rows.select(
         *_BASE,
-        F.json_object_keys("body").isNotNull().alias("parsed"),
+        is_json("body", "{").alias("parsed"),
         F.from_json("body", schemas.FLAT_BODY).alias("b"),
     )
     return parsed.select(*_BASE, "parsed", F.when(F.col("parsed"), F.col("b")).alias("b"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestry import schemas
+from harvestry.functions.json_text import is_json
 from harvestry.portals import IT_CATEGORY, PORTAL_A, PORTAL_B, Portal
 from harvestry.sources.payloads import landed
 
@@ -20,10 +21,12 @@ from harvestry.sources.payloads import landed
 def integer_text(c: Column) -> Column:
     """A JSON id (number or text) as a decimal integer string: no sign for positives, no zeros in front, no fraction.
 
-    Values that are not whole numbers give NULL.
+    Values that are not whole numbers give NULL. The digits are kept as text, however many there are.
     """
-    d = c.try_cast("decimal(38,6)")
-    return F.when(d == F.floor(d), d.cast("decimal(38,0)").cast("string"))
+    whole = r"^\s*(?:\+|(-))?0*([0-9]+?)(?:\.0*)?\s*\z"
+    digits = F.regexp_extract(c, whole, 2)
+    sign = F.when(digits != "0", F.regexp_extract(c, whole, 1)).otherwise(F.lit(""))
+    return F.when(c.rlike(whole), F.concat(sign, digits))
 
 
 def listing_category_scan(payloads: DataFrame, portal: Portal = PORTAL_A, category: int = IT_CATEGORY,
@@ -37,19 +40,19 @@ def category_scans(payloads: DataFrame, portal: Portal = PORTAL_A, category: int
 
 
 def _category_scan(payloads: DataFrame, portal: Portal, category: int, as_of) -> dict:
-    rows = landed(payloads, "listing", portal.website, ok_only=False)
-    if as_of is not None:
-        rows = rows.where(F.col("fetched_at") <= as_of)
+    rows = landed(payloads, "listing", portal.website, as_of)
     parsed = rows.select(
         "scan_id",
         "fetched_at",
         "status",
+        "body",
         F.from_json("body", schemas.LISTING_NESTED)["vacancies"].alias("items"),
-    ).withColumn("ok", (F.col("status") < 400) & F.col("items").isNotNull())
-    # One body per scan: a scan is complete as soon as any of its rows has landed.
+    ).withColumn("ok", (F.col("status") < 400) & is_json("body", "{") & F.col("items").isNotNull())
+    # One body holds the whole scan, so a scan is good and complete once one has landed
+    # well; failed responses beside it, before or after, change nothing.
     scans = parsed.groupBy("scan_id").agg(
-        F.bool_and("ok").alias("good"), F.min("fetched_at").alias("fetched_at")
-    ).withColumn("complete", F.lit(True))
+        F.bool_or("ok").alias("good"), F.min("fetched_at").alias("fetched_at")
+    ).withColumn("complete", F.col("good"))
     items = parsed.where("ok").select("scan_id", "fetched_at", F.explode("items").alias("it"))
     wanted = F.exists(F.col("it.categories"), lambda c: c.try_cast("double") == F.lit(float(category)))
     ids = items.where(F.coalesce(wanted, F.lit(False))).select(
@@ -64,40 +67,33 @@ def paged_scans(payloads: DataFrame, portal: Portal = PORTAL_B, as_of=None) -> d
 
     Pages are used in offset order up to and including the first page with
     fewer than page_size rows. A scan is good when that page exists and every
-    page up to it is present, succeeded and parsed as a JSON array.
+    page up to it has a response that succeeded and parsed as a JSON array. Failed
+    responses to the same page do not matter, whether they landed before or after.
     """
     size = portal.page_size
-    rows = landed(payloads, "listing", portal.website, ok_only=False)
-    if as_of is not None:
-        rows = rows.where(F.col("fetched_at") <= as_of)
+    rows = landed(payloads, "listing", portal.website, as_of)
     pages = rows.select(
         "scan_id",
         "page_offset",
         "fetched_at",
-        F.when(F.col("status") < 400, F.from_json("body", schemas.LISTING_FLAT)).alias("items"),
-        # from_json also reads a lone object as a one-element array; the page must be an array.
+        F.when((F.col("status") < 400) & is_json("body", "["), F.from_json("body", schemas.LISTING_FLAT)).alias("items"),
         F.when(F.col("status") < 400, F.json_array_length("body")).alias("n"),
     ).withColumn("ok", F.col("items").isNotNull() & F.col("n").isNotNull())
     short = F.col("ok") & (F.col("n") < size)
     stats = pages.groupBy("scan_id").agg(
         F.min(F.when(short, F.col("page_offset"))).alias("end_offset"),
-        F.min(F.when(~F.col("ok"), F.col("page_offset"))).alias("first_bad"),
         F.collect_set(F.when(F.col("ok"), F.col("page_offset"))).alias("ok_offsets"),
-        F.collect_set("page_offset").alias("all_offsets"),
     )
     expected = F.sequence(F.lit(0), F.col("end_offset"), F.lit(size))
     good = (
         F.col("end_offset").isNotNull()
         & (F.col("end_offset") % size == 0)
-        & (F.col("first_bad").isNull() | (F.col("first_bad") > F.col("end_offset")))
         & F.forall(expected, lambda o: F.array_contains(F.col("ok_offsets"), o))
     )
-    # Complete: the first short page and every page before it have landed (failed or not);
-    # whether such a scan is good can no longer change.
-    complete = F.col("end_offset").isNotNull() & F.forall(expected, lambda o: F.array_contains(F.col("all_offsets"), o))
-    scans = stats.select("scan_id", "end_offset", F.coalesce(good, F.lit(False)).alias("good"),
-                         F.coalesce(complete, F.lit(False)).alias("complete"))
-    used = pages.join(scans.where("good"), "scan_id").where(F.col("page_offset") <= F.col("end_offset"))
+    # A scan that is not good stays open: a failed page may still be fetched again.
+    scans = stats.select("scan_id", "end_offset", F.coalesce(good, F.lit(False)).alias("good")).withColumn(
+        "complete", F.col("good"))
+    used = pages.where("ok").join(scans.where("good"), "scan_id").where(F.col("page_offset") <= F.col("end_offset"))
     first_fetch = used.groupBy("scan_id").agg(F.min("fetched_at").alias("scan_fetched_at"))
     ids = used.select("scan_id", F.explode("items").alias("it")).select(
         "scan_id", integer_text(F.col("it.id")).alias("web_id")
@@ -118,13 +114,13 @@ def page_build_id(payloads: DataFrame) -> DataFrame:
     first '<script src="/_next/static/' to the next '/_'.
     """
     marker = '<script src="/_next/static/'
-    rows = landed(payloads, "page", ok_only=False)
+    rows = landed(payloads, "page")
     s = F.replace(F.col("body"), F.lit("/_next/static/chunks/"), F.lit(""))
     start = F.instr(s, marker)
     rest = F.substr(s, start + F.lit(len(marker)))
     end = F.instr(rest, "/_")
     token = F.when((F.col("status") < 400) & (start > 0) & (end > 0), F.substr(rest, F.lit(1), end - 1))
-    return rows.select("fetch_id", "website", "fetched_at", token.alias("build_token"))
+    return rows.select("fetch_id", "website", "fetched_at", token.alias("build_token")).dropDuplicates(["fetch_id"])
 
 
 # Reference SQL (DuckDB, tables as views).

@@ -28,17 +28,18 @@ def dedup_redeliveries(payloads: DataFrame) -> DataFrame:
     return payloads.repartition(n, "fetch_id").dropDuplicates(["fetch_id"])
 
 
-def landed(payloads: DataFrame, kind: str, website: str | None = None, ok_only: bool = True) -> DataFrame:
-    """Redelivery-free rows of one kind (and website), optionally only successful fetches.
+def landed(payloads: DataFrame, kind: str, website: str | None = None, as_of=None) -> DataFrame:
+    """Rows of one kind (and website) fetched by as_of, redelivered copies included.
 
-    The filters sit in front of the shuffle so they reach the Parquet scan.
+    Bodies are not shuffled to find copies; what is parsed from them is narrow and
+    loses its repeats in the aggregates that follow.
     """
     cond = F.col("kind") == kind
     if website is not None:
         cond = cond & (F.col("website") == website)
-    if ok_only:
-        cond = cond & (F.col("status") < 400)
-    return dedup_redeliveries(payloads.where(cond))
+    if as_of is not None:
+        cond = cond & (F.col("fetched_at") <= as_of)
+    return payloads.where(cond)
 
 
 def latest_by(df: DataFrame, keys: list[str], order: list[str], carry: list[str]) -> DataFrame:

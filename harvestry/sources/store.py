@@ -1,8 +1,10 @@
 """Versioned Parquet catalog: publish all six tables together, read them back with fixed schemas.
 
-Plain Parquet has no transactions, so every publish writes the changed tables
-to a new version folder and only then writes a small marker naming the
-version, its batch id and where each table lives. Readers follow the newest
+Plain Parquet has no transactions, so every publish writes what changed to a
+new version folder and only then writes a small marker naming the version, its
+batch id and where each table lives. A table may lie in several parts: rows that
+are only added are written as one more part, and a table that did not change
+keeps its place. Readers follow the newest
 marker, so a half-written version is never seen, and a path that is being
 read is never overwritten. A batch id that already has a marker is skipped,
 which makes replays harmless. One writer is assumed.
@@ -10,13 +12,17 @@ which makes replays harmless. One writer is assumed.
 Layout under the store root::
 
     v000001/<table>/...              table data (vacancies and the queue partitioned by web_source)
-    _published/v000001/part-*.json   marker: version, batch_id, table -> path
+    _published/v000001-*/part-*.json marker: version, batch_id, table -> paths, one a line
+
+The folder of a marker has a name of its own, so one left over by an interrupted
+publish does not stand in the way of the next.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +31,8 @@ from harvestry import schemas
 from harvestry.operators.catalog import Catalog
 
 PARTITIONED = {"vacancies": "web_source", "unscanned_vacancies": "web_source"}
+# A table in this many parts is written anew as one when rows are added.
+MOST_PARTS = 16
 
 
 def write_table(df: DataFrame, path: str, name: str) -> None:
@@ -83,15 +91,22 @@ class CatalogStore:
         marker = self.latest()
         if marker is None or name not in marker["tables"]:
             raise KeyError(f"no published version of {name}")
-        return read_table_at(self.spark, marker["tables"][name], name)
+        parts = [read_table_at(self.spark, path, name) for path in marker["tables"][name].split("\n")]
+        return reduce(DataFrame.unionByName, parts)
 
     def catalog(self) -> Catalog:
         return Catalog(**{name: self.read(name) for name in schemas.CATALOG_TABLES})
 
-    def publish(self, tables: dict[str, DataFrame], batch_id) -> int | None:
+    def adopt(self, paths: dict[str, str]) -> None:
+        """Begin an empty store with tables that lie elsewhere; they are read there and never written."""
+        if self.latest() is None:
+            self._mark(0, "adopted", paths)
+
+    def publish(self, tables: dict[str, DataFrame], batch_id, added: dict[str, DataFrame] | None = None) -> int | None:
         """Write the given tables as a new version and publish it with the unchanged ones.
 
-        Returns the new version, or None when batch_id was already published.
+        Of the tables in added, only these rows are written, beside the ones published
+        before. Returns the new version, or None when batch_id was already published.
         """
         previous = self.latest()
         if previous is not None and any(m["batch_id"] == str(batch_id) for m in self.markers()):
@@ -103,12 +118,21 @@ class CatalogStore:
             path = f"{folder}/{name}"
             write_table(df, path, name)
             paths[name] = path
+        for name, df in (added or {}).items():
+            path, before = f"{folder}/{name}", paths.get(name)
+            whole = before is not None and before.count("\n") + 1 >= MOST_PARTS
+            write_table(self.read(name).unionByName(df) if whole else df, path, name)
+            paths[name] = path if whole or before is None else f"{before}\n{path}"
+        self._mark(version, str(batch_id), paths)
+        return version
+
+    def _mark(self, version: int, batch_id: str, paths: dict[str, str]) -> None:
         marker = self.spark.createDataFrame(
-            [(version, str(batch_id), paths)], "version long, batch_id string, tables map<string,string>"
+            [(version, batch_id, paths)], "version long, batch_id string, tables map<string,string>"
         )
-        marker.coalesce(1).write.mode("errorifexists").json(f"{self._markers}/v{version:06d}")
-        self._cache = self.markers() + [{"version": version, "batch_id": str(batch_id), "tables": paths}]
-        return version
+        known = self.markers()
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self._markers}/v{version:06d}-{uuid.uuid4().hex[:8]}")
+        self._cache = [*known, {"version": version, "batch_id": batch_id, "tables": paths}]
 
     def publish_catalog(self, catalog: Catalog, batch_id, extra: dict[str, DataFrame] | None = None) -> int | None:
         return self.publish({**catalog.as_dict(), **(extra or {})}, batch_id)

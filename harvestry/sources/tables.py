@@ -16,13 +16,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the tables under one root folder."""
+    """Lazy accessor for the tables under one root folder, or their latest version in a store."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, store=None):
         self.spark = spark
         self.root = root
+        self.store = store
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.ALL_TABLES:
+            latest = self.store.latest() if self.store is not None else None
+            if latest is not None and name in latest["tables"]:
+                return self.store.read(name)
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)

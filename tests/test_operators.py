@@ -37,11 +37,7 @@ def test_dimension_upsert_keeps_existing_ids(spark):
     assert sorted(tuple(r) for r in new_table.collect()) == [(3, "z"), (7, "b"), (8, "a"), (9, "c")]
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 1_000_000])
-def test_assign_ids_distributed_plan_matches_single_task(spark, single_task_rows, monkeypatch):
-    from harvestry.operators import ids
-
-    monkeypatch.setattr(ids, "SINGLE_TASK_ROWS", single_task_rows)
+def test_assign_ids_numbers_rows_in_order_over_partitions(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).cast("string").alias("k")).repartition(7)
     out = assign_ids(df, ["k"], 100).collect()
     got = sorted((r["k"], r["id"]) for r in out)
@@ -248,3 +244,69 @@ def test_ingest_cycle_twice_claims_nothing(spark):
     assert "inserted" in outcomes
     again = cycles.ingest_cycle(_materialized(first.catalog), t.payloads, t.attachments, t.ocr_text, tax, AS_OF)
     assert again.rows.count() == 0
+
+
+def test_tagging_plans_agree_on_repeated_labels(spark):
+    from harvestry.functions.tagging import TAG_FIELDS, Taxonomy, add_tags
+
+    rows = spark.createDataFrame(
+        [("general", "Dev", 0, 0, "dev"), ("general", "Ops", 1, 0, "ops"), ("general", "Dev", 2, 0, "coder")],
+        "category string, label string, label_pos int, pattern_pos int, pattern string")
+    texts = spark.createDataFrame([(1, " a coder and dev ops "), (2, " none "), (3, " ops coder ")], "id long, t string")
+    plans = [sorted(tuple(map(str, r)) for r in add_tags(texts, "t", Taxonomy(rows), ["id"], plan=p).select(
+        "id", *TAG_FIELDS).collect()) for p in ("expression", "join")]
+    assert plans[0] == plans[1]
+    assert "['Dev', 'Ops']" in plans[0][0]
+
+
+def test_listing_ids_keep_all_digits(spark):
+    ids = ["7", "007", "+7", "-7", "7.0", "7.5", "x", "", "-0", "1" * 50, "0.00000001", None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(ids)], "i int, v string")
+    found = [r[0] for r in df.orderBy("i").select(listings.integer_text(F.col("v"))).collect()]
+    assert found == ["7", "7", "7", "-7", "7", None, None, None, "0", "1" * 50, None, None]
+
+
+def test_only_whole_json_values_are_accepted(spark):
+    from harvestry.functions.json_text import is_json
+
+    # Damaged bodies, made up for this test.
+    bodies = {'{"a":1}': True, ' {"a":1}\n': True, '{"a":1,"a":2}': True, '{"a":"}{"}': True, '{"a":1} x': False, '{"a":1}}': False,
+              '{"a":1}{"b":2}': False, '{"a":1},{"b":2}': False, "{'a':1}": False, '{"a":"x\ty"}': False, '{"a":': False,
+              "[1]": False, "5": False, "": False, None: False}
+    df = spark.createDataFrame([(b,) for b in bodies], "b string")
+    assert [r[0] for r in df.select(is_json("b", "{")).collect()] == list(bodies.values())
+
+
+def test_search_arguments_given_omitted_and_null(spark, tmp_path):
+    from harvestry.plans import jobs
+
+    rows = [(1, 1, 1, 1), (2, 2, None, 1), (3, None, 2, None), (4, 9, 9, 9)]
+    table = spark.createDataFrame(rows, "id long, employer long, country long, city long")
+    for field in schemas.VACANCIES.fields:
+        if field.name not in table.columns:
+            table = table.withColumn(field.name, F.lit(None).cast(field.dataType))
+    table.write.parquet(str(tmp_path / "vacancies.parquet"))
+    find = lambda **args: sorted(r.id for r in jobs.search_dimension_sets(spark, str(tmp_path), **args).collect())
+    assert find(employers=[1, 1]) == [1, 3]
+    assert find(employers=[]) == [1, 2, 3, 4]
+    assert find(employers=None) == [3]
+    assert find(employers=[None]) == [3]
+    assert find(countries=None, cities=[1]) == [2]
+    assert find() == [1, 2]
+    salary = lambda **args: jobs.search_salary_flags(spark, str(tmp_path), **args).count()
+    assert salary(remote_job=None) == 4
+
+
+def test_constraint_check_finds_seeded_violations(spark):
+    key = dict(last_checked=AS_OF, fetched_at=AS_OF, title="t")
+    full = lambda **c: tuple(({**key, **c}).get(f.name) for f in schemas.VACANCIES.fields)
+    good = cat.Catalog(
+        sources=spark.createDataFrame([(1, "a.example", False, AS_OF, 1, 1)], schemas.SOURCES),
+        employers=spark.createDataFrame([(1, "e")], schemas.EMPLOYERS), cities=spark.createDataFrame([(1, "c")], schemas.CITIES),
+        countries=spark.createDataFrame([(1, "lv")], schemas.COUNTRIES), unscanned_vacancies=empty(spark, schemas.UNSCANNED_VACANCIES),
+        vacancies=spark.createDataFrame([full(id=1, vacancy_web_id="1", web_source=1, employer=1)], schemas.VACANCIES))
+    clean = cat.catalog_constraint_check(good).count()
+    bad = good.with_(vacancies=good.vacancies.unionByName(spark.createDataFrame(
+        [full(id=2, vacancy_web_id="1", web_source=1, employer=1), full(id=3, vacancy_web_id="3", web_source=1, employer=77)],
+        schemas.VACANCIES)))
+    assert cat.catalog_constraint_check(bad).count() >= clean + 2
