@@ -7,7 +7,8 @@ them. Baum-Welch passes gather expected counts from all training texts; the scal
 forward recursion then gives the exact probability of each text.
 
 Texts are kept as blocks: token numbers with the block's own vocabulary. The counts
-of a word are summed over the vocabularies and joined back to them.
+of a word are summed over the vocabularies and joined back to them. A word is known
+by its hash, whose lowest bits are replaced by its class.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestry.llm.storage import stored
-from harvestry.llm.text_arrays import mix, slices, split_words
+from harvestry.llm.text_arrays import LOWER, mix, slices, split_words
 
 STATES = 8
 CLASSES = 4096
+LOW = np.uint64(CLASSES - 1)
 ENDING_BYTES = 3
 SMOOTHING = 0.1
 BLOCK_TOKENS = 2_000_000
@@ -57,21 +59,20 @@ def _endings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray
 
 def _blocks(docs: DataFrame) -> DataFrame:
     """Tokenise docs (doc_id, text, trains) into blocks of many texts."""
-    names = ["block", "doc_ids", "trains", "lengths", "tokens", "words", "classes", "counts"]
+    names = ["block", "doc_ids", "trains", "lengths", "tokens", "words", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         pack = zstandard.ZstdCompressor(level=1).compress
 
         def block(parts: list[tuple], ids: list, trains: list) -> pa.RecordBatch:
-            hashes, classes, lengths = (np.concatenate(x) for x in zip(*parts, strict=True))
-            words, first, tokens = np.unique(hashes, return_index=True, return_inverse=True)
+            hashes, lengths = (np.concatenate(x) for x in zip(*parts, strict=True))
+            words, tokens = np.unique(hashes, return_inverse=True)
             used = np.repeat(np.array(trains, bool), lengths)
             return pa.RecordBatch.from_arrays([
                 pa.array([number]), pa.array([ids], pa.list_(pa.int64())), pa.array([trains], pa.list_(pa.bool_())),
                 pa.array([lengths.astype("<i4").tobytes()]), pa.array([pack(tokens.astype("<i4").tobytes())]),
-                pa.array([words.view(np.int64)]), pa.array([classes[first].astype(np.int32)]),
-                pa.array([np.bincount(tokens[used], minlength=len(words))])], names)
+                pa.array([words.view(np.int64)]), pa.array([np.bincount(tokens[used], minlength=len(words))])], names)
 
         for batch in batches:
             ids, trains, parts, first, size = batch.column(0).to_pylist(), batch.column(2).to_pylist(), [], 0, 0
@@ -79,8 +80,8 @@ def _blocks(docs: DataFrame) -> DataFrame:
                 words = split_words(part)
                 # The end of a text follows its last word.
                 after = np.cumsum(words.counts)
-                parts.append((np.insert(words.hash, after, END), np.insert(
-                    _endings(part.data, words.start, words.end), after, 0), words.counts + 1))
+                kinds = _endings(LOWER[part.data], words.start, words.end).astype(np.uint64)
+                parts.append((np.insert((words.hash & ~LOW) | kinds, after, END & ~LOW), words.counts + 1))
                 size += len(parts[-1][0])
                 stop = part.first + part.rows
                 if size >= BLOCK_TOKENS or stop == batch.num_rows:
@@ -89,13 +90,13 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "trains").mapInArrow(
         run, "block long, doc_ids array<long>, trains array<boolean>, lengths binary, tokens binary, "
-             "words array<long>, classes array<int>, counts array<long>")
+             "words array<long>, counts array<long>")
 
 
-def _sequences(lengths: bytes, tokens: bytes, classes: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _sequences(lengths: bytes, tokens: bytes, words: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Token numbers, their classes and text lengths of a block."""
     numbers = np.frombuffer(zstandard.ZstdDecompressor().decompress(tokens), "<i4")
-    return numbers, np.array(classes, np.int64)[numbers], np.frombuffer(lengths, "<i4").astype(np.int64)
+    return numbers, (np.array(words, np.int64) & int(LOW))[numbers], np.frombuffer(lengths, "<i4").astype(np.int64)
 
 
 def expected_counts(model: MarkovModel, classes: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
@@ -156,8 +157,9 @@ def train_model(blocks: DataFrame) -> MarkovModel:
     rng = np.random.default_rng(3)
     model = _updated([np.ones(STATES), np.ones((STATES, STATES)) + 20 * STATES * np.eye(STATES),
                       rng.random((CLASSES, STATES)) * 50])
-    columns = ["lengths", "tokens", "classes", "trains"]
-    for row in blocks.orderBy("block").limit(1).select(*columns).collect():
+    columns = ["lengths", "tokens", "words", "trains"]
+    first = blocks.agg(F.min("block")).first()[0]
+    for row in blocks.where(F.col("block") == first).select(*columns).collect():
         _, classes, lengths = _sequences(*row[:3])
         classes, lengths = _trained(classes, lengths, np.array(row.trains, bool))
         few = int(np.searchsorted(np.cumsum(lengths), FIRST_TOKENS)) + 1
@@ -168,7 +170,7 @@ def train_model(blocks: DataFrame) -> MarkovModel:
         sums = None
         for batch in batches:
             for row in batch.to_pylist():
-                _, classes, lengths = _sequences(row["lengths"], row["tokens"], row["classes"])
+                _, classes, lengths = _sequences(row["lengths"], row["tokens"], row["words"])
                 found = expected_counts(shared.value, *_trained(classes, lengths, np.array(row["trains"], bool)))
                 sums = found if sums is None else [a + b for a, b in zip(sums, found, strict=True)]
         if sums is not None:
@@ -212,15 +214,13 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
     hidden Markov model. Null and empty texts consist of their end.
     """
     blocks = stored(_blocks(docs.select("doc_id", "text", F.coalesce(trains, F.lit(False)).alias("trains"))), "token-blocks")
-    words = blocks.select("block", F.posexplode(F.arrays_zip("words", "classes", "counts")).alias("place", "word")).select(
-        "block", "place", "word.*")
-    counts = stored(words.groupBy(F.col("words").alias("word")).agg(
-        F.sum("counts").alias("total"), F.first("classes").alias("class")).where("total > 0"), "word-counts")
+    counted = blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).where("w.counts > 0")
+    counts = stored(counted.groupBy(F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("total")), "word-counts")
     size, members = np.zeros(CLASSES), np.zeros(CLASSES)
-    for row in counts.groupBy("class").agg(F.sum("total").alias("total"), F.count("*").alias("members")).collect():
+    for row in counts.groupBy(F.col("word").bitwiseAND(int(LOW)).alias("class")).agg(F.sum("total").alias("total"), F.count("*").alias("members")).collect():
         size[row["class"]], members[row["class"]] = row.total, row.members
     shared = docs.sparkSession.sparkContext.broadcast((train_model(blocks), size, members))
-    known = (words.select("block", "place", F.col("words").alias("word")).join(counts.select("word", "total"), "word")
+    known = (blocks.select("block", F.posexplode("words").alias("place", "word")).join(counts, "word")
              .groupBy("block").agg(F.collect_list(F.struct("place", "total")).alias("known")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,8 +228,9 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {name: batch.column(name)[i] for name in batch.schema.names}
-                kinds = row["classes"].values.to_numpy()
-                tokens, classes, lengths = _sequences(row["lengths"].as_py(), row["tokens"].as_py(), kinds)
+                words = row["words"].values.to_numpy()
+                tokens, classes, lengths = _sequences(row["lengths"].as_py(), row["tokens"].as_py(), words)
+                kinds = words & int(LOW)
                 total = np.zeros(len(kinds))
                 if row["known"].is_valid:
                     place, found = row["known"].values.flatten()
@@ -244,5 +245,5 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
                     pa.array(scores)], names)
 
     names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    return (blocks.drop("words", "counts", "trains").join(stored(known, "block-counts"), "block", "left")
+    return (blocks.drop("counts", "trains").join(stored(known, "block-counts"), "block", "left")
             .mapInArrow(run, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"))

@@ -34,7 +34,8 @@ def test_scores_beat_word_shares_on_unseen_texts(documents):
     rng = random.Random(8)
     word = {lang: [f"{''.join(rng.choice('abcdefg') for _ in range(3))}{end}" for _ in range(40)] for lang, end in (("x", "ing"), ("y", "eau"))}
     rows = [(i, " ".join(rng.choice(word["xy"[i % 2]]) for _ in range(60))) for i in range(300)]
-    rows += [(500, None), (501, ""), (502, "Never seen"), (None, "a b"), (0, rows[0][1])]
+    texts_upper = rows[1][1].upper()
+    rows += [(500, None), (501, ""), (502, "Never seen"), (503, texts_upper), (None, "a b"), (0, rows[0][1])]
     found = markov.score_texts(documents(rows), F.col("doc_id") % 5 > 0).collect()
     train = Counter(w for i, t in rows if i is not None and i % 5 for w in [*(t or "").lower().split(), None])
     size, kinds = sum(train.values()), len(train)
