@@ -22,7 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestry.functions.sql import sql_ident, sql_string
@@ -61,6 +61,12 @@ class Taxonomy:
             )
         )
 
+    @staticmethod
+    def from_file(spark: SparkSession, path: str) -> "Taxonomy":
+        """A dictionary that users edit as a JSON file: category -> label -> [patterns]."""
+        body = spark.read.text(path, wholetext=True).select(F.lit(0).alias("dict_id"), F.col("value").alias("body"))
+        return Taxonomy.from_scan(taxonomy_rows(body), 0)
+
     def small_rows(self) -> list | None:
         """The dictionary's rows when it has at most EXPRESSION_PATTERN_LIMIT patterns, else None.
 

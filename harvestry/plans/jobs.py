@@ -17,7 +17,7 @@ from harvestry import schemas
 from harvestry.functions.rows import keep_where
 from harvestry.functions.tagging import Taxonomy, taxonomy_rows
 from harvestry.operators import catalog as cat
-from harvestry.operators import freshness, manifest, normalize, search
+from harvestry.operators import freshness, history, manifest, normalize, search
 from harvestry.operators.catalog import Catalog
 from harvestry.plans import cycles
 from harvestry.portals import IT_CATEGORY, PORTAL_A, PORTAL_B
@@ -381,6 +381,20 @@ def catalog_constraint_check(spark, root):
     return cat.catalog_constraint_check(_catalog(_t(spark, root)))
 
 
+def catalog_snapshot_diff(spark, root, store_root=None, older=None, newer=None):
+    """Rows that differ between two versions of the catalog.
+
+    With store_root and two version numbers, these versions are compared; otherwise the
+    tables ending in _before are published as one version and the current ones as the next.
+    """
+    store = CatalogStore(spark, store_root or default_store_root(spark, "snapshots"))
+    if older is None or newer is None:
+        before = {n: spark.read.schema(s).parquet(f"{root}/{n}_before.parquet") for n, s in schemas.CATALOG_TABLES.items()}
+        older = store.publish(before, uuid.uuid4().hex)
+        newer = store.publish(_catalog(_t(spark, root)).as_dict(), uuid.uuid4().hex)
+    return history.snapshot_diff(store.catalog(older), store.catalog(newer))
+
+
 def catalog_roundtrip(spark, root):
     return roundtrip(spark, _catalog(_t(spark, root)), default_store_root(spark, "roundtrip"))
 
@@ -537,6 +551,15 @@ def stream_ingest(spark, root, dict_id=DEFAULT_DICT, store_root=None, max_files_
     return ingest.catalog_view(store.catalog())
 
 
+def quarantine_report(spark, root, dict_id=DEFAULT_DICT, store_root=None):
+    """Rejected payloads per website, reason and day of the fetch, from the quarantine that the ingest stream writes."""
+    store_root = store_root or default_store_root(spark, "quarantine-report")
+    stream_ingest(spark, root, dict_id, store_root=store_root)
+    rejected = spark.read.parquet(f"{store_root}/quarantine")
+    return rejected.groupBy("website", "reject_reason", F.to_date("fetched_at").alias("day")).agg(
+        F.countDistinct("fetch_id").alias("n_payloads"))
+
+
 def stream_discovery(spark, root, store_root=None, max_files_per_trigger=None):
     """Stream listing payloads into the queue; return the queue rows the stream added."""
     from harvestry.sources.store import CatalogStore

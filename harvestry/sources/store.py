@@ -87,15 +87,16 @@ class CatalogStore:
     def is_published(self, batch_id: str) -> bool:
         return any(m["batch_id"] == str(batch_id) for m in self.markers())
 
-    def read(self, name: str) -> DataFrame:
-        marker = self.latest()
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """A table as of a version, by default the latest."""
+        marker = self.latest() if version is None else next((m for m in self.markers() if m["version"] == version), None)
         if marker is None or name not in marker["tables"]:
             raise KeyError(f"no published version of {name}")
         parts = [read_table_at(self.spark, path, name) for path in marker["tables"][name].split("\n")]
         return reduce(DataFrame.unionByName, parts)
 
-    def catalog(self) -> Catalog:
-        return Catalog(**{name: self.read(name) for name in schemas.CATALOG_TABLES})
+    def catalog(self, version: int | None = None) -> Catalog:
+        return Catalog(**{name: self.read(name, version) for name in schemas.CATALOG_TABLES})
 
     def adopt(self, paths: dict[str, str]) -> None:
         """Begin an empty store with tables that lie elsewhere; they are read there and never written."""
