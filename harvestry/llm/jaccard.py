@@ -206,8 +206,9 @@ def _compared(docs: DataFrame, pairs: DataFrame, describe: Callable[[np.ndarray]
             yield batch.select(["a", "b"]).filter(pa.array([similar(x, y) for x, y in both], pa.bool_()))
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    about = keep_ids(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ids, "doc_id").mapInArrow(
-        descriptions, "node long, about binary")
+    # Written first, so that no task runs the Python steps before and after the joins side by side.
+    about = stored(keep_ids(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ids, "doc_id").mapInArrow(
+        descriptions, "node long, about binary"), "descriptions")
     return (pairs.join(about.select(F.col("node").alias("a"), F.col("about").alias("x")), "a")
             .join(about.select(F.col("node").alias("b"), F.col("about").alias("y")), "b")
             .select("a", "b", "x", "y").mapInArrow(judge, "a long, b long"))

@@ -85,6 +85,8 @@ def slices(column: pa.Array, max_bytes: int = SLICE_BYTES, max_docs: int = SLICE
         stop = min(max(stop, first + 1), first + max_docs, n)
         yield TextSlice(first, data[offsets[first]:offsets[stop]], offsets[first:stop + 1] - offsets[first])
         first = stop
+    # Workers wait for their next task with what they hold; Arrow's free memory is not needed then.
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass
