@@ -43,6 +43,12 @@ LATEST_SCHEMA = T.StructType(
 )
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether path is one file, in whatever storage Spark reads it from."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile()
+
+
 def payload_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of payload rows with the fixed payload schema.
 
@@ -51,7 +57,7 @@ def payload_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(schemas.PAYLOADS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if _is_file(spark, path):
         folder, name = os.path.split(path)
         # A single file is read through a one-file glob rooted at its folder.
         return reader.option("basePath", folder).parquet(os.path.join(folder, name[:-1] + "[" + name[-1] + "]"))
