@@ -130,8 +130,10 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
         whole = group.column("blocks")[0].as_py() > 1
         leaves = [np.arange(len(unit))] if whole else _leaves(unit, group.column("tree")[0].as_py())
         pairs = np.concatenate([p for rows in leaves for p in _close(unit, rows, least)], axis=1)
-        a, b = np.unique(np.sort(node[pairs], axis=0), axis=1)
-        return pa.table({"a": a, "b": b})
+        # A pair may meet in several leaves; as one number it is found again by a plain sort.
+        once = np.unique(pairs.min(axis=0) * len(unit) + pairs.max(axis=0))
+        a, b = node[once // len(unit)], node[once % len(unit)]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
     links = stored(_dealt(points).groupBy("label", "length", "tree", "cell", "i", "j").applyInArrow(
         compare, "a long, b long").distinct(), "vector-links")
