@@ -17,7 +17,7 @@ either order puts equal ones side by side.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ LENGTH = 400
 TRIGGER_BYTES = 16
 TRIGGER_WINDOWS = (256, 32, 1)
 SLICE = 1 << 18
+ROWS_AT_ONCE = 500
 SPANS = "array<struct<start:int,stop:int>>"
 _PLACE = np.uint64((1 << 28) - 1)
 
@@ -164,6 +165,23 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return _join_ranges(rows, spans, "left").select("row.*", F.coalesce("ranges", F.array().cast(SPANS)).alias("repeats"))
 
 
+def _outside(texts: pa.Array, repeats: pa.Array, finish: Callable[[bytes], bytes | str], kind: pa.DataType) -> pa.Array:
+    """finish() of each text's bytes outside its ranges, a few rows at a time, which keeps the copies small."""
+    done = [pa.array([], kind)]
+    for first in range(0, len(texts), ROWS_AT_ONCE):
+        rows = zip(texts.slice(first, ROWS_AT_ONCE).cast(pa.binary()).to_pylist(),
+                   repeats.slice(first, ROWS_AT_ONCE).to_pylist(), strict=True)
+        kept = []
+        for text, spans in rows:
+            text, edges = text or b"", [0]
+            for span in spans or ():
+                edges += [span["start"], span["stop"]]
+            edges.append(len(text))
+            kept.append(finish(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))))
+        done.append(pa.array(kept, kind))
+    return pa.concat_arrays(done)
+
+
 def without_repeats(spanned: DataFrame) -> DataFrame:
     """Add kept to rows with text and repeats: the text's UTF-8 bytes outside these ranges, as binary.
 
@@ -171,14 +189,7 @@ def without_repeats(spanned: DataFrame) -> DataFrame:
     """
 
     def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-        kept = []
-        for text, spans in zip(texts.cast(pa.binary()).to_pylist(), repeats.to_pylist(), strict=True):
-            text, edges = text or b"", [0]
-            for span in spans or ():
-                edges += [span["start"], span["stop"]]
-            edges.append(len(text))
-            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-        return pa.array(kept, pa.binary())
+        return _outside(texts, repeats, bytes, pa.binary())
 
     return spanned.withColumn("kept", F.arrow_udf(cut, "binary")("text", "repeats"))
 
@@ -189,9 +200,9 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     A character of which a part is cut goes as a whole. Null texts stay null.
     """
 
-    def readable(kept: pa.Array) -> pa.Array:
-        return pa.array([k.decode("utf-8", "ignore") for k in kept.to_pylist()], pa.string())
+    def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+        return _outside(texts, repeats, lambda kept: kept.decode("utf-8", "ignore"), pa.string())
 
-    cut = without_repeats(repeated_spans(docs, length))
-    text = F.when(F.size("repeats") > 0, F.arrow_udf(readable, "string")("kept")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).select(*docs.columns)
+    spanned = repeated_spans(docs, length)
+    text = F.when(F.size("repeats") > 0, F.arrow_udf(cut, "string")("text", "repeats")).otherwise(F.col("text"))
+    return spanned.withColumn("text", text).select(*docs.columns)
