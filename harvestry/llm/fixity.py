@@ -22,9 +22,10 @@ LEVELS = 5
 def warc_records(pages: DataFrame, date: str, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
     """Lay pages (page_id, url, html) out as WARC resource records in archives of about archive_bytes.
 
-    Returns archive, offset, length, page_id and record (the bytes). Other columns
+    Returns archive, offset, length, page_id, digest and record (the bytes). Other columns
     are ignored; a null url or page is written as empty. Every row gives a record,
-    repeated rows too. Records lie in the order of page_id, nulls first.
+    repeated rows too. Records lie in the order of page_id, nulls first. Where only
+    the digests are used, records are not moved to lay them out.
     """
     body = F.coalesce("html", F.lit("")).cast("binary")
     head = F.concat(
@@ -32,17 +33,18 @@ def warc_records(pages: DataFrame, date: str, archive_bytes: int = ARCHIVE_BYTES
         F.lit(">\r\nWARC-Target-URI: "), F.coalesce("url", F.lit("")), F.lit(f"\r\nWARC-Date: {date}\r\nContent-Length: "),
         F.octet_length(body).cast("string"), F.lit("\r\n\r\n")).cast("binary")
     records = pages.select("page_id", F.concat(head, body, F.lit("\r\n\r\n").cast("binary")).alias("record"))
+    records = records.withColumn("digest", F.sha2("record", 256))
     total = records.agg(F.sum(F.octet_length("record").cast("long"))).first()[0] or 0
     sized = records.withColumn("length", F.octet_length("record").cast("long")).withColumn(
-        "archive", F.pmod(F.xxhash64("page_id", "record"), F.lit(-(-total // archive_bytes) or 1)))
-    before = Window.partitionBy("archive").orderBy("page_id", F.xxhash64("record")).rowsBetween(Window.unboundedPreceding, -1)
+        "archive", F.pmod(F.xxhash64("page_id"), F.lit(-(-total // archive_bytes) or 1)))
+    before = Window.partitionBy("archive").orderBy("page_id", "digest").rowsBetween(Window.unboundedPreceding, -1)
     places = sized.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-    return places.select("archive", "offset", "length", "page_id", "record")
+    return places.select("archive", "offset", "length", "page_id", "digest", "record")
 
 
 def record_digests(records: DataFrame) -> DataFrame:
     """The leaves of the trees: archive, offset and digest of every record; all that an audit needs of a replica."""
-    return stored(records.select("archive", "offset", F.sha2("record", 256).alias("digest")), "record-digests")
+    return stored(records.select("archive", "offset", "digest"), "record-digests")
 
 
 def _joined(children: DataFrame, width: int) -> DataFrame:

@@ -17,8 +17,8 @@ def test_audit_names_exactly_the_damaged_records(spark):
             end += r.length
     left = record_digests(records)
     # Made-up damage: two records changed and one lost.
-    changed = F.when(F.col("page_id").isin(11, 200), F.lit("x").cast("binary")).otherwise(F.col("record"))
-    right = record_digests(records.where("page_id IS NULL OR page_id <> 123").withColumn("record", changed))
+    changed = F.when(F.col("page_id").isin(11, 200), F.sha2(F.lit("x").cast("binary"), 256)).otherwise(F.col("digest"))
+    right = record_digests(records.where("page_id IS NULL OR page_id <> 123").withColumn("digest", changed))
     found = damaged_records(left, right)
     named = found.join(records.select("archive", "offset", "page_id"), ["archive", "offset"]).collect()
     assert sorted((r.page_id, r.right is None) for r in named) == [(11, False), (123, True), (200, False)]
