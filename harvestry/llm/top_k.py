@@ -23,12 +23,16 @@ QUERY_BLOCK, CANDIDATE_BLOCK = 2048, 8192
 DEPTHS = (0.1, 0.4)
 
 
-def best_of_block(queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All pairs (query, candidate, score) that may be among each query's k best; ties with the k-th are kept."""
+def best_of_block(queries: np.ndarray, candidates: np.ndarray, allowed: np.ndarray,
+                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pairs (query, candidate, score) that may be among each query's k best; ties with the k-th are kept.
+
+    Only pairs marked in allowed, a table of queries by candidates, take part.
+    """
     gain, loss = np.maximum(queries, 0), np.minimum(queries, 0)
     lists = np.sort(candidates, axis=0)
     k = min(k, len(candidates))
-    alive = np.ones((len(queries), len(candidates)), bool)
+    alive = allowed.copy()
     for depth in DEPTHS:
         open_ = np.flatnonzero(alive.sum(axis=1) > k)
         read = int(depth * len(candidates))
@@ -38,8 +42,12 @@ def best_of_block(queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[
         upper = gain[open_] @ np.maximum(candidates, top).T + loss[open_] @ np.minimum(candidates, bottom).T
         lower = (gain[open_] @ np.where(candidates >= top, candidates, lists[0]).T
                  + loss[open_] @ np.where(candidates <= bottom, candidates, lists[-1]).T)
+        lower[~alive[open_]] = -np.inf
         alive[open_] &= upper >= np.partition(lower, -k, axis=1)[:, -k, None]
     useful = np.flatnonzero(alive.any(axis=0))
+    k = min(k, len(useful))
+    if not k:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
     scores = np.where(alive[:, useful], queries @ candidates[useful].T, -np.inf)
     q, c = np.nonzero((scores >= np.partition(scores, -k, axis=1)[:, -k, None]) & (scores > -np.inf))
     return q, useful[c], scores[q, c]
@@ -76,11 +84,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) ->
         ids = [t.column("vec_id").to_numpy() for t in (asking, answering)]
         found = [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
         if len(ids[0]) and len(ids[1]):
-            # One more than k, since the query itself may be among them.
-            found = best_of_block(matrix(asking.column("vector")), matrix(answering.column("vector")), k + 1)
-        q, c = ids[0][found[0]], ids[1][found[1]]
-        other = q != c
-        return pa.table({"query_id": q[other], "vec_id": c[other], "score": found[2][other].astype(np.int64)})
+            # A query's own rows are left out first, since any number of them may crowd out its neighbours.
+            found = best_of_block(matrix(asking.column("vector")), matrix(answering.column("vector")),
+                                  ids[0][:, None] != ids[1], k)
+        return pa.table({"query_id": ids[0][found[0]], "vec_id": ids[1][found[1]], "score": found[2].astype(np.int64)})
 
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

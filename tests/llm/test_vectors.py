@@ -31,6 +31,19 @@ def test_top_k_equals_brute_force(spark, monkeypatch, block):
     assert top_k.top_k(spark.createDataFrame([], SCHEMA), F.lit(True)).collect() == []
 
 
+@pytest.mark.parametrize("copies", [10, 200])
+def test_top_k_of_a_query_whose_row_is_repeated(spark, copies):
+    x = np.random.default_rng(11).integers(-9, 9, (60, 6)).astype(float)
+    x[0] = 20
+    rows = [(i, v.tolist(), 1, 0.0) for i, v in enumerate(x)] + [(0, x[0].tolist(), 1, 0.0)] * (copies - 1)
+    found = top_k.top_k(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0).collect()
+    scores = (x * 256) @ (x[0] * 256)
+    best = [i for i in np.lexsort((np.arange(60), -scores)) if i][:5]
+    assert sorted(map(tuple, found)) == [(0, k + 1, i, int(scores[i])) for k, i in enumerate(best)]
+    alone = spark.createDataFrame(rows[:1] * copies, SCHEMA)
+    assert top_k.top_k(alone, F.lit(True)).collect() == []
+
+
 @pytest.mark.parametrize("rows_a_task", [8192, 200])
 def test_forest_finds_nine_tenths_of_all_links(spark, monkeypatch, rows_a_task):
     monkeypatch.setattr(vector_forest, "TASK_ROWS", rows_a_task)
