@@ -30,15 +30,16 @@ def _letters_only(text: Column) -> Column:
 def language_dictionaries(labelled: DataFrame, size: int = DICTIONARY_BYTES) -> dict[str, bytes]:
     """Cut a dictionary of about size bytes for each language from labelled (text, lang).
 
-    All texts are counted; then as many as the dictionary needs are chosen by the
-    hash of the text, and each gives a passage of SAMPLE_CHARACTERS at a place
-    chosen the same way. What reaches the driver is bounded by the number of
-    languages times four times size. Rows with a null text or lang are left out.
-    The language with most text comes first.
+    All different texts are counted; then as many as the dictionary needs are chosen
+    by the hash of the text, and each gives a passage of SAMPLE_CHARACTERS at a place
+    chosen the same way. Copies of a text count once, or they would fill the
+    dictionary with one passage. About twice size reaches the driver for each
+    language. Rows with a null text or lang are left out. The language with most
+    text comes first.
     """
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select(
         "lang", "text", F.xxhash64("text").alias("h"), F.length("text").alias("n"))
-    amounts = {r.lang: r.amount for r in rows.groupBy("lang").agg(
+    amounts = {r.lang: r.amount for r in rows.select("lang", "h", "n").distinct().groupBy("lang").agg(
         F.sum(F.least("n", F.lit(SAMPLE_CHARACTERS))).alias("amount")).orderBy(F.desc("amount"), "lang").collect()}
     if not amounts:
         return {}
@@ -46,7 +47,7 @@ def language_dictionaries(labelled: DataFrame, size: int = DICTIONARY_BYTES) ->
                            for x in (lang, int(min(1.0, 2 * size / max(amount, 1)) * 1_000_000))])
     start = F.pmod(F.shiftright("h", 20), F.greatest(F.lit(1), F.col("n") - SAMPLE_CHARACTERS)).cast("int") + 1
     chosen = rows.where(F.pmod("h", F.lit(1_000_000)) < share[F.col("lang")]).select(
-        "lang", "h", _letters_only(F.col("text").substr(start, F.lit(SAMPLE_CHARACTERS))).alias("text")).collect()
+        "lang", "h", _letters_only(F.col("text").substr(start, F.lit(SAMPLE_CHARACTERS))).alias("text")).distinct().collect()
     passages: dict[str, list[str]] = {lang: [] for lang in amounts}
     for row in sorted(chosen, key=lambda r: (r.lang, r.h, r.text)):
         passages[row.lang].append(row.text)

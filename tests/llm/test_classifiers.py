@@ -30,6 +30,13 @@ def test_languages_are_told_apart(documents):
     assert language_dictionaries(documents([])) == {}
 
 
+def test_copies_of_a_text_count_once_in_a_dictionary(documents):
+    rng = random.Random(6)
+    rows = [(i, prose(rng, lang, 600), lang, "s", 0) for i, lang in enumerate(["aa", "bb"] * 40)]
+    once = language_dictionaries(documents(rows), size=16_000)
+    assert all(once.values()) and language_dictionaries(documents(rows + rows[::2] * 30 + rows[1:9:2] * 50), size=16_000) == once
+
+
 def test_quality_is_learned_from_labels_of_whole_documents(documents, spark):
     rng = random.Random(4)
     good = lambda n: prose(rng, "aa", n)
