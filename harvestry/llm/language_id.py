@@ -43,10 +43,11 @@ def language_dictionaries(labelled: DataFrame, size: int = DICTIONARY_BYTES) ->
         F.sum(F.least("n", F.lit(SAMPLE_CHARACTERS))).alias("amount")).orderBy(F.desc("amount"), "lang").collect()}
     if not amounts:
         return {}
-    share = F.create_map(*[F.lit(x) for lang, amount in amounts.items()
-                           for x in (lang, int(min(1.0, 2 * size / max(amount, 1)) * 1_000_000))])
-    start = F.pmod(F.shiftright("h", 20), F.greatest(F.lit(1), F.col("n") - SAMPLE_CHARACTERS)).cast("int") + 1
-    chosen = rows.where(F.pmod("h", F.lit(1_000_000)) < share[F.col("lang")]).select(
+    # The last hash to draw: a share of the full range of hashes, so that it is never rounded down to none.
+    last = F.create_map(*[x for lang, amount in amounts.items() for x in (
+        F.lit(lang), F.lit(int(min(1.0, 2 * size / max(amount, 1)) * 2 ** 64) - 2 ** 63 - 1).cast("long"))])
+    start = F.pmod("h", F.greatest(F.lit(1), F.col("n") - SAMPLE_CHARACTERS)).cast("int") + 1
+    chosen = rows.where(F.col("h") <= last[F.col("lang")]).select(
         "lang", "h", _letters_only(F.col("text").substr(start, F.lit(SAMPLE_CHARACTERS))).alias("text")).distinct().collect()
     passages: dict[str, list[str]] = {lang: [] for lang in amounts}
     for row in sorted(chosen, key=lambda r: (r.lang, r.h, r.text)):

@@ -3,7 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from harvestry.llm import quality
+from harvestry.llm import language_id, quality
 from harvestry.llm.language_id import identify_languages, language_dictionaries
 
 # Two invented languages.
@@ -37,6 +37,13 @@ def test_copies_of_a_text_count_once_in_a_dictionary(documents):
     assert all(once.values()) and language_dictionaries(documents(rows + rows[::2] * 30 + rows[1:9:2] * 50), size=16_000) == once
 
 
+def test_a_language_with_millions_of_texts_gets_a_dictionary(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_CHARACTERS", 16)
+    letters = F.translate(F.lpad(F.col("id").cast("string"), 16, "0"), "0123456789", "abcdefghij")
+    rows = spark.range(2_200_000).select(letters.alias("text"), F.lit("aa").alias("lang"))
+    assert len(language_dictionaries(rows, size=16)["aa"]) == 16
+
+
 def test_quality_is_learned_from_labels_of_whole_documents(documents, spark):
     rng = random.Random(4)
     good = lambda n: prose(rng, "aa", n)
