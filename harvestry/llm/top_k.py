@@ -1,10 +1,11 @@
-"""Exact top-k search by inner product without random access.
+"""Exact top-k search by inner product.
 
 Every component of the candidates is a sorted list, read from the end that favours a
-query. After some reading, a candidate's score lies between bounds: what has been
+query. At a few fixed depths, a candidate's score lies between bounds: what has been
 read counts as it is, the rest at best like the last value read and at worst like
 the list's other end. Candidates whose upper bound is below the k-th lower bound
-are out; reading goes on for the others until their scores are exact.
+are out. The lists are not read further: one matrix product scores all candidates
+that are left for any query of the block.
 
 Queries and candidates are dealt to a grid of blocks, and each query's best of all
 blocks are merged.
