@@ -11,8 +11,8 @@ they lie. Only distinct phrases (the dictionary) are looked at closely:
 * Otherwise a repeated passage begins or ends here. One copy of each such phrase is
   parsed again with denser triggers, until a phrase is a single start.
 
-Suffixes are ranked by fingerprints of their first bytes instead of alphabetically;
-either order puts equal ones side by side.
+No suffix array is built and no suffixes are ranked: phrases, and in the end single
+starts, are grouped by equal fingerprints, which is all that finding repeats needs.
 """
 
 from __future__ import annotations
