@@ -99,16 +99,55 @@ def _sequences(lengths: bytes, tokens: bytes, words: list[int]) -> tuple[np.ndar
     return numbers, (np.array(words, np.int64) & int(LOW))[numbers], np.frombuffer(lengths, "<i4").astype(np.int64)
 
 
+def _surroundings(model: MarkovModel, classes: np.ndarray, begins: np.ndarray, sizes: np.ndarray,
+                  pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shares of each segment's first state given the text before it, and likelihoods of the text after it by its first state.
+
+    The product of a segment's steps carries both across it. pieces tells how many
+    consecutive segments each text has.
+    """
+    states, emit = len(model.start), np.ascontiguousarray(model.emit.T)
+    before, after = np.tile(model.start, (len(sizes), 1)), np.ones((len(sizes), states))
+    several = np.flatnonzero(np.repeat(pieces, pieces) > 1)
+    several = several[np.argsort(-sizes[several], kind="stable")]
+    steps, place = np.empty((len(several), states, states)), np.zeros(len(sizes), np.int64)
+    place[several] = np.arange(len(several))
+    for first in range(0, len(several), SEGMENTS_TOKENS // SEGMENT):
+        some = several[first:first + SEGMENTS_TOKENS // SEGMENT]
+        begin, size = begins[some], sizes[some]
+        product = steps[first:first + len(some)]
+        product[:] = np.eye(states)
+        for t in range(int(size[0])):
+            n = int(np.searchsorted(-size, -t, "left"))
+            seen = product[:n] * emit[classes[begin[:n] + t]][:, None]
+            product[:n] = (seen.reshape(-1, states) @ model.move).reshape(seen.shape)
+            if t % 8 == 7:
+                product[:n] /= product[:n].max(axis=(1, 2), keepdims=True)
+    first, count = (np.cumsum(pieces) - pieces)[pieces > 1], pieces[pieces > 1]
+    for i in range(1, int(count.max(initial=1))):
+        at = first[count > i] + i
+        now = np.einsum("ni,nij->nj", before[at - 1], steps[place[at - 1]])
+        before[at] = now / now.sum(axis=1, keepdims=True)
+    for i in range(int(count.max(initial=1)) - 1, 0, -1):
+        at = first[count > i] + i
+        now = np.einsum("nij,nj->ni", steps[place[at]], after[at])
+        after[at - 1] = now / now.sum(axis=1, keepdims=True)
+    return before, after
+
+
 def expected_counts(model: MarkovModel, classes: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-    """Expected first states, moves and emissions of texts, by the forward-backward recursions.
+    """Expected first states, moves and emissions of whole texts, by the forward-backward recursions.
 
-    Texts are cut into segments of SEGMENT tokens, which are taken side by side.
+    Texts are worked on in segments of SEGMENT tokens, which are taken side by side;
+    each starts from what the rest of its text implies.
     """
     ends = np.cumsum(lengths)
     pieces = -(-lengths // SEGMENT)
     inside = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     begins = np.repeat(ends - lengths, pieces) + inside * SEGMENT
     sizes = np.minimum(np.repeat(ends, pieces) - begins, SEGMENT)
+    before, after = _surroundings(model, classes, begins, sizes, pieces)
+    goes_on = (inside + 1 < np.repeat(pieces, pieces))[:, None]
     order = np.argsort(-sizes, kind="stable")
     states = len(model.start)
     totals = [np.zeros(states), np.zeros((states, states)), np.zeros((model.emit.shape[1], states))]
@@ -119,13 +158,18 @@ def expected_counts(model: MarkovModel, classes: np.ndarray, lengths: np.ndarray
         active = [int(np.searchsorted(-size, -t, "left")) for t in range(int(size[0]))]
         forward, scales = [], []
         for t, n in enumerate(active):
-            now = (forward[-1][:n] @ model.move if t else np.broadcast_to(model.start, (n, states))) * emit[classes[begin[:n] + t]]
+            now = (forward[-1][:n] @ model.move if t else before[some]) * emit[classes[begin[:n] + t]]
             scales.append(now.sum(axis=1, keepdims=True))
             forward.append(now / scales[-1])
-        backward = np.ones((active[-1], states))
+        backward = np.ones((0, states))
         for t in range(len(active) - 1, -1, -1):
             n = active[t]
-            backward = np.concatenate([backward, np.ones((n - len(backward), states))])
+            if len(backward) < n:
+                last, ahead = forward[t][len(backward):], after[some[len(backward):n]]
+                end = ahead @ model.move.T
+                weight = 1 / (last * end).sum(axis=1, keepdims=True)
+                totals[1] += model.move * ((last * weight * goes_on[some[len(backward):n]]).T @ ahead)
+                backward = np.concatenate([backward, end * weight])
             seen = forward[t] * backward
             c = classes[begin[:n] + t]
             for k in range(states):
@@ -135,7 +179,7 @@ def expected_counts(model: MarkovModel, classes: np.ndarray, lengths: np.ndarray
                 totals[1] += model.move * (forward[t - 1][:n].T @ ahead)
                 backward = ahead @ model.move.T
             else:
-                totals[0] += seen.sum(axis=0)
+                totals[0] += seen[inside[some] == 0].sum(axis=0)
     return totals
 
 

@@ -4,12 +4,15 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from harvestry.llm import markov
 
 
-def test_recursions_equal_sums_over_all_paths():
+@pytest.mark.parametrize("segment", [256, 3, 2, 1])
+def test_recursions_equal_sums_over_all_paths(monkeypatch, segment):
+    monkeypatch.setattr(markov, "SEGMENT", segment)
     rng = np.random.default_rng(7)
     norm = lambda x: x / x.sum(axis=-1, keepdims=True)
     model = markov.MarkovModel(norm(rng.random(2)), norm(rng.random((2, 2))), norm(rng.random((2, 5))))
@@ -30,6 +33,17 @@ def test_recursions_equal_sums_over_all_paths():
     assert np.allclose(counts[0], starts) and np.allclose(counts[1], moves) and abs(counts[2].sum() - 6) < 1e-9
 
 
+def test_long_texts_count_alike_in_segments_of_any_size(monkeypatch):
+    rng = np.random.default_rng(9)
+    norm = lambda x: x / x.sum(axis=-1, keepdims=True)
+    model = markov.MarkovModel(norm(rng.random(3)), norm(rng.random((3, 3))), norm(rng.random((3, 50))))
+    lengths = np.array([1, 700, 40, 256, 257, 1500])
+    classes = rng.integers(0, 50, lengths.sum())
+    found = markov.expected_counts(model, classes, lengths)
+    monkeypatch.setattr(markov, "SEGMENT", 2000)
+    assert all(np.allclose(a, b) for a, b in zip(found, markov.expected_counts(model, classes, lengths), strict=True))
+
+
 def test_scores_beat_word_shares_on_unseen_texts(documents):
     rng = random.Random(8)
     word = {lang: [f"{''.join(rng.choice('abcdefg') for _ in range(3))}{end}" for _ in range(40)] for lang, end in (("x", "ing"), ("y", "eau"))}
