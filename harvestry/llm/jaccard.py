@@ -274,14 +274,18 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Keep one document, the one with the smallest doc_id, of each group that near_duplicates() finds.
+    """Keep one document, the one with the smallest doc_id, of each group of near copies.
 
-    All columns are kept. Of rows that repeat a doc_id one stays; rows without
-    doc_id all stay.
+    All columns are kept. Documents that share a doc_id are told apart by their
+    texts, so only near copies are dropped; of rows that repeat both one stays.
+    Rows without doc_id all stay.
     """
-    groups = stored(near_duplicates(docs, percent), "near-duplicate-groups")
-    first = groups.where("doc_id = component_id").groupBy("doc_id").count()
-    named = docs.where("doc_id IS NOT NULL")
-    single = keep_ids(named, first.where("count = 1").select("doc_id"), "doc_id")
-    repeated = keep_ids(named, first.where("count > 1").select("doc_id"), "doc_id").dropDuplicates(["doc_id"])
-    return single.unionByName(repeated).unionByName(docs.where("doc_id IS NULL")).select(*docs.columns)
+    named, key = docs.where("doc_id IS NOT NULL"), F.xxhash64("doc_id", "text")
+    groups = stored(near_duplicates(named.select(key.alias("doc_id"), "text"), percent), "near-duplicate-groups")
+    copies = groups.groupBy(F.col("doc_id").alias("key")).agg(F.min("component_id").alias("component"), F.count("*").alias("rows"))
+    first = stored(copies.join(named.select(key.alias("key"), "doc_id").distinct(), "key").groupBy("component").agg(
+        F.min(F.struct("doc_id", "key", "rows")).alias("first")).select("first.key", "first.rows"), "near-duplicate-firsts")
+    rows = named.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
+    single = keep_ids(rows, first.where("rows = 1").select("key"), "key")
+    repeated = keep_ids(rows, first.where("rows > 1").select("key"), "key").dropDuplicates(["key"])
+    return single.unionByName(repeated).select("row.*").unionByName(docs.where("doc_id IS NULL"))

@@ -1,7 +1,7 @@
 import random
 import re
 
-from harvestry.llm.jaccard import near_duplicates
+from harvestry.llm.jaccard import near_duplicates, without_near_duplicates
 
 
 def shingles(text):
@@ -68,3 +68,11 @@ def test_repeated_rows_null_ids_and_empty_tables(documents):
     found = near_duplicates(documents(rows)).collect()
     assert sorted(map(tuple, found), key=str) == sorted([(7, 2, 7), (7, 2, 7), (None, 2, None), (3, 1, 3)], key=str)
     assert near_duplicates(documents([])).collect() == []
+
+
+def test_unrelated_texts_with_one_id_are_both_kept(documents):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(60)) for c in "xyz")
+    rows = [(5, one), (5, two), (3, one + " more"), (9, two + " more"), (7, three), (7, "q r s"), (7, three), (None, one)]
+    found = without_near_duplicates(documents(rows)).collect()
+    assert sorted(((r.doc_id, r.text) for r in found), key=str) == sorted(
+        [(3, one + " more"), (5, two), (7, three), (7, "q r s"), (None, one)], key=str)
