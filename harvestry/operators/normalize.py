@@ -4,7 +4,8 @@ Every step is a projection over one payload row except the attachment lookups,
 which are equi-joins on the image file id. Summaries (skill tags, years of
 experience, languages) are computed in the same pass. Rejected records are not
 dropped silently: ``judge_details`` gives every landed detail exactly one
-verdict, and the normalisers are its accepted rows.
+verdict, and the normalisers are its accepted rows. All take detail payloads
+without redelivered copies (``sources.payloads.detail_payloads``).
 """
 
 from __future__ import annotations
@@ -134,13 +135,13 @@ def location_lookup_cols() -> dict[str, Column]:
     }
 
 
-def nested_fields(payloads: DataFrame) -> DataFrame:
+def nested_fields(details: DataFrame) -> DataFrame:
     """Every parsed nested-format detail with its posting fields and validity, before any join.
 
     Validity never depends on the attached image text, so the quarantine reads
     this stage alone and never pays for the attachment join.
     """
-    described = _with_file(description_select(parse_nested(payloads)))
+    described = _with_file(description_select(parse_nested(details)))
     a = F.col("adv")
     sal = parsing.salary_bounds(a["highlights"]["salaryFrom"], a["highlights"]["salaryTo"], a["highlights"]["ratePer"])
     published = parsing.parse_iso_utc(a["settings"]["dateStart"])
@@ -210,9 +211,9 @@ def nested_fields(payloads: DataFrame) -> DataFrame:
     )
 
 
-def nested_features(payloads: DataFrame, attachments: DataFrame, ocr_text: DataFrame) -> DataFrame:
+def nested_features(details: DataFrame, attachments: DataFrame, ocr_text: DataFrame) -> DataFrame:
     """Every parsed nested-format detail with the derived posting fields, texts and a validity flag."""
-    merged = attachment_text_merge(nested_fields(payloads), attachments, ocr_text)
+    merged = attachment_text_merge(nested_fields(details), attachments, ocr_text)
     stripped = with_html_text(merged, "merged_description", "stripped_description")
     text_to_tag = F.concat(F.col("_head"), pad(clean_text(F.col("stripped_description"))))
     return stripped.select(
@@ -225,9 +226,9 @@ def nested_features(payloads: DataFrame, attachments: DataFrame, ocr_text: DataF
 # ------------------------------------------------------------------ flat portal
 
 
-def flat_features(payloads: DataFrame) -> DataFrame:
+def flat_features(details: DataFrame) -> DataFrame:
     """Every flat-format detail with the derived posting fields and a validity flag."""
-    parsed = with_html_text(parse_flat(payloads), F.col("b.darba_apraksts"), "_stripped")
+    parsed = with_html_text(parse_flat(details), F.col("b.darba_apraksts"), "_stripped")
     b = F.col("b")
     sal = parsing.salary_range_split(b["alga_no_lidz"])
     addr = parsing.address_split(b["adrese"])
@@ -319,14 +320,14 @@ def feature_rejects(features: DataFrame) -> DataFrame:
     return keep_where(slim, F.col("reject_reason").isNotNull())
 
 
-def normalize_nested(payloads: DataFrame, attachments: DataFrame, ocr_text: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+def normalize_nested(details: DataFrame, attachments: DataFrame, ocr_text: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Accepted nested-format details as canonical postings (plus landed_at)."""
-    return _accepted(nested_features(payloads, attachments, ocr_text), taxonomy)
+    return _accepted(nested_features(details, attachments, ocr_text), taxonomy)
 
 
-def normalize_flat(payloads: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+def normalize_flat(details: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Accepted flat-format details as canonical postings (plus landed_at)."""
-    return _accepted(flat_features(payloads), taxonomy)
+    return _accepted(flat_features(details), taxonomy)
 
 
 def postings_union(nested: DataFrame, flat: DataFrame) -> DataFrame:
@@ -334,17 +335,17 @@ def postings_union(nested: DataFrame, flat: DataFrame) -> DataFrame:
     return nested.unionByName(flat)
 
 
-def normalize_all(payloads: DataFrame, attachments: DataFrame, ocr_text: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+def normalize_all(details: DataFrame, attachments: DataFrame, ocr_text: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Accepted postings of every known portal (canonical columns plus landed_at)."""
     return postings_union(
-        normalize_nested(payloads, attachments, ocr_text, taxonomy), normalize_flat(payloads, taxonomy)
+        normalize_nested(details, attachments, ocr_text, taxonomy), normalize_flat(details, taxonomy)
     )
 
 
 # ------------------------------------------------------------------- quarantine
 
 
-def judge_details(payloads: DataFrame, attachments: DataFrame, ocr_text: DataFrame) -> DataFrame:
+def judge_details(details: DataFrame, attachments: DataFrame, ocr_text: DataFrame) -> DataFrame:
     """One verdict per landed detail fetch: accepted, or rejected with the first reason that applies.
 
     Reasons in order: unknown_source, http_status, bad_json, not_found (nested
@@ -352,18 +353,17 @@ def judge_details(payloads: DataFrame, attachments: DataFrame, ocr_text: DataFra
     on partitioning or arrival order.
     """
     known = list(PORTALS)
-    details = payloads.where(F.col("kind") == "detail").select(*_KEYS, "status")
     unparsed = details.where(
-        F.col("website").isNull() | ~F.col("website").isin(known) | (F.col("status") >= 400)
-    ).dropDuplicates(["fetch_id"])
-    unparsed = unparsed.select(
+        (F.col("kind") == "detail")
+        & (F.col("website").isNull() | ~F.col("website").isin(known) | (F.col("status") >= 400))
+    ).select(
         *_KEYS,
         F.when(F.col("website").isNull() | ~F.col("website").isin(known), F.lit("unknown_source"))
         .otherwise(F.lit("http_status"))
         .alias("reject_reason"),
     )
     cols = [*_KEYS, "json_ok", "found", "valid"]
-    parsed = nested_fields(payloads).select(*cols).unionByName(flat_features(payloads).select(*cols))
+    parsed = nested_fields(details).select(*cols).unionByName(flat_features(details).select(*cols))
     parsed = parsed.select(
         *_KEYS,
         F.when(~F.col("json_ok"), F.lit("bad_json"))

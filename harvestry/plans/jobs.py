@@ -68,7 +68,7 @@ def _changed(before: Catalog, after: Catalog) -> dict[str, DataFrame]:
 
 
 def _accepted(t: Tables, dict_id: int = DEFAULT_DICT) -> DataFrame:
-    return normalize.normalize_all(t.payloads, t.attachments, t.ocr_text, _taxonomy(t, dict_id))
+    return normalize.normalize_all(t.details, t.attachments, t.ocr_text, _taxonomy(t, dict_id))
 
 
 def _batch(t: Tables, dict_id: int = DEFAULT_DICT) -> DataFrame:
@@ -105,11 +105,11 @@ def page_build_id(spark, root):
 
 
 def detail_scan_nested(spark, root):
-    return details.detail_scan_nested(_t(spark, root).payloads)
+    return details.detail_scan_nested(_t(spark, root).details)
 
 
 def detail_scan_flat(spark, root):
-    return details.detail_scan_flat(_t(spark, root).payloads)
+    return details.detail_scan_flat(_t(spark, root).details)
 
 
 def taxonomy_scan(spark, root):
@@ -125,22 +125,22 @@ def _found_rows(df: DataFrame, *cols) -> DataFrame:
 
 
 def _nested(t: Tables) -> DataFrame:
-    return normalize.nested_features(t.payloads, t.attachments, t.ocr_text)
+    return normalize.nested_features(t.details, t.attachments, t.ocr_text)
 
 
 def _flat(t: Tables) -> DataFrame:
-    return normalize.flat_features(t.payloads)
+    return normalize.flat_features(t.details)
 
 
 def description_select(spark, root):
     t = _t(spark, root)
-    d = normalize.description_select(details.parse_nested(t.payloads))
+    d = normalize.description_select(details.parse_nested(t.details))
     return _found_rows(d, "fetch_id", "web_id", F.col("desc_source").alias("source"), "raw_description")
 
 
 def attachment_ocr_plan(spark, root):
     t = _t(spark, root)
-    return normalize.attachment_ocr_plan(details.parse_nested(t.payloads), t.attachments)
+    return normalize.attachment_ocr_plan(details.parse_nested(t.details), t.attachments)
 
 
 def attachment_text_merge(spark, root):
@@ -169,11 +169,11 @@ def search_text_assemble(spark, root):
 def language_list(spark, root):
     t = _t(spark, root)
     cols = ["fetch_id", "website", "web_id", "languages"]
-    return _found_rows(normalize.nested_fields(t.payloads), *cols).unionByName(_found_rows(_flat(t), *cols))
+    return _found_rows(normalize.nested_fields(t.details), *cols).unionByName(_found_rows(_flat(t), *cols))
 
 
 def salary_bounds(spark, root):
-    return _found_rows(normalize.nested_fields(_t(spark, root).payloads),
+    return _found_rows(normalize.nested_fields(_t(spark, root).details),
                        "fetch_id", "web_id", F.col("salary_valid").alias("valid"), "salary_min", "salary_max",
                        F.col("hourly_rate").alias("is_hourly_rate"))
 
@@ -190,11 +190,11 @@ def address_split(spark, root):
 def posting_dates_flags(spark, root):
     t = _t(spark, root)
     cols = ["fetch_id", "web_id", "published", "expires", "dates_valid", "remote"]
-    return _found_rows(normalize.nested_fields(t.payloads), *cols).unionByName(_found_rows(_flat(t), *cols))
+    return _found_rows(normalize.nested_fields(t.details), *cols).unionByName(_found_rows(_flat(t), *cols))
 
 
 def location_lookup(spark, root):
-    return _found_rows(normalize.nested_fields(_t(spark, root).payloads), "fetch_id", "web_id", "country_found", "country_code", "city_name")
+    return _found_rows(normalize.nested_fields(_t(spark, root).details), "fetch_id", "web_id", "country_found", "country_code", "city_name")
 
 
 def summarize_postings(spark, root, dict_id=DEFAULT_DICT):
@@ -211,8 +211,8 @@ def normalize_nested(spark, root, dict_id=DEFAULT_DICT, publish=True):
     """Accepted nested-format postings; rejected records go to the quarantine table."""
     t = _t(spark, root)
     if publish:
-        _publish(t, "normalize-nested", {"quarantine": normalize.feature_rejects(normalize.nested_fields(t.payloads))})
-    return normalize.normalize_nested(t.payloads, t.attachments, t.ocr_text, _taxonomy(t, dict_id)).select(
+        _publish(t, "normalize-nested", {"quarantine": normalize.feature_rejects(normalize.nested_fields(t.details))})
+    return normalize.normalize_nested(t.details, t.attachments, t.ocr_text, _taxonomy(t, dict_id)).select(
         *schemas.POSTING_COLUMNS)
 
 
@@ -221,7 +221,7 @@ def normalize_flat(spark, root, dict_id=DEFAULT_DICT, publish=True):
     t = _t(spark, root)
     if publish:
         _publish(t, "normalize-flat", {"quarantine": normalize.feature_rejects(_flat(t))})
-    return normalize.normalize_flat(t.payloads, _taxonomy(t, dict_id)).select(*schemas.POSTING_COLUMNS)
+    return normalize.normalize_flat(t.details, _taxonomy(t, dict_id)).select(*schemas.POSTING_COLUMNS)
 
 
 def postings_union(spark, root):
@@ -232,7 +232,7 @@ def postings_union(spark, root):
 def payload_quarantine(spark, root, publish=True):
     """A verdict per landed detail; rejected payloads are written to the quarantine table."""
     t = _t(spark, root)
-    verdicts = materialize(normalize.judge_details(t.payloads, t.attachments, t.ocr_text).select(
+    verdicts = materialize(normalize.judge_details(t.details, t.attachments, t.ocr_text).select(
         "fetch_id", "website", "web_id", "accepted", "reject_reason"))
     if publish:
         _publish(t, "payload-quarantine", {"quarantine": verdicts.where(~F.col("accepted"))})

@@ -7,10 +7,16 @@ that it holds a large share of all rows. Selection therefore uses partial
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestry.portals import PORTALS
+from harvestry.session import materialize
+
+
+# Up to this many repeated fetch_ids (16 bytes each) are sent to every executor.
+BROADCAST_REPEATS = 1_000_000
 
 
 def dedup_redeliveries(payloads: DataFrame) -> DataFrame:
@@ -19,13 +25,38 @@ def dedup_redeliveries(payloads: DataFrame) -> DataFrame:
     Copies of a redelivered response are identical rows, so the copy kept does
     not matter; rows with different fetch_ids are all kept.
 
-    The shuffle on fetch_id gets an explicit partition count: what follows is
-    CPU-heavy parsing of each body, and AQE would otherwise coalesce a few
-    megabytes of bodies into one or two tasks. The de-duplication then needs
-    no second shuffle, since the rows are already partitioned by fetch_id.
+    Bodies stay where they are read: repeated fetch_ids are found on the id column
+    alone, and of their copies the one at the first place in the files is kept.
+    Only a list of more than BROADCAST_REPEATS repeated ids is joined by a shuffle.
+    Rows that do not come from files have no place; they are few (a micro-batch)
+    and are shuffled.
+    """
+    try:
+        placed = payloads.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place"))
+    except AnalysisException:
+        return payloads.dropDuplicates(["fetch_id"])
+    repeated = materialize(placed.groupBy("fetch_id").agg(F.count("*").alias("_copies"), F.min("_place").alias("_first"))
+                           .where("_copies > 1").select("fetch_id", "_first"))
+    few = repeated.count() <= BROADCAST_REPEATS
+    kept = placed.join(F.broadcast(repeated) if few else repeated, "fetch_id", "left").where(
+        "_first IS NULL OR _first = _place")
+    return kept.select(*payloads.columns)
+
+
+def over_all_cores(df: DataFrame, read: DataFrame) -> DataFrame:
+    """Deal the rows of df to all cores if the table that it reads has fewer splits than there are cores.
+
+    Parsing is costly and a small table may be read by a single task; a large one
+    has more splits than cores, and its rows stay where they are read.
     """
-    n = int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return payloads.repartition(n, "fetch_id").dropDuplicates(["fetch_id"])
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if read.rdd.getNumPartitions() < cores else df
+
+
+def detail_payloads(payloads: DataFrame) -> DataFrame:
+    """Detail responses without redelivered copies, as the parsers of both formats read them."""
+    details = payloads.where(F.col("kind") == "detail")
+    return over_all_cores(dedup_redeliveries(details), payloads.select("fetch_id"))
 
 
 def landed(payloads: DataFrame, kind: str, website: str | None = None, as_of=None) -> DataFrame:
@@ -77,23 +108,10 @@ def latest_detail_payloads(payloads: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
-def known_details(payloads: DataFrame) -> DataFrame:
-    """Successful, redelivery-free detail rows of every known portal.
-
-    Both detail formats read this one frame, so the de-duplicating shuffle of
-    the bodies runs once and Spark reuses its exchange for the second format.
-    """
-    return dedup_redeliveries(
-        payloads.where(
-            (F.col("kind") == "detail") & (F.col("status") < 400) & F.col("website").isin(list(PORTALS))
-        ).select("fetch_id", "website", "web_id", "fetched_at", "landed_at", "body")
-    )
-
-
-def detail_rows(payloads: DataFrame, fmt: str) -> DataFrame:
-    """Successful, redelivery-free detail rows of the portals that use format fmt."""
+def of_format(details: DataFrame, fmt: str) -> DataFrame:
+    """Successful detail rows of the portals that use format fmt."""
     sites = [p.website for p in PORTALS.values() if p.detail_format == fmt]
-    return known_details(payloads).where(F.col("website").isin(sites))
+    return details.where((F.col("kind") == "detail") & (F.col("status") < 400) & F.col("website").isin(sites))
 
 
 # Reference SQL (DuckDB, tables as views).

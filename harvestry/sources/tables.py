@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestry import schemas
+from harvestry.sources.payloads import detail_payloads
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -23,6 +25,11 @@ class Tables:
         self.root = root
         self.store = store
 
+    @cached_property
+    def details(self) -> DataFrame:
+        """Detail payloads without redelivered copies, which are looked for once."""
+        return detail_payloads(self.payloads)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.ALL_TABLES:
             latest = self.store.latest() if self.store is not None else None

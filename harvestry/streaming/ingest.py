@@ -126,7 +126,7 @@ def apply_ingest_batch(store: CatalogStore, batch: DataFrame, batch_id, attachme
     queue = materialize(queue)
 
     # Details: judge and normalise this batch, keep the newest accepted posting per key.
-    details = batch.where(F.col("kind") == "detail")
+    details = batch.where(F.col("kind") == "detail").dropDuplicates(["fetch_id"])
     verdicts = judge_details(details, attachments, ocr_text)
     accepted = normalize_all(details, attachments, ocr_text, taxonomy).join(src, "website")
     merged = store.read(LATEST).unionByName(accepted.select(*store.read(LATEST).columns))
