@@ -1,7 +1,7 @@
 """Catalog maintenance: sources, dimensions, the queue and the vacancies table.
 
-Every operator takes DataFrames and returns the new table state (Parquet has
-no MERGE/UPDATE); ``harvestry.sources.store`` publishes states. Natural keys
+Every operator takes DataFrames and returns the new table state, or the rows that
+change (``TableChange``); ``harvestry.sources.store`` publishes either. Natural keys
 are compared as exact text. New ids are ``max(id) + rank`` of the new keys in
 key order, assigned without a single-task window (``operators.ids``).
 """
@@ -9,6 +9,7 @@ key order, assigned without a single-task window (``operators.ids``).
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,29 @@ class Catalog:
         return {name: getattr(self, name) for name in schemas.CATALOG_TABLES}
 
 
+@dataclass(frozen=True)
+class TableChange:
+    """What a job does to a table: rows with new ids, rows that replace those with their id, and ids that go."""
+
+    added: DataFrame | None = None
+    replaced: DataFrame | None = None
+    removed: DataFrame | None = None
+
+    def rows(self) -> DataFrame | None:
+        given = [df for df in (self.added, self.replaced) if df is not None]
+        return reduce(DataFrame.unionByName, given) if given else None
+
+    def outdated(self) -> DataFrame | None:
+        """Ids whose earlier rows no longer count."""
+        given = [df.select("id") for df in (self.replaced, self.removed) if df is not None]
+        return reduce(DataFrame.union, given) if given else None
+
+    def applied_to(self, table: DataFrame) -> DataFrame:
+        outdated, rows = self.outdated(), self.rows()
+        kept = table if outdated is None else table.join(outdated, "id", "left_anti")
+        return kept if rows is None else kept.unionByName(rows.select(*table.columns))
+
+
 def lookup_side(df: DataFrame) -> DataFrame:
     """A lookup table joined without a hint.
 
@@ -161,6 +185,12 @@ def dimension_upsert(catalog: Catalog, batch: DataFrame) -> tuple[DataFrame, Cat
     return added, catalog.with_(**tables)
 
 
+def added_names(added: DataFrame) -> dict[str, TableChange]:
+    """The rows that dimension_upsert() gave, as changes of the dimension tables."""
+    return {attr: TableChange(added.where(F.col("dimension") == dim).select("id", F.col("name").alias(name_col)))
+            for dim, (attr, name_col, _posting_col) in DIMENSIONS.items()}
+
+
 def dimension_encode(batch: DataFrame, catalog: Catalog) -> DataFrame:
     """Add employer_id, country_id and city_id to a posting batch; NULL names give NULL ids.
 
@@ -214,8 +244,9 @@ def vacancy_insert(catalog: Catalog, batch: DataFrame, as_of,
     passes upsert_dimensions=False). Per new key the first arrival wins
     (smallest landed_at, then fetch_id). Returns (inserted rows, new catalog).
     """
-    batch = materialize(batch.where(F.col("web_source").isNotNull()))
+    batch = batch.where(F.col("web_source").isNotNull())
     if upsert_dimensions:
+        batch = materialize(batch)
         _, catalog = dimension_upsert(catalog, batch)
     # Rows without a web id have no catalog key and cannot be stored; their names still count above.
     batch = batch.where(F.col("web_id").isNotNull())
@@ -265,8 +296,9 @@ def vacancy_update(catalog: Catalog, batch: DataFrame, as_of,
     the last arrival wins (largest landed_at, then fetch_id). Returns
     (updated rows, new catalog); other rows are unchanged.
     """
-    batch = materialize(batch.where(F.col("web_source").isNotNull()))
+    batch = batch.where(F.col("web_source").isNotNull())
     if upsert_dimensions:
+        batch = materialize(batch)
         _, catalog = dimension_upsert(catalog, batch)
     # Rows without a web id have no catalog key and cannot be stored; their names still count above.
     batch = batch.where(F.col("web_id").isNotNull())
@@ -301,13 +333,7 @@ def vacancy_update(catalog: Catalog, batch: DataFrame, as_of,
         ts_lit(as_of).alias("last_checked"),
         "fetched_at",
     )
-    return updates, catalog.with_(vacancies=overwrite_rows(catalog.vacancies, updates))
-
-
-def overwrite_rows(vacancies: DataFrame, updates: DataFrame) -> DataFrame:
-    """Replace whole rows of vacancies by id with the rows in updates (same columns)."""
-    kept = vacancies.join(updates.select("id"), "id", "left_anti")
-    return kept.unionByName(updates.select(*vacancies.columns))
+    return updates, catalog.with_(vacancies=TableChange(replaced=updates).applied_to(catalog.vacancies))
 
 
 def vacancy_delete(vacancies: DataFrame, ids) -> DataFrame:

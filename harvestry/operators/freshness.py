@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from harvestry.operators.catalog import TableChange
 from harvestry.operators.ids import assign_ids
 from harvestry.session import ts_lit
 
@@ -42,16 +43,10 @@ def _top_n(due: DataFrame, n: int | None) -> DataFrame:
     return due.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
-def _stamp(table: DataFrame, claimed_ids: DataFrame, stamp) -> DataFrame:
-    """table with last_checked = stamp on the claimed ids."""
-    hit = claimed_ids.select(F.col("id").alias("_cid")).withColumn("_hit", F.lit(True))
-    j = table.join(hit, table["id"] == hit["_cid"], "left")
-    cols = [
-        F.when(F.col("_hit"), ts_lit(stamp)).otherwise(F.col("last_checked")).alias("last_checked")
-        if c == "last_checked" else F.col(c)
-        for c in table.columns
-    ]
-    return j.select(*cols)
+def leased(table: DataFrame, claimed_ids: DataFrame, stamp: dt.datetime) -> TableChange:
+    """The rows of table with the claimed ids, last checked at stamp."""
+    rows = table.join(claimed_ids.select("id"), "id", "left_semi")
+    return TableChange(replaced=rows.withColumn("last_checked", ts_lit(stamp)).select(*table.columns))
 
 
 def queue_due(queue: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -64,8 +59,7 @@ def queue_claim(queue: DataFrame, as_of: dt.datetime, n: int | None = 20) -> tup
     Returns (claimed rows (queue_id, web_source, vacancy_web_id), new queue).
     """
     claimed = _top_n(queue_due(queue, as_of), n).select("id", "web_source", "vacancy_web_id")
-    new_queue = _stamp(queue, claimed, as_of)
-    return claimed.withColumnRenamed("id", "queue_id"), new_queue
+    return claimed.withColumnRenamed("id", "queue_id"), leased(queue, claimed, as_of).applied_to(queue)
 
 
 def refresh_due(vacancies: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -82,8 +76,8 @@ def refresh_claim(vacancies: DataFrame, as_of: dt.datetime, n: int | None = 20)
     hours later. Returns (claimed rows (vacancy_id, web_source, vacancy_web_id), new vacancies).
     """
     claimed = _top_n(refresh_due(vacancies, as_of), n).select("id", "web_source", "vacancy_web_id")
-    new_vac = _stamp(vacancies, claimed, as_of - REFRESH_LEASE_STAMP)
-    return claimed.withColumnRenamed("id", "vacancy_id"), new_vac
+    new_vacancies = leased(vacancies, claimed, as_of - REFRESH_LEASE_STAMP).applied_to(vacancies)
+    return claimed.withColumnRenamed("id", "vacancy_id"), new_vacancies
 
 
 def queue_drain_rounds(queue: DataFrame, as_of: dt.datetime, n: int = 20) -> DataFrame:

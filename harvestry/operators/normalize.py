@@ -20,6 +20,7 @@ from harvestry.functions.sql import sql_ident
 from harvestry.functions.tagging import TAG_FIELDS, Taxonomy, add_tags
 from harvestry.functions.text import clean_text, pad, trim_unicode, with_html_text
 from harvestry.portals import PORTALS
+from harvestry.session import materialize
 from harvestry.sources.details import parse_flat, parse_nested
 
 _KEYS = ["fetch_id", "website", "web_id", "fetched_at", "landed_at"]
@@ -299,25 +300,28 @@ def summarize(df: DataFrame, taxonomy: Taxonomy, text_col: str = "text_to_tag",
     return tagged.withColumn("summarized_description", summary).drop("_t", *TAG_FIELDS)
 
 
+_FEATURES = [*[c for c in schemas.POSTING_COLUMNS if c != "summarized_description"], "landed_at", "text_to_tag", "languages"]
+_FLAGS = ["json_ok", "found", "valid"]
+
+
 def _accepted(features: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    needed = [c for c in schemas.POSTING_COLUMNS if c != "summarized_description"]
-    rows = keep_where(features.select(*needed, "landed_at", "text_to_tag", "languages", "valid"), "valid")
+    rows = keep_where(features.select(*_FEATURES, "valid"), "valid")
     return summarize(rows, taxonomy).select(*schemas.POSTING_COLUMNS, "landed_at")
 
 
+def _reason() -> Column:
+    """Why a parsed detail is rejected; NULL if it is accepted."""
+    return (F.when(~F.col("json_ok"), F.lit("bad_json")).when(~F.col("found"), F.lit("not_found"))
+            .when(~F.col("valid"), F.lit("invalid")).alias("reject_reason"))
+
+
 def feature_rejects(features: DataFrame) -> DataFrame:
     """Parsed details that a normaliser rejects: fetch_id, website, web_id, reject_reason.
 
     Only the validity columns are read, so the markup and tagging work of the
     accepted path is pruned away.
     """
-    reason = (
-        F.when(~F.col("json_ok"), F.lit("bad_json"))
-        .when(~F.col("found"), F.lit("not_found"))
-        .when(~F.col("valid"), F.lit("invalid"))
-    )
-    slim = features.select("fetch_id", "website", "web_id", reason.alias("reject_reason"))
-    return keep_where(slim, F.col("reject_reason").isNotNull())
+    return keep_where(features.select("fetch_id", "website", "web_id", _reason()), F.col("reject_reason").isNotNull())
 
 
 def normalize_nested(details: DataFrame, attachments: DataFrame, ocr_text: DataFrame, taxonomy: Taxonomy) -> DataFrame:
@@ -330,16 +334,15 @@ def normalize_flat(details: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     return _accepted(flat_features(details), taxonomy)
 
 
-def postings_union(nested: DataFrame, flat: DataFrame) -> DataFrame:
-    """Both portals' postings in one table; the same web id on two portals stays two rows."""
-    return nested.unionByName(flat)
+def _all_features(details: DataFrame, attachments: DataFrame, ocr_text: DataFrame) -> DataFrame:
+    """Parsed details of both formats; the same web id on two portals stays two rows."""
+    nested, flat = nested_features(details, attachments, ocr_text), flat_features(details)
+    return nested.select(*_FEATURES, *_FLAGS).unionByName(flat.select(*_FEATURES, *_FLAGS))
 
 
 def normalize_all(details: DataFrame, attachments: DataFrame, ocr_text: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Accepted postings of every known portal (canonical columns plus landed_at)."""
-    return postings_union(
-        normalize_nested(details, attachments, ocr_text, taxonomy), normalize_flat(details, taxonomy)
-    )
+    return _accepted(_all_features(details, attachments, ocr_text), taxonomy)
 
 
 # ------------------------------------------------------------------- quarantine
@@ -352,23 +355,21 @@ def judge_details(details: DataFrame, attachments: DataFrame, ocr_text: DataFram
     format only), invalid. The verdict depends only on the row itself, never
     on partitioning or arrival order.
     """
-    known = list(PORTALS)
-    unparsed = details.where(
-        (F.col("kind") == "detail")
-        & (F.col("website").isNull() | ~F.col("website").isin(known) | (F.col("status") >= 400))
-    ).select(
-        *_KEYS,
-        F.when(F.col("website").isNull() | ~F.col("website").isin(known), F.lit("unknown_source"))
-        .otherwise(F.lit("http_status"))
-        .alias("reject_reason"),
-    )
-    cols = [*_KEYS, "json_ok", "found", "valid"]
+    cols = [*_KEYS, *_FLAGS]
     parsed = nested_fields(details).select(*cols).unionByName(flat_features(details).select(*cols))
-    parsed = parsed.select(
-        *_KEYS,
-        F.when(~F.col("json_ok"), F.lit("bad_json"))
-        .when(~F.col("found"), F.lit("not_found"))
-        .when(~F.col("valid"), F.lit("invalid"))
-        .alias("reject_reason"),
-    )
-    return unparsed.unionByName(parsed).withColumn("accepted", F.col("reject_reason").isNull())
+    return _verdicts(details, parsed)
+
+
+def _verdicts(details: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Verdicts on parsed details and on those that are not parsed."""
+    unknown = F.col("website").isNull() | ~F.col("website").isin(list(PORTALS))
+    unparsed = details.where((F.col("kind") == "detail") & (unknown | (F.col("status") >= 400))).select(
+        *_KEYS, F.when(unknown, F.lit("unknown_source")).otherwise(F.lit("http_status")).alias("reject_reason"))
+    return unparsed.unionByName(parsed.select(*_KEYS, _reason())).withColumn("accepted", F.col("reject_reason").isNull())
+
+
+def judge_and_normalize(details: DataFrame, attachments: DataFrame, ocr_text: DataFrame,
+                        taxonomy: Taxonomy) -> tuple[DataFrame, DataFrame]:
+    """The verdicts of judge_details() and the postings of normalize_all(), from details parsed and stored once."""
+    parsed = materialize(summarize(_all_features(details, attachments, ocr_text), taxonomy))
+    return _verdicts(details, parsed), parsed.where("valid").select(*schemas.POSTING_COLUMNS, "landed_at")

@@ -12,16 +12,16 @@ size, not the payload table.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestry.functions.tagging import Taxonomy
 from harvestry.operators import catalog as cat
-from harvestry.operators.catalog import Catalog, lookup_side
-from harvestry.operators.freshness import queue_claim, refresh_claim, sources_stale
-from harvestry.operators.normalize import judge_details, normalize_all
+from harvestry.operators.catalog import Catalog, TableChange, lookup_side
+from harvestry.operators.freshness import REFRESH_LEASE_STAMP, leased, queue_claim, refresh_claim, sources_stale
+from harvestry.operators.normalize import judge_and_normalize
 from harvestry.portals import PORTALS
 from harvestry.session import materialize, ts_lit
 from harvestry.sources.listings import category_scans, paged_scans
@@ -30,8 +30,8 @@ from harvestry.sources.listings import category_scans, paged_scans
 @dataclass(frozen=True)
 class CycleResult:
     rows: DataFrame  # the per-key outcome table of the cycle
-    catalog: Catalog  # the new catalog state
-    quarantine: DataFrame | None = None  # rejected payloads with their reason
+    changes: dict[str, TableChange]  # rows that the cycle changes, adds to the quarantine or removes, by table
+    tables: dict[str, DataFrame] = field(default_factory=dict)  # tables that it replaces as a whole
 
 
 def _websites(sources: DataFrame) -> DataFrame:
@@ -66,12 +66,11 @@ def discovery_cycle(catalog: Catalog, payloads: DataFrame, as_of: dt.datetime) -
     ids, scans = listed_ids(payloads, catalog.sources, as_of)
     ids = ids.join(F.broadcast(due.select("web_source")), "web_source", "left_semi")
     new_rows = cat.queue_enqueue(ids, catalog.vacancies, catalog.unscanned_vacancies)
-    queue = catalog.unscanned_vacancies.unionByName(new_rows.select(*catalog.unscanned_vacancies.columns))
     scanned = due.join(scans.where("good").select("website").distinct(), "website", "left_semi")
     changes = scanned.select("website", F.lit(False).alias("_new"))
     sources = cat.mark_sources(catalog.sources, changes, as_of)
     out = new_rows.select("web_source", "vacancy_web_id", "last_checked")
-    return CycleResult(out, catalog.with_(unscanned_vacancies=queue, sources=sources))
+    return CycleResult(out, {"unscanned_vacancies": TableChange(added=new_rows)}, {"sources": sources})
 
 
 def _claimed_payloads(payloads: DataFrame, claims: DataFrame, as_of, newer_than: str | None = None) -> DataFrame:
@@ -96,18 +95,34 @@ def _claimed_payloads(payloads: DataFrame, claims: DataFrame, as_of, newer_than:
     return materialize(picked.repartition(rows.sparkSession.sparkContext.defaultParallelism, "fetch_id"))
 
 
+def _rejected(verdicts: DataFrame, as_of: dt.datetime) -> TableChange:
+    """Rejected payloads with their reason, to be added to the quarantine."""
+    return TableChange(added=verdicts.where(~F.col("accepted")).withColumn("judged_at", ts_lit(as_of)))
+
+
+def _judged(catalog: Catalog, subset: DataFrame, attachments: DataFrame, ocr_text: DataFrame,
+            taxonomy: Taxonomy) -> tuple[DataFrame, DataFrame, DataFrame, Catalog]:
+    """Verdicts and accepted postings of claimed payloads, new dimension names, and the catalog that has them."""
+    verdicts, accepted = judge_and_normalize(subset, attachments, ocr_text, taxonomy)
+    batch = accepted.join(_websites(catalog.sources), "website")
+    names, catalog = cat.dimension_upsert(catalog, batch)
+    return verdicts, batch, names, catalog
+
+
 def ingest_cycle(catalog: Catalog, payloads: DataFrame, attachments: DataFrame, ocr_text: DataFrame,
                  taxonomy: Taxonomy, as_of: dt.datetime, n: int | None = None) -> CycleResult:
-    """Claim due queue rows, insert their accepted latest details, acknowledge processed rows."""
-    claimed, leased_queue = queue_claim(catalog.unscanned_vacancies, as_of, n)
-    claims = claimed.join(_websites(catalog.sources), "web_source", "left").withColumnRenamed("vacancy_web_id", "web_id")
+    """Claim due queue rows, insert their accepted latest details, acknowledge processed rows.
+
+    Claimed rows without a payload stay in the queue, leased.
+    """
+    claimed, _ = queue_claim(catalog.unscanned_vacancies, as_of, n)
+    claims = materialize(claimed.join(_websites(catalog.sources), "web_source", "left")
+                         .withColumnRenamed("vacancy_web_id", "web_id"))
     subset = _claimed_payloads(payloads, claims, as_of)
-    verdicts = judge_details(subset, attachments, ocr_text)
-    accepted = normalize_all(subset, attachments, ocr_text, taxonomy)
-    batch = accepted.join(_websites(catalog.sources), "website")
+    verdicts, batch, names, with_names = _judged(catalog, subset, attachments, ocr_text, taxonomy)
+    inserted, _ = cat.vacancy_insert(with_names, batch, as_of, upsert_dimensions=False)
     stored_before = catalog.vacancies.select(
         "web_source", F.col("vacancy_web_id").alias("web_id"), F.col("id").alias("_stored_id"))
-    inserted, new_catalog = cat.vacancy_insert(catalog, batch, as_of)
     ins = inserted.select("web_source", F.col("vacancy_web_id").alias("web_id"), F.col("id").alias("_new_id"))
     v = verdicts.select("website", "web_id", "accepted", "reject_reason")
     rows = (
@@ -121,18 +136,19 @@ def ingest_cycle(catalog: Catalog, payloads: DataFrame, attachments: DataFrame,
         .when(F.col("_stored_id").isNotNull(), F.lit("already_stored"))
         .otherwise(F.lit("inserted"))
     )
-    out = rows.select(
+    out = materialize(rows.select(
         "queue_id",
         "web_source",
         F.col("web_id").alias("vacancy_web_id"),
         outcome.alias("outcome"),
         F.when(F.col("accepted") == F.lit(False), F.col("reject_reason")).alias("reject_reason"),
         F.when(outcome.isin("inserted", "already_stored"), F.coalesce("_new_id", "_stored_id")).alias("vacancy_id"),
-    )
-    done = out.where(F.col("outcome") != "no_payload").select(F.col("queue_id").alias("id"))
-    queue = cat.queue_ack(leased_queue, done)
-    quarantine = verdicts.where(~F.col("accepted"))
-    return CycleResult(out, new_catalog.with_(unscanned_vacancies=queue), quarantine)
+    ))
+    done = F.col("outcome") != "no_payload"
+    waiting = leased(catalog.unscanned_vacancies, out.where(~done).select(F.col("queue_id").alias("id")), as_of)
+    queue = TableChange(replaced=waiting.replaced, removed=out.where(done).select(F.col("queue_id").alias("id")))
+    return CycleResult(out, {"vacancies": TableChange(added=inserted), "unscanned_vacancies": queue,
+                             "quarantine": _rejected(verdicts, as_of), **cat.added_names(names)})
 
 
 def refresh_cycle(catalog: Catalog, payloads: DataFrame, attachments: DataFrame, ocr_text: DataFrame,
@@ -141,18 +157,17 @@ def refresh_cycle(catalog: Catalog, payloads: DataFrame, attachments: DataFrame,
 
     Failed or missing refreshes keep their old values and their lease.
     """
-    claimed, leased = refresh_claim(catalog.vacancies, as_of, n)
+    claimed, _ = refresh_claim(catalog.vacancies, as_of, n)
     stored_fetch = catalog.vacancies.select(F.col("id").alias("vacancy_id"), F.col("fetched_at").alias("_stored_fetch"))
-    claims = (
+    claims = materialize(
         claimed.join(_websites(catalog.sources), "web_source", "left")
         .join(stored_fetch, "vacancy_id")
         .withColumnRenamed("vacancy_web_id", "web_id")
     )
     subset = _claimed_payloads(payloads, claims, as_of, newer_than="_stored_fetch")
-    verdicts = judge_details(subset, attachments, ocr_text)
-    accepted = normalize_all(subset, attachments, ocr_text, taxonomy)
-    batch = accepted.join(_websites(catalog.sources), "website")
-    _, new_catalog = cat.vacancy_update(catalog.with_(vacancies=leased), batch, as_of)
+    verdicts, batch, names, with_names = _judged(catalog, subset, attachments, ocr_text, taxonomy)
+    updates, _ = cat.vacancy_update(with_names, batch, as_of, upsert_dimensions=False)
+    updates = materialize(updates)
     v = verdicts.select("website", "web_id", "accepted", "reject_reason")
     rows = claims.join(v, ["website", "web_id"], "left")
     outcome = (
@@ -160,11 +175,14 @@ def refresh_cycle(catalog: Catalog, payloads: DataFrame, attachments: DataFrame,
         .when(~F.col("accepted"), F.lit("rejected"))
         .otherwise(F.lit("updated"))
     )
-    out = rows.select(
+    out = materialize(rows.select(
         "vacancy_id",
         "web_source",
         F.col("web_id").alias("vacancy_web_id"),
         outcome.alias("outcome"),
         F.when(F.col("accepted") == F.lit(False), F.col("reject_reason")).alias("reject_reason"),
-    )
-    return CycleResult(out, new_catalog, verdicts.where(~F.col("accepted")))
+    ))
+    failed = claims.select(F.col("vacancy_id").alias("id")).join(updates.select("id"), "id", "left_anti")
+    waiting = leased(catalog.vacancies, failed, as_of - REFRESH_LEASE_STAMP)
+    vacancies = TableChange(replaced=updates.select(*catalog.vacancies.columns).unionByName(waiting.replaced))
+    return CycleResult(out, {"vacancies": vacancies, "quarantine": _rejected(verdicts, as_of), **cat.added_names(names)})

@@ -8,6 +8,7 @@ claims of 20 rows per source.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,9 @@ from harvestry.functions.rows import keep_where
 from harvestry.functions.tagging import Taxonomy, taxonomy_rows
 from harvestry.operators import catalog as cat
 from harvestry.operators import freshness, history, manifest, normalize, search
-from harvestry.operators.catalog import Catalog
+from harvestry.operators.catalog import Catalog, TableChange
 from harvestry.plans import cycles
+from harvestry.plans.passes import harvest
 from harvestry.portals import IT_CATEGORY, PORTAL_A, PORTAL_B
 from harvestry.session import DEFAULT_AS_OF, ts_lit
 from harvestry.sources import details, listings, payloads as pl
@@ -32,6 +34,8 @@ DEFAULT_DICT = 1
 EDITED_DICT = 3
 EXTENDED_DICT = 2
 CLAIM_SIZE = 20
+# Times of three passes of the workers: two hours apart, when leases end, and five days later, when refreshes are due.
+PASSES = (AS_OF, AS_OF + dt.timedelta(hours=2), AS_OF + dt.timedelta(days=5))
 
 # Example arguments of the search jobs.
 SEARCH_EXAMPLE = dict(source=PORTAL_A.website, include_expired=False, min_salary=1000, max_salary=3000,
@@ -51,20 +55,14 @@ def _catalog(t: Tables) -> Catalog:
     return Catalog.from_tables(t)
 
 
-def _publish(t: Tables, name: str, tables: dict[str, DataFrame], added: dict[str, DataFrame] | None = None) -> None:
+def _publish(t: Tables, name: str, tables: dict[str, DataFrame], changes: dict[str, TableChange] | None = None) -> None:
     """Publish new table states as the next version of the job's store, or of a fresh one in the checkpoint folder.
 
     A store that is still empty adopts the catalog under root, so only changes are written.
     """
     store = t.store or CatalogStore(t.spark, default_store_root(t.spark, name))
     store.adopt({n: f"{t.root}/{n}.parquet" for n in schemas.CATALOG_TABLES})
-    store.publish(tables, uuid.uuid4().hex, added)
-
-
-def _changed(before: Catalog, after: Catalog) -> dict[str, DataFrame]:
-    """The tables that a job replaced."""
-    old = before.as_dict()
-    return {name: df for name, df in after.as_dict().items() if df is not old[name]}
+    store.publish(tables, uuid.uuid4().hex, changes)
 
 
 def _accepted(t: Tables, dict_id: int = DEFAULT_DICT) -> DataFrame:
@@ -273,9 +271,9 @@ def relevance_filter(spark, root):
 
 def relevance_prune(spark, root, publish=True, store_root=None):
     t = _t(spark, root, store_root)
-    deleted, remaining = search.relevance_prune(t.vacancies)
+    deleted, _ = search.relevance_prune(t.vacancies)
     if publish:
-        _publish(t, "relevance-prune", {"vacancies": remaining})
+        _publish(t, "relevance-prune", {}, {"vacancies": TableChange(removed=deleted)})
     return deleted
 
 
@@ -292,9 +290,9 @@ def retag_catalog(spark, root, dict_id=EDITED_DICT, publish=True, store_root=Non
 
 def dimension_upsert(spark, root, publish=True, store_root=None):
     t = _t(spark, root, store_root)
-    added, catalog = cat.dimension_upsert(_catalog(t), _accepted(t))
+    added, _ = cat.dimension_upsert(_catalog(t), _accepted(t))
     if publish:
-        _publish(t, "dimension-upsert", {n: getattr(catalog, n) for n in ("employers", "countries", "cities")})
+        _publish(t, "dimension-upsert", {}, cat.added_names(added))
     return added
 
 
@@ -315,7 +313,7 @@ def queue_enqueue(spark, root, publish=True, store_root=None):
         "id", "web_source", "vacancy_web_id", "last_checked")
     if publish:
         new_rows = materialize(new_rows)
-        _publish(t, "queue-enqueue", {}, added={"unscanned_vacancies": new_rows})
+        _publish(t, "queue-enqueue", {}, {"unscanned_vacancies": TableChange(added=new_rows)})
     return new_rows
 
 
@@ -331,22 +329,21 @@ def source_mark_scanning(spark, root, as_of=AS_OF, changes=None):
 
 def vacancy_insert(spark, root, as_of=AS_OF, dict_id=DEFAULT_DICT, publish=True, store_root=None):
     t = _t(spark, root, store_root)
-    before = _catalog(t)
-    inserted, catalog = cat.vacancy_insert(before, _batch(t, dict_id), as_of)
-    inserted = materialize(inserted)
+    batch = materialize(_batch(t, dict_id))
+    names, catalog = cat.dimension_upsert(_catalog(t), batch)
+    inserted, _ = cat.vacancy_insert(catalog, batch, as_of, upsert_dimensions=False)
     if publish:
-        _publish(t, "vacancy-insert", _changed(before, catalog.with_(vacancies=before.vacancies)),
-                 added={"vacancies": inserted.select(*t.vacancies.columns)})
+        _publish(t, "vacancy-insert", {}, {"vacancies": TableChange(added=inserted), **cat.added_names(names)})
     return inserted
 
 
 def vacancy_update(spark, root, as_of=AS_OF, dict_id=DEFAULT_DICT, publish=True, store_root=None):
     t = _t(spark, root, store_root)
-    before = _catalog(t)
-    updates, catalog = cat.vacancy_update(before, _batch(t, dict_id), as_of)
-    updates = materialize(updates)
+    batch = materialize(_batch(t, dict_id))
+    names, catalog = cat.dimension_upsert(_catalog(t), batch)
+    updates = materialize(cat.vacancy_update(catalog, batch, as_of, upsert_dimensions=False)[0])
     if publish:
-        _publish(t, "vacancy-update", _changed(before, catalog.with_(vacancies=cat.overwrite_rows(t.vacancies, updates))))
+        _publish(t, "vacancy-update", {}, {"vacancies": TableChange(replaced=updates), **cat.added_names(names)})
     return updates
 
 
@@ -361,7 +358,7 @@ def vacancy_delete(spark, root, ids=None, publish=True, store_root=None):
     ids = _ids(spark, ids) if ids is not None else v.where(F.col("summarized_description").isNull()).select("id")
     remaining = cat.vacancy_delete(v, ids)
     if publish:
-        _publish(t, "vacancy-delete", {"vacancies": remaining})
+        _publish(t, "vacancy-delete", {}, {"vacancies": TableChange(removed=ids)})
     return remaining.select("id", "web_source", "vacancy_web_id", "last_checked")
 
 
@@ -373,7 +370,7 @@ def queue_ack(spark, root, ids=None, publish=True, store_root=None):
     ids = _ids(spark, ids) if ids is not None else q.join(stored, ["web_source", "vacancy_web_id"], "left_semi").select("id")
     remaining = cat.queue_ack(q, ids)
     if publish:
-        _publish(t, "queue-ack", {"unscanned_vacancies": remaining})
+        _publish(t, "queue-ack", {}, {"unscanned_vacancies": TableChange(removed=ids)})
     return remaining
 
 
@@ -408,17 +405,22 @@ def sources_stale(spark, root, as_of=AS_OF):
 
 def queue_claim(spark, root, as_of=AS_OF, n=CLAIM_SIZE, publish=True, store_root=None):
     t = _t(spark, root, store_root)
-    claimed, leased = freshness.queue_claim(t.unscanned_vacancies, as_of, n)
+    claimed, _ = freshness.queue_claim(t.unscanned_vacancies, as_of, n)
     if publish:
-        _publish(t, "queue-claim", {"unscanned_vacancies": leased})
+        claimed = materialize(claimed)
+        leases = freshness.leased(t.unscanned_vacancies, claimed.withColumnRenamed("queue_id", "id"), as_of)
+        _publish(t, "queue-claim", {}, {"unscanned_vacancies": leases})
     return claimed
 
 
 def refresh_claim(spark, root, as_of=AS_OF, n=CLAIM_SIZE, publish=True, store_root=None):
     t = _t(spark, root, store_root)
-    claimed, leased = freshness.refresh_claim(t.vacancies, as_of, n)
+    claimed, _ = freshness.refresh_claim(t.vacancies, as_of, n)
     if publish:
-        _publish(t, "refresh-claim", {"vacancies": leased})
+        claimed = materialize(claimed)
+        leases = freshness.leased(t.vacancies, claimed.withColumnRenamed("vacancy_id", "id"),
+                                  as_of - freshness.REFRESH_LEASE_STAMP)
+        _publish(t, "refresh-claim", {}, {"vacancies": leases})
     return claimed
 
 
@@ -495,34 +497,34 @@ def dimension_list(spark, root):
 # --------------------------------------------------------------------- cycles
 
 
-def _finish(t: Tables, name: str, before: Catalog, res, publish: bool) -> DataFrame:
-    """Materialise a cycle's outcome rows, publish its catalog (and quarantine), return the rows."""
-    rows = materialize(res.rows)
+def _finish(t: Tables, name: str, res: cycles.CycleResult, publish: bool) -> DataFrame:
+    """Publish what a cycle changed and return its outcome rows."""
     if publish:
-        extra = {"quarantine": res.quarantine} if res.quarantine is not None else {}
-        _publish(t, name, {**_changed(before, res.catalog), **extra})
-    return rows
+        _publish(t, name, res.tables, res.changes)
+    return res.rows
 
 
 def discovery_cycle(spark, root, as_of=AS_OF, publish=True, store_root=None):
     t = _t(spark, root, store_root)
-    before = _catalog(t)
-    return _finish(t, "discovery-cycle", before, cycles.discovery_cycle(before, t.payloads, as_of), publish)
+    return _finish(t, "discovery-cycle", cycles.discovery_cycle(_catalog(t), t.payloads, as_of), publish)
 
 
 def ingest_cycle(spark, root, as_of=AS_OF, dict_id=DEFAULT_DICT, n=None, publish=True, store_root=None):
     t = _t(spark, root, store_root)
-    before = _catalog(t)
-    res = cycles.ingest_cycle(before, t.payloads, t.attachments, t.ocr_text, _taxonomy(t, dict_id), as_of, n)
-    return _finish(t, "ingest-cycle", before, res, publish)
+    res = cycles.ingest_cycle(_catalog(t), t.payloads, t.attachments, t.ocr_text, _taxonomy(t, dict_id), as_of, n)
+    return _finish(t, "ingest-cycle", res, publish)
 
 
 def refresh_cycle(spark, root, as_of=AS_OF, dict_id=DEFAULT_DICT, n=None, publish=True, store_root=None):
     t = _t(spark, root, store_root)
-    before = _catalog(t)
-    res = cycles.refresh_cycle(before, t.payloads, t.attachments, t.ocr_text, _taxonomy(t, dict_id), as_of, n)
-    return _finish(t, "refresh-cycle", before, res, publish)
-
+    res = cycles.refresh_cycle(_catalog(t), t.payloads, t.attachments, t.ocr_text, _taxonomy(t, dict_id), as_of, n)
+    return _finish(t, "refresh-cycle", res, publish)
+
+def harvest_passes(spark, root, passes=PASSES, dict_id=DEFAULT_DICT, store_root=None):
+    """Run discovery, ingest and refresh pass after pass on one store; returns what became of every advert."""
+    t = Tables(spark, root, CatalogStore(spark, store_root or default_store_root(spark, "harvest-passes")))
+    t.store.adopt({n: f"{root}/{n}.parquet" for n in schemas.CATALOG_TABLES})
+    return harvest(t, _taxonomy(t, dict_id), passes)
 
 
 # ------------------------------------------------------------------ streaming

@@ -2,9 +2,9 @@
 
 Plain Parquet has no transactions, so every publish writes what changed to a
 new version folder and only then writes a small marker naming the version, its
-batch id and where each table lives. A table may lie in several parts: rows that
-are only added are written as one more part, and a table that did not change
-keeps its place. Readers follow the newest
+batch id and where each table lives. A table may lie in several parts: a job that
+changes a few rows writes these as one more part, with the ids whose earlier rows
+no longer count, and a table that did not change keeps its place. Readers follow the newest
 marker, so a half-written version is never seen, and a path that is being
 read is never overwritten. A batch id that already has a marker is skipped,
 which makes replays harmless. One writer is assumed.
@@ -12,6 +12,7 @@ which makes replays harmless. One writer is assumed.
 Layout under the store root::
 
     v000001/<table>/...              table data (vacancies and the queue partitioned by web_source)
+    v000001/<table>-outdated/...     ids whose rows in earlier parts are replaced or removed
     _published/v000001-*/part-*.json marker: version, batch_id, table -> paths, one a line
 
 The folder of a marker has a name of its own, so one left over by an interrupted
@@ -28,10 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestry import schemas
-from harvestry.operators.catalog import Catalog
+from harvestry.operators.catalog import Catalog, TableChange
 
 PARTITIONED = {"vacancies": "web_source", "unscanned_vacancies": "web_source"}
-# A table in this many parts is written anew as one when rows are added.
+# A table in this many parts is written anew as one at its next change.
 MOST_PARTS = 16
 
 
@@ -92,8 +93,22 @@ class CatalogStore:
         marker = self.latest() if version is None else next((m for m in self.markers() if m["version"] == version), None)
         if marker is None or name not in marker["tables"]:
             raise KeyError(f"no published version of {name}")
-        parts = [read_table_at(self.spark, path, name) for path in marker["tables"][name].split("\n")]
-        return reduce(DataFrame.unionByName, parts)
+        return self._read_parts(name, marker["tables"][name])
+
+    def _read_parts(self, name: str, paths: str) -> DataFrame:
+        """The parts of a table, one a line, without rows that a later part outdates."""
+        parts, outdated = [], []
+        for number, line in enumerate(paths.split("\n")):
+            path, _, ids = line.partition("\t")
+            if path:
+                parts.append(read_table_at(self.spark, path, name).withColumn("_part", F.lit(number)))
+            if ids:
+                outdated.append(self.spark.read.schema("id long").parquet(ids).withColumn("_until", F.lit(number)))
+        rows = reduce(DataFrame.unionByName, parts)
+        if outdated:
+            last = reduce(DataFrame.union, outdated).groupBy("id").agg(F.max("_until").alias("_until"))
+            rows = rows.join(last, "id", "left").where("_until IS NULL OR _until <= _part").drop("_until")
+        return rows.select(*parts[0].columns).drop("_part")
 
     def catalog(self, version: int | None = None) -> Catalog:
         return Catalog(**{name: self.read(name, version) for name in schemas.CATALOG_TABLES})
@@ -103,14 +118,14 @@ class CatalogStore:
         if self.latest() is None:
             self._mark(0, "adopted", paths)
 
-    def publish(self, tables: dict[str, DataFrame], batch_id, added: dict[str, DataFrame] | None = None) -> int | None:
+    def publish(self, tables: dict[str, DataFrame], batch_id, changes: dict[str, TableChange] | None = None) -> int | None:
         """Write the given tables as a new version and publish it with the unchanged ones.
 
-        Of the tables in added, only these rows are written, beside the ones published
-        before. Returns the new version, or None when batch_id was already published.
+        Of the tables in changes, only the rows that change are written, beside the ones
+        published before. Returns the new version, or None when batch_id was already published.
         """
         previous = self.latest()
-        if previous is not None and any(m["batch_id"] == str(batch_id) for m in self.markers()):
+        if self.is_published(batch_id):
             return None
         version = 1 if previous is None else previous["version"] + 1
         paths = dict(previous["tables"]) if previous else {}
@@ -119,14 +134,26 @@ class CatalogStore:
             path = f"{folder}/{name}"
             write_table(df, path, name)
             paths[name] = path
-        for name, df in (added or {}).items():
-            path, before = f"{folder}/{name}", paths.get(name)
-            whole = before is not None and before.count("\n") + 1 >= MOST_PARTS
-            write_table(self.read(name).unionByName(df) if whole else df, path, name)
-            paths[name] = path if whole or before is None else f"{before}\n{path}"
+        for name, change in (changes or {}).items():
+            paths[name] = self._write_change(f"{folder}/{name}", name, change, paths.get(name))
         self._mark(version, str(batch_id), paths)
         return version
 
+    def _write_change(self, path: str, name: str, change: TableChange, before: str | None) -> str:
+        """Write a change as one more part of the table that lies at before; returns where the table lies now."""
+        rows, outdated = change.rows(), change.outdated()
+        if before is None:
+            write_table(rows, path, name)
+            return path
+        if before.count("\n") + 1 >= MOST_PARTS:
+            write_table(change.applied_to(self._read_parts(name, before)), path, name)
+            return path
+        if rows is not None:
+            write_table(rows, path, name)
+        if outdated is not None:
+            outdated.write.parquet(f"{path}-outdated")
+        return f"{before}\n{path if rows is not None else ''}" + (f"\t{path}-outdated" if outdated is not None else "")
+
     def _mark(self, version: int, batch_id: str, paths: dict[str, str]) -> None:
         marker = self.spark.createDataFrame(
             [(version, batch_id, paths)], "version long, batch_id string, tables map<string,string>"

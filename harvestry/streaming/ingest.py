@@ -27,7 +27,7 @@ from harvestry import schemas
 from harvestry.functions.tagging import Taxonomy
 from harvestry.operators import catalog as cat
 from harvestry.operators.catalog import Catalog, lookup_side
-from harvestry.operators.normalize import judge_details, normalize_all
+from harvestry.operators.normalize import judge_and_normalize
 from harvestry.plans.cycles import listed_ids
 from harvestry.session import EPOCH, materialize
 from harvestry.sources.store import CatalogStore
@@ -127,8 +127,8 @@ def apply_ingest_batch(store: CatalogStore, batch: DataFrame, batch_id, attachme
 
     # Details: judge and normalise this batch, keep the newest accepted posting per key.
     details = batch.where(F.col("kind") == "detail").dropDuplicates(["fetch_id"])
-    verdicts = judge_details(details, attachments, ocr_text)
-    accepted = normalize_all(details, attachments, ocr_text, taxonomy).join(src, "website")
+    verdicts, accepted = judge_and_normalize(details, attachments, ocr_text, taxonomy)
+    accepted = accepted.join(src, "website")
     merged = store.read(LATEST).unionByName(accepted.select(*store.read(LATEST).columns))
     latest = merged.groupBy("web_source", "web_id").agg(
         F.max(F.struct("fetched_at", "fetch_id", *[c for c in merged.columns if c not in (

@@ -3,6 +3,7 @@
 import json
 
 from harvestry.functions.tagging import Taxonomy
+from harvestry.operators.catalog import TableChange
 from harvestry.plans import jobs
 from harvestry.sources.store import CatalogStore
 from tests.conftest import data_dir
@@ -28,7 +29,7 @@ def test_added_rows_are_written_beside_the_table(spark, tmp_path):
     store.publish({"employers": row(1)}, "a")
     (tmp_path / "_published" / "v000002-left" / "_temporary").mkdir(parents=True)
     for i in range(2, 20):
-        CatalogStore(spark, str(tmp_path)).publish({}, i, added={"employers": row(i)})
+        CatalogStore(spark, str(tmp_path)).publish({}, i, {"employers": TableChange(added=row(i))})
     store = CatalogStore(spark, str(tmp_path))
     assert sorted(r.id for r in store.read("employers").collect()) == list(range(1, 20))
     assert store.read("employers", version=3).count() == 3
