@@ -120,20 +120,20 @@ def tag_columns_expression(taxonomy: Taxonomy, text: str) -> dict[str, Column]:
     return _compile(rows, text)
 
 
-def _tag_by_join(df: DataFrame, key_cols: list[str], text_col: str, taxonomy: Taxonomy) -> DataFrame:
-    """Join plan: key_cols + the five tag lists, for rows with at least one match."""
-    dictionary = taxonomy.rows.where(F.col("category").isin(list(CATEGORY_FIELDS)))
+def dictionary_hits(df: DataFrame, key_cols: list[str], text_col: str, dictionary: DataFrame) -> DataFrame:
+    """key_cols and the dictionary's columns for every pattern that begins a word of the tag text.
+
+    dictionary has a column pattern and any others. A hit may come out more than once.
+    """
     stats = dictionary.agg(
         F.max(F.length("pattern")).alias("max_len"),
-        F.sum(F.octet_length("pattern") + F.octet_length("label") + F.octet_length("category")).alias("size"),
+        F.sum(F.octet_length(F.concat_ws("", *dictionary.columns))).alias("size"),
         F.collect_set(F.least(F.length("pattern"), F.lit(KEY_CHARS))).alias("key_lengths"),
     ).collect()[0]
     max_len = int(stats["max_len"] or 0)
     # At most KEY_CHARS + 1 distinct numbers: the key lengths the dictionary uses.
     key_lengths = sorted(int(k) for k in stats["key_lengths"] or []) or [KEY_CHARS]
-    dict_keyed = dictionary.select(
-        "category", "label", "label_pos", "pattern", F.substring("pattern", 1, KEY_CHARS).alias("key")
-    )
+    dict_keyed = dictionary.withColumn("key", F.substring("pattern", 1, KEY_CHARS))
     if (stats["size"] or 0) <= BROADCAST_BYTES:
         dict_keyed = F.broadcast(dict_keyed)
     # Every space of t starts a window of the next max_len characters (lookahead, so
@@ -151,9 +151,13 @@ def _tag_by_join(df: DataFrame, key_cols: list[str], text_col: str, taxonomy: Ta
     )
     exploded = df.select(*key_cols, F.explode(keyed).alias("w")).select(*key_cols, "w.window", "w.key")
     candidates = exploded.join(dict_keyed, "key")
-    hits = candidates.where(F.col("window").startswith(F.col("pattern"))).select(
-        *key_cols, "category", "label_pos", "label"
-    )
+    return candidates.where(F.col("window").startswith(F.col("pattern"))).select(*key_cols, *dictionary.columns)
+
+
+def _tag_by_join(df: DataFrame, key_cols: list[str], text_col: str, taxonomy: Taxonomy) -> DataFrame:
+    """Join plan: key_cols + the five tag lists, for rows with at least one match."""
+    dictionary = taxonomy.rows.where(F.col("category").isin(list(CATEGORY_FIELDS)))
+    hits = dictionary_hits(df, key_cols, text_col, dictionary.select("category", "label", "label_pos", "pattern"))
     aggs = [
         F.array_distinct(F.transform(
             F.array_sort(
@@ -209,3 +213,21 @@ def taxonomy_rows(keyword_dicts: DataFrame) -> DataFrame:
         "pattern",
     )
 
+
+def label_changes(texts: DataFrame, id_col: str, text_col: str, current: Taxonomy, edited: Taxonomy) -> DataFrame:
+    """How many texts get each label under two dictionaries, which are matched in one pass.
+
+    Returns, for every category and label with a pattern in either dictionary, n_current,
+    n_edited, n_gained (only under the edited one) and n_lost (only under the current one).
+    Categories that summaries have no list for give no labels.
+    """
+    both = current.rows.select("category", "label", "pattern", F.lit(False).alias("edited")).unionByName(
+        edited.rows.select("category", "label", "pattern", F.lit(True).alias("edited")))
+    hits = dictionary_hits(texts, [id_col], text_col, both.where(F.col("category").isin(list(CATEGORY_FIELDS))))
+    per_text = hits.groupBy(id_col, "category", "label").agg(
+        F.bool_or(~F.col("edited")).alias("old"), F.bool_or("edited").alias("new"))
+    counts = per_text.groupBy("category", "label").agg(
+        F.count_if("old").alias("n_current"), F.count_if("new").alias("n_edited"),
+        F.count_if(F.col("new") & ~F.col("old")).alias("n_gained"), F.count_if(F.col("old") & ~F.col("new")).alias("n_lost"))
+    labels = both.select("category", "label").distinct()
+    return labels.join(counts, ["category", "label"], "left").na.fill(0)

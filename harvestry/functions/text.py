@@ -146,3 +146,15 @@ def pad(c) -> Column:
 def tag_text(c) -> Column:
     """The text that tagging reads: lower-cased, cleaned, padded with one space per side."""
     return F.lower(clean_text(pad(c)))
+
+
+def name_key(c) -> Column:
+    """What two spellings of one name share: letters in lower case and composed form, single spaces, none around.
+
+    Punctuation, quotes and accents count. NULL stays NULL. Composition is that of the
+    ICU library on Spark's class path; plain ASCII text doesn't need it.
+    """
+    low = F.lower(_col(c))
+    composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), low, F.lit(False))
+    spaced = F.translate(F.when(low.rlike(r"[^\x00-\x7f]"), composed).otherwise(low), WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    return F.trim(F.regexp_replace(spaced, "  +", " "))

@@ -345,6 +345,18 @@ def normalize_all(details: DataFrame, attachments: DataFrame, ocr_text: DataFram
     return _accepted(_all_features(details, attachments, ocr_text), taxonomy)
 
 
+def untagged_postings(details: DataFrame, attachments: DataFrame, ocr_text: DataFrame) -> DataFrame:
+    """The postings of normalize_all() without their summaries."""
+    features = _all_features(details, attachments, ocr_text)
+    return keep_where(features.select(*[c for c in _FEATURES if c not in ("text_to_tag", "languages")], "valid"), "valid").drop("valid")
+
+
+def posting_names(details: DataFrame) -> DataFrame:
+    """employer, country_code and city_name of the postings of normalize_all(), without reading their texts."""
+    cols = ["employer", "country_code", "city_name", "valid"]
+    return keep_where(nested_fields(details).select(*cols).unionByName(flat_features(details).select(*cols)), "valid").drop("valid")
+
+
 # ------------------------------------------------------------------- quarantine
 
 

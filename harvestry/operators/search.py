@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestry.functions import parsing
-from harvestry.functions.tagging import Taxonomy, add_tags
+from harvestry.functions.tagging import Taxonomy, add_tags, label_changes
 from harvestry.functions.text import clean_text, pad, tag_text
 from harvestry.operators.catalog import Catalog, lookup_side
 from harvestry.session import EPOCH, ts_lit
@@ -207,11 +207,19 @@ SUMMARY_FIELDS = ["languages", "frameworks", "year_exp", "technologies", "busine
                   "programming_languages", "general_keywords"]
 
 
+def _with_tag_text(vacancies: DataFrame) -> DataFrame:
+    """vacancies plus _t, the text of title and description that stored postings are tagged by."""
+    return vacancies.withColumn("_t", F.lower(clean_text(F.concat(pad(F.col("title")), pad(F.col("description"))))))
+
+
+def dictionary_impact(vacancies: DataFrame, current: Taxonomy, edited: Taxonomy) -> DataFrame:
+    """Per category and label, how many stored postings have it under two dictionaries; see label_changes()."""
+    return label_changes(_with_tag_text(vacancies).select("id", "_t"), "id", "_t", current, edited)
+
+
 def _retagged(vacancies: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """vacancies plus the recomputed summary fields (one projection with small dictionaries)."""
-    t = vacancies.withColumn(
-        "_t", F.lower(clean_text(F.concat(pad(F.col("title")), pad(F.col("description")))))
-    )
+    t = _with_tag_text(vacancies)
     tagged = add_tags(t, "_t", taxonomy, ["id"])
     return tagged.withColumn(
         "languages", F.coalesce(F.col("summarized_description.languages"), F.array().cast("array<string>"))

@@ -18,7 +18,7 @@ from harvestry import schemas
 from harvestry.functions.rows import keep_where
 from harvestry.functions.tagging import Taxonomy, taxonomy_rows
 from harvestry.operators import catalog as cat
-from harvestry.operators import freshness, history, manifest, normalize, search
+from harvestry.operators import freshness, history, manifest, normalize, search, spelling
 from harvestry.operators.catalog import Catalog, TableChange
 from harvestry.plans import cycles
 from harvestry.plans.passes import harvest
@@ -237,6 +237,12 @@ def payload_quarantine(spark, root, publish=True):
     return verdicts
 
 
+def posting_history(spark, root):
+    """Every advert's versions over time, from all landed details."""
+    t = _t(spark, root)
+    return history.posting_versions(normalize.untagged_postings(t.details, t.attachments, t.ocr_text))
+
+
 # ------------------------------------------------------------- text queries
 
 
@@ -285,17 +291,50 @@ def retag_catalog(spark, root, dict_id=EDITED_DICT, publish=True, store_root=Non
     return summaries
 
 
+def dictionary_impact(spark, root, edited_file, dict_id=DEFAULT_DICT, store_root=None):
+    """Postings that each skill label gains or loses if the dictionary in edited_file takes the place of dict_id's."""
+    t = _t(spark, root, store_root)
+    return search.dictionary_impact(t.vacancies, _taxonomy(t, dict_id), Taxonomy.from_file(spark, edited_file))
+
+
+def repeated_postings(spark, root, store_root=None):
+    """Groups of stored postings that advertise one job."""
+    return spelling.repeated_postings(_t(spark, root, store_root).vacancies)
+
+
 # --------------------------------------------------------------- catalog ops
 
 
 def dimension_upsert(spark, root, publish=True, store_root=None):
     t = _t(spark, root, store_root)
-    added, _ = cat.dimension_upsert(_catalog(t), _accepted(t))
+    added, _ = cat.dimension_upsert(_catalog(t), normalize.posting_names(t.details))
     if publish:
         _publish(t, "dimension-upsert", {}, cat.added_names(added))
     return added
 
 
+def dimension_merge(spark, root, publish=True, store_root=None):
+    """Merge employer and city names that are only spelled differently, those of all landed details included.
+
+    A store remembers the spellings that it merged, so details that still use them don't bring them back.
+    """
+    t, spelled = _t(spark, root, store_root), "merged_names"
+    catalog, dims = _catalog(t), cat.DIMENSIONS
+    seen = catalog
+    if t.store and t.store.latest() and spelled in t.store.latest()["tables"]:
+        before = t.store.read(spelled)
+        seen = catalog.with_(**{
+            dims[d][0]: getattr(catalog, dims[d][0]).unionByName(
+                before.where(F.col("dimension") == d).select("id", F.col("name").alias(dims[d][1]))) for d in spelling.MERGED})
+    new_names = cat.added_names(cat.dimension_upsert(seen, normalize.posting_names(t.details))[0])
+    grown = catalog.with_(**{n: change.applied_to(getattr(catalog, n)) for n, change in new_names.items()})
+    merged = materialize(spelling.other_spellings(grown))
+    if publish:
+        _publish(t, "dimension-merge", {}, {**spelling.merge_changes(t.vacancies, new_names, merged),
+                                            spelled: cat.TableChange(added=merged)})
+    return merged
+
+
 def dimension_encode(spark, root):
     t = _t(spark, root)
     batch = _accepted(t)

@@ -148,3 +148,28 @@ def test_numeric_references_follow_html5(spark):
 
     raw = "&#128;&#0;&#xD800;&#1;&#x110000;&#65;&#x1F600;&#99999999999999999999;"
     assert one(spark, text.decode_entities("v"), raw) == html.unescape(raw)
+
+
+def test_label_changes_of_an_edited_dictionary(spark, tmp_path):
+    import json
+
+    from harvestry.functions.tagging import Taxonomy, label_changes
+
+    old = {"general": {"Dev": ["dev", "coder "]}, "frameworks": {"Dev": ["dev"], "Gone": ["gone"]}}
+    new = {"frameworks": {"New": ["né"], "Dev": ["coder "]}, "general": {"Dev": ["coder ", "dev"]}, "unknown": {"Z": ["dev"]}}
+    files = []
+    for i, body in enumerate((old, new)):
+        files.append(str(tmp_path / f"{i}.json"))
+        (tmp_path / f"{i}.json").write_text(json.dumps(body, indent=1))
+    texts = [" developer ", " coder gone ", " a coders ", " né gone dev ", " ", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, t string")
+    first, second = (Taxonomy.from_file(spark, f) for f in files)
+
+    def by_python():
+        for cat, label in {(c, x) for d in (old, new) for c in d for x in d[c]}:
+            has = [{i for i, t in enumerate(texts) if cat != "unknown" and any(" " + p in (t or "") for p in d.get(cat, {}).get(label, []))}
+                   for d in (old, new)]
+            yield cat, label, len(has[0]), len(has[1]), len(has[1] - has[0]), len(has[0] - has[1])
+
+    assert {tuple(r) for r in label_changes(df, "id", "t", first, second).collect()} == set(by_python())
+    assert not label_changes(df, "id", "t", first, first).where("n_gained + n_lost > 0").collect()
