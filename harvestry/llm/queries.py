@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestry.llm import bpe
+from harvestry.llm.filter_audit import filter_interactions
 from harvestry.llm.jaccard import near_duplicates
 from harvestry.llm.language_id import identify_languages, language_dictionaries
 from harvestry.llm.markov import score_texts
 from harvestry.llm.mixing import mix_sources
 from harvestry.llm.quality import score_quality, train_quality
 from harvestry.llm.repeats import repeated_spans, without_repeats
+from harvestry.llm.ring_shards import ring_shards
 from harvestry.llm.top_k import top_k
 from harvestry.llm.vector_forest import near_vectors
 
@@ -84,3 +86,14 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def documents_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its shingle count and the smallest doc_id of its group of near copies."""
     return near_duplicates(_documents(spark, root))
+
+
+def document_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters keep and remove in each of their 120 orders, for every source."""
+    return filter_interactions(_documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in 40 shards, whose numbers of documents differ by one at most."""
+    return ring_shards(_documents(spark, root), 40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
