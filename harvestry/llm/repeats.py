@@ -8,8 +8,9 @@ they lie. Only distinct phrases (the dictionary) are looked at closely:
 * All starts of a phrase share the bytes after its trigger, its core. If the core
   occurs once, none of these starts is repeated.
 * If the phrase with everything its starts reach occurs again, all of them are.
-* Otherwise a repeated passage begins or ends here. One copy of each such phrase is
-  parsed again with denser triggers, until a phrase is a single start.
+* If a core occurs in different phrases, a repeated passage begins or ends here. One
+  copy of each such phrase is parsed again with denser triggers, until a phrase is a
+  single start.
 
 No suffix array is built and no suffixes are ranked: phrases, and in the end single
 starts, are grouped by equal fingerprints, which is all that finding repeats needs.
@@ -30,10 +31,17 @@ from harvestry.llm.text_arrays import TextSlice, prefix_hashes, range_hashes, sl
 LENGTH = 400
 TRIGGER_BYTES = 16
 TRIGGER_WINDOWS = (256, 32, 1)
+HOT_SHARE = 1000
 SLICE = 1 << 18
 ROWS_AT_ONCE = 500
 SPANS = "array<struct<start:int,stop:int>>"
-_PLACE = np.uint64((1 << 28) - 1)
+
+
+def _windows(length: int) -> list[int]:
+    """How dense triggers are from round to round; the first are as far apart as strings of this length allow."""
+    room = max(length - TRIGGER_BYTES, 1)
+    first = min(TRIGGER_WINDOWS[0], 1 << (room.bit_length() - 1))
+    return [first, *[w for w in TRIGGER_WINDOWS if 4 * w <= first or w == 1 < first]]
 
 
 def _phrases(part: TextSlice, weight: np.ndarray, window: int, length: int) -> tuple[np.ndarray, ...]:
@@ -48,12 +56,13 @@ def _phrases(part: TextSlice, weight: np.ndarray, window: int, length: int) -> t
     running = prefix_hashes(data)
     if window > 1 and len(start):
         at = np.arange(len(data) - TRIGGER_BYTES + 1)
-        least = (range_hashes(running, at, at + TRIGGER_BYTES) & ~_PLACE) | at.astype(np.uint64)
+        places = np.uint64((1 << max(len(data).bit_length(), 28)) - 1)
+        least = (range_hashes(running, at, at + TRIGGER_BYTES) & ~places) | at.astype(np.uint64)
         step = 1
         while step < window:
             least = np.minimum(least[:-step], least[step:])
             step *= 2
-        trigger = (least[start] & _PLACE).astype(np.int64)
+        trigger = (least[start] & places).astype(np.int64)
     else:
         trigger = start
     new = np.ones(len(start) + 1, bool)
@@ -128,6 +137,17 @@ def _join_ranges(texts: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
     return texts.join(F.broadcast(ranges) if size <= 4 * BROADCAST_ROWS else ranges, "key", how)
 
 
+def _among(rows: DataFrame, found: DataFrame, column: str) -> DataFrame:
+    """Rows whose value in column is found, where found also counts each value's rows as total.
+
+    A value with over one in HOT_SHARE of the rows is told by a filter, since there can be
+    no more than HOT_SHARE of them; so the rows of a very common passage don't meet in one task.
+    """
+    often = found.where(F.col("total") * HOT_SHARE > rows.count()).select(column)
+    hot = F.col(column).isin([r[0] for r in often.collect()])
+    return rows.where(hot).unionByName(rows.where(~hot).join(found.where(~hot).select(column), column, "left_semi"))
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Add repeats to docs: the byte ranges covered by strings of length bytes that start elsewhere too.
 
@@ -140,21 +160,20 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text")
     todo = texts.withColumn("ranges", F.lit(None).cast("array<struct<first:int,last:int,weight:int>>"))
     repeated = []
-    for window in [w for w in TRIGGER_WINDOWS if w + TRIGGER_BYTES <= length or w == 1]:
+    for window in _windows(length):
         phrases = stored(_parse(todo, window, length), "phrases")
-        cores = (phrases.groupBy("core").agg(F.sum("weight").alias("total"), F.min("full").alias("low"),
-                                             F.max("full").alias("high"))
-                 .where("total > 1").select("core", (F.col("low") == F.col("high")).alias("alike")))
-        known = stored(phrases.join(cores, "core"), "repeated-cores")
-        repeated.append(known.where("alike").select("key", "first", "last"))
+        cores = stored(phrases.groupBy("core").agg(
+            F.sum("weight").alias("weight"), F.count("*").alias("total"), F.min("full").alias("low"), F.max("full").alias("high"))
+            .where("weight > 1"), "repeated-cores")
+        known = stored(_among(phrases, cores, "core"), "repeated-core-phrases")
+        kinds = stored(known.groupBy("core", "full").agg(
+            F.sum("weight").alias("weight"), F.count("*").alias("total"), F.min(F.struct("key", "first", "last")).alias("copy")),
+            "phrase-kinds")
+        repeated.append(_among(known, kinds.where("weight > 1"), "full").select("key", "first", "last"))
         if window == 1:
             break
-        unsure = known.where("NOT alike")
-        kinds = stored(unsure.groupBy("core", "full").agg(
-            F.sum("weight").alias("total"), F.min(F.struct("key", "first", "last")).alias("copy")), "phrase-kinds")
-        repeated.append(unsure.join(kinds.where("total > 1").select("core", "full"), ["core", "full"])
-                        .select("key", "first", "last"))
-        copies = kinds.select("copy.*", F.least(F.lit(2), "total").cast("int").alias("weight"))
+        several = kinds.groupBy("core").agg(F.count("*").alias("total")).where("total > 1")
+        copies = _among(kinds.drop("total"), several, "core").select("copy.*", F.least(F.lit(2), "weight").cast("int").alias("weight"))
         todo = _join_ranges(texts, stored(_by_document(copies, "first", "last", "weight"), "phrase-copies"), "inner")
     every = repeated[0]
     for more in repeated[1:]:
@@ -165,8 +184,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return _join_ranges(rows, spans, "left").select("row.*", F.coalesce("ranges", F.array().cast(SPANS)).alias("repeats"))
 
 
-def _outside(texts: pa.Array, repeats: pa.Array, finish: Callable[[bytes], bytes | str], kind: pa.DataType) -> pa.Array:
-    """finish() of each text's bytes outside its ranges, a few rows at a time, which keeps the copies small."""
+def _outside(texts: pa.Array, repeats: pa.Array, finish: Callable[[bytes], bytes | str], kind: pa.DataType, words: int = 0) -> pa.Array:
+    """finish() of each text's bytes outside its ranges of at least so many words.
+
+    A few rows at a time, which keeps the copies small.
+    """
     done = [pa.array([], kind)]
     for first in range(0, len(texts), ROWS_AT_ONCE):
         rows = zip(texts.slice(first, ROWS_AT_ONCE).cast(pa.binary()).to_pylist(),
@@ -175,7 +197,8 @@ def _outside(texts: pa.Array, repeats: pa.Array, finish: Callable[[bytes], bytes
         for text, spans in rows:
             text, edges = text or b"", [0]
             for span in spans or ():
-                edges += [span["start"], span["stop"]]
+                if not words or len(text[span["start"]:span["stop"]].split()) >= words:
+                    edges += [span["start"], span["stop"]]
             edges.append(len(text))
             kept.append(finish(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))))
         done.append(pa.array(kept, kind))
@@ -194,14 +217,16 @@ def without_repeats(spanned: DataFrame) -> DataFrame:
     return spanned.withColumn("kept", F.arrow_udf(cut, "binary")("text", "repeats"))
 
 
-def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def drop_repeats(docs: DataFrame, length: int = LENGTH, words: int = 0) -> DataFrame:
     """Cut the repeated strings of length bytes out of text; all columns and rows are kept.
 
-    A character of which a part is cut goes as a whole. Null texts stay null.
+    With words, a repeated passage goes only if it has so many words; length should then be
+    what such a passage has at least. A character of which a part is cut goes as a whole.
+    Null texts stay null.
     """
 
     def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-        return _outside(texts, repeats, lambda kept: kept.decode("utf-8", "ignore"), pa.string())
+        return _outside(texts, repeats, lambda kept: kept.decode("utf-8", "ignore"), pa.string(), words)
 
     spanned = repeated_spans(docs, length)
     text = F.when(F.size("repeats") > 0, F.arrow_udf(cut, "string")("text", "repeats")).otherwise(F.col("text"))

@@ -1,20 +1,23 @@
 import random
 from collections import Counter
 
+import pytest
+
+from harvestry.llm import repeats
 from harvestry.llm.repeats import drop_repeats, repeated_spans, without_repeats
 
 LENGTH = 400
 
 
-def brute_force(texts):
+def brute_force(texts, length=LENGTH):
     data = [(t or "").encode() for t in texts]
-    seen = Counter(d[i:i + LENGTH] for d in data for i in range(len(d) - LENGTH + 1))
+    seen = Counter(d[i:i + length] for d in data for i in range(len(d) - length + 1))
     out = []
     for d in data:
         gone = bytearray(len(d))
-        for i in range(len(d) - LENGTH + 1):
-            if seen[d[i:i + LENGTH]] > 1:
-                gone[i:i + LENGTH] = b"\1" * LENGTH
+        for i in range(len(d) - length + 1):
+            if seen[d[i:i + length]] > 1:
+                gone[i:i + length] = b"\1" * length
         out.append(bytes(b for b, g in zip(d, gone) if not g))
     return out
 
@@ -41,3 +44,26 @@ def test_texts_are_cut_and_other_columns_kept(documents, spark):
     assert found == {1: "a", 2: "b", None: None}
     assert drop_repeats(docs).columns == docs.columns
     assert drop_repeats(documents([])).collect() == []
+
+
+@pytest.mark.parametrize("length", [5, 20, 90, 150, 1000])
+def test_other_lengths_and_a_very_common_passage(documents, monkeypatch, length):
+    monkeypatch.setattr(repeats, "HOT_SHARE", 10)
+    rng = random.Random(length)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage, license_line = text(1200), text(160)
+    texts = [text(rng.randrange(400)) + passage[rng.choice([0, 0, 0, 300]):] + text(rng.randrange(200)) for _ in range(40)]
+    texts += [text(300) + license_line + text(30) for _ in range(20)] + [text(500) for _ in range(20)]
+    found = without_repeats(repeated_spans(documents(list(enumerate(texts))), length)).collect()
+    assert {r.doc_id: bytes(r.kept) for r in found} == dict(enumerate(brute_force(texts, length)))
+
+
+def test_only_passages_of_enough_words_are_cut(documents):
+    rng = random.Random(4)
+    prose = lambda n: "".join("".join(rng.choices("aeioulmnrst", k=rng.randrange(2, 6))) + " " for _ in range(n))
+    short, long, few = prose(45), prose(52), prose(1) + "x" * 400 + " "
+    own = [prose(40) for _ in range(16)]
+    rows = [own[i] + shared + own[i + 8] for i, shared in enumerate([short, short, long, long, few, few, "", ""])]
+    kept = {r.doc_id: r.text for r in drop_repeats(documents(list(enumerate(rows))), 150, 50).collect()}
+    assert len(kept[2]) <= len(rows[2]) - len(long) and len(kept[3]) <= len(rows[3]) - len(long)
+    assert all(kept[i] == rows[i] for i in (0, 1, 4, 5, 6, 7))
