@@ -16,6 +16,9 @@ from harvestry.llm.quality import score_quality, train_quality
 from harvestry.llm.repeats import drop_repeats
 from harvestry.llm.storage import stored
 
+PASSAGE_WORDS = 50
+PASSAGE_BYTES = 150  # 50 words and the spaces between them take at least this much in real texts
+
 
 def _counted(docs: DataFrame) -> DataFrame:
     """Bring n_chars up to date with text."""
@@ -34,8 +37,8 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long passages that occur more than once out of the texts."""
-    return _counted(drop_repeats(docs))
+    """Cut passages of 50 words or more that occur more than once out of the texts."""
+    return _counted(drop_repeats(docs, PASSAGE_BYTES, PASSAGE_WORDS))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
