@@ -1,9 +1,10 @@
 """Near-duplicate documents by the exact Jaccard similarity of their word shingles.
 
-Documents that share a rare shingle meet in a tile, sorted by set size; in it,
-each is compared only with those whose size allows the similarity, first by
-hashed bitmaps, whose differing bits bound the overlap from above, and then by
-intersecting the sorted shingle arrays.
+Documents of one size band that share a rare shingle meet in a tile, sorted by set
+size; in it, each is compared only with those whose size allows the similarity,
+first by hashed bitmaps, whose differing bits bound the overlap from above, and then
+by intersecting the sorted shingle arrays. Bitmaps grow with the band, and sets near
+the upper edge of a band are in the next one too.
 
 Similar sets always share one of the first few shingles of any common order
 (the prefix), so no link is missed. Shingles that are frequent in the corpus
@@ -17,7 +18,7 @@ exhaustive comparison only looks for links between different chains.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestry.llm.components import components
-from harvestry.llm.shingles import COMMON_BITS, band_keys, bitmaps, fingerprints, shingle_hashes, shingle_sets
+from harvestry.llm.shingles import BITMAP_BITS, COMMON_BITS, band_keys, bitmaps, fingerprints, narrowed, shingle_hashes, shingle_sets, size_band
 from harvestry.llm.storage import keep_ids, stored
 from harvestry.llm.text_arrays import slices
 
-COMMON_SHINGLES = 20_000
+COMMON_SHINGLES = 500_000
 BANDS, BAND_ROWS = 4, 3
 TILE_ROWS = 2048
-WIDE_BITS = 8192
 PAIRS_AT_ONCE = 1 << 18
-_TILE = ["token", "i", "j"]
+_TILE = ["band", "token", "i", "j"]
 
 
 def _frequent(docs: DataFrame) -> np.ndarray:
@@ -62,47 +62,61 @@ def _frequent(docs: DataFrame) -> np.ndarray:
 def _signatures(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
     """Set size, fingerprint, bitmap and prefix shingles of every row of docs."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
-    names = ["doc_id", "n_shingles", "fp_a", "fp_b", "bitmap", "tokens", "bands"]
+    names = ["doc_id", "n_shingles", "fp_a", "fp_b", "low_band", "high_band", "bitmap", "tokens", "bands"]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
                 sizes, values = shingle_sets(part, shared.value)
                 a, b = fingerprints(sizes, values)
+                highest = size_band(sizes * 100 // percent)
                 length = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
                 offsets = np.concatenate([[0], np.cumsum(length)])
                 take = np.arange(offsets[-1]) + np.repeat(np.cumsum(sizes) - sizes - offsets[:-1], length)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(part.first, part.rows), pa.array(sizes.astype(np.int64)),
-                    pa.array(a), pa.array(b), pa.array([x.tobytes() for x in bitmaps(sizes, values)], pa.binary()),
+                    pa.array(a), pa.array(b), pa.array(size_band(sizes)), pa.array(highest),
+                    pa.array(bitmaps(sizes, values, highest), pa.binary()),
                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[take].view(np.int64))),
                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes > 0)]) * BANDS, pa.int32()), pa.array(
                         band_keys(sizes, values, BANDS, BAND_ROWS).ravel().view(np.int64))),
                 ], names)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, fp_a long, fp_b long, bitmap binary, tokens array<long>, "
-             "bands array<long>")
+        sign, "doc_id long, n_shingles long, fp_a long, fp_b long, low_band long, high_band long, bitmap binary, "
+             "tokens array<long>, bands array<long>")
 
 
 def _tiles(rows: DataFrame) -> DataFrame:
-    """Deal rows of (token, node, component) to tiles of documents that share a token.
+    """Deal rows of (token, place, node, component) to tiles of documents that share a token.
 
-    Tokens whose documents are all in one component are done. Those with more
+    Tokens whose documents are all in one component are done. Of tokens with the same
+    documents, as those of a shared passage are, the first is enough. Those with more
     than TILE_ROWS documents are cut into blocks, and each pair of blocks is a
     tile of its own, so that no task holds a whole large group.
     """
     groups = (rows.groupBy("token").agg(F.count("*").alias("size"), F.min("component").alias("low"),
-                                        F.max("component").alias("high"))
-              .where("low < high").select("token", F.ceil(F.col("size") / TILE_ROWS).alias("blocks")))
+                                        F.max("component").alias("high"), F.bit_xor(F.xxhash64("node")).alias("members"),
+                                        F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("again"))
+              .where("low < high").groupBy("size", "members", "again").agg(F.min("token").alias("token"))
+              .select("token", F.ceil(F.col("size") / TILE_ROWS).alias("blocks")))
     return (rows.join(groups, "token").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
             .select("token", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                    "node", "component"))
+                    "place", "node", "component"))
+
+
+def _by_band(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
+    """The columns of a batch sorted by band, a band at a time, with bitmaps of the band's width."""
+    columns = {k: batch.column(k).to_numpy(zero_copy_only=False) for k in batch.schema.names}
+    edges = np.flatnonzero(np.diff(columns["band"], prepend=-1, append=-1))
+    for start, stop in zip(edges[:-1], edges[1:], strict=True):
+        part = {k: v[start:stop] for k, v in columns.items()}
+        yield part | {"bitmap": np.stack([narrowed(x, int(part["band"][0])) for x in part["bitmap"]])}
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray]]:
-    """Columns of consecutive whole tiles, and where each begins and ends, from rows sorted by tile."""
+    """Columns of consecutive whole tiles of one band, and where each begins and ends, from rows sorted by tile."""
     held: dict[str, np.ndarray] = {}
 
     def bounds() -> np.ndarray:
@@ -110,11 +124,10 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str,
         new[1:-1] = np.any([held[k][1:] != held[k][:-1] for k in _TILE], axis=0)
         return np.flatnonzero(new)
 
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        now = {k: batch.column(k).to_numpy(zero_copy_only=False) for k in batch.schema.names if k != "bitmap"}
-        now["bitmap"] = np.frombuffer(b"".join(batch.column("bitmap").to_pylist()), np.uint64).reshape(batch.num_rows, -1)
+    for now in (part for batch in batches for part in _by_band(batch)):
+        if held and held["band"][0] != now["band"][0]:
+            yield held, bounds()
+            held = {}
         held = {k: np.concatenate([held[k], v]) for k, v in now.items()} if held else now
         edges = bounds()
         if len(edges) > 2:
@@ -147,20 +160,24 @@ def _chains(tile: dict[str, np.ndarray], percent: int) -> Iterator[tuple[int, in
 
 def _crossings(tile: dict[str, np.ndarray], edges: np.ndarray, percent: int) -> Iterator[np.ndarray]:
     """All pairs of different components within tiles that sizes and bitmaps allow."""
-    n, bits, component = tile["n"], tile["bitmap"], tile["component"]
+    n, bits, component, place = tile["n"], tile["bitmap"], tile["component"], tile["place"]
     rows = np.arange(len(n))
     group = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
     span = int(n.max()) * 2 + 2
     last = np.searchsorted(group * span + n, group * span + n * 100 // percent, "right")
     partners = last - rows - 1
     done = np.concatenate([[0], np.cumsum(partners)])
-    first = 0
+    first, at_once = 0, PAIRS_AT_ONCE * BITMAP_BITS // (64 * bits.shape[1])
     while first < len(n):
-        stop = max(first + 1, int(np.searchsorted(done, done[first] + PAIRS_AT_ONCE, "right")) - 1)
+        stop = max(first + 1, int(np.searchsorted(done, done[first] + at_once, "right")) - 1)
         a = np.repeat(rows[first:stop], partners[first:stop])
         b = a + 1 + np.arange(len(a)) - (done[a] - done[first])
         apart = component[a] != component[b]
         a, b = a[apart], b[apart]
+        # At the first shingle that two similar sets share, both have enough left to share.
+        need = -(-percent * (n[a] + n[b]) // (100 + percent))
+        early = (n[a] - place[a] >= need) & (n[b] - place[b] >= need)
+        a, b = a[early], b[early]
         near = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1) <= _allowed(n[a], n[b], percent)
         yield a[near], b[near]
         first = stop
@@ -183,23 +200,28 @@ def _candidates(tiles: DataFrame, nodes: DataFrame, percent: int, chains: bool)
                 a, b = columns["node"][a], columns["node"][b]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-    rows = tiles.join(nodes.select("node", F.col("n_shingles").alias("n"), "bitmap"), "node")
+    rows = tiles.join(nodes.select("node", F.col("n_shingles").alias("n"), "bitmap", F.sequence("low_band", "high_band").alias("in")), "node")
+    rows = rows.withColumn("band", F.explode("in"))
     return (rows.repartition(*_TILE).sortWithinPartitions(*_TILE, "n", "node")
-            .select(*_TILE, "n", "node", "component", "bitmap").mapInArrow(compare, "a long, b long").distinct())
+            .select(*_TILE, "place", "n", "node", "component", "bitmap").mapInArrow(compare, "a long, b long").distinct())
 
 
-def _compared(docs: DataFrame, pairs: DataFrame, describe: Callable[[np.ndarray], bytes],
-              similar: Callable[[bytes, bytes], bool]) -> DataFrame:
-    """The pairs whose documents are similar, judged by descriptions of their sorted shingle arrays."""
+def _verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose shingle sets are similar, by intersecting sorted arrays."""
 
-    def descriptions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
                 sizes, values = shingle_sets(part)
-                found = [describe(x) for x in np.split(values, np.cumsum(sizes)[:-1])]
+                found = [x.tobytes() for x in np.split(values, np.cumsum(sizes)[:-1])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(part.first, part.rows), pa.array(found, pa.binary())], ["node", "about"])
 
+    def similar(x: bytes, y: bytes) -> bool:
+        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+        both = len(np.intersect1d(x, y, assume_unique=True))
+        return 100 * both >= percent * (len(x) + len(y) - both)
+
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both = zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)
@@ -208,37 +230,12 @@ def _compared(docs: DataFrame, pairs: DataFrame, describe: Callable[[np.ndarray]
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     # Written first, so that no task runs the Python steps before and after the joins side by side.
     about = stored(keep_ids(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ids, "doc_id").mapInArrow(
-        descriptions, "node long, about binary"), "descriptions")
+        describe, "node long, about binary"), "descriptions")
     return (pairs.join(about.select(F.col("node").alias("a"), F.col("about").alias("x")), "a")
             .join(about.select(F.col("node").alias("b"), F.col("about").alias("y")), "b")
             .select("a", "b", "x", "y").mapInArrow(judge, "a long, b long"))
 
 
-def _plausible(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs that bitmaps of WIDE_BITS bits allow, which tell long documents apart."""
-
-    def describe(values: np.ndarray) -> bytes:
-        size = np.array([len(values)])
-        return size.tobytes() + bitmaps(size, values, WIDE_BITS).tobytes()
-
-    def similar(x: bytes, y: bytes) -> bool:
-        x, y = np.frombuffer(x, np.int64), np.frombuffer(y, np.int64)
-        return bool(np.bitwise_count((x[1:] ^ y[1:]).view(np.uint64)).sum() <= _allowed(x[0], y[0], percent))
-
-    return _compared(docs, pairs, describe, similar)
-
-
-def _verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose shingle sets are similar, by intersecting sorted arrays."""
-
-    def similar(x: bytes, y: bytes) -> bool:
-        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        return 100 * both >= percent * (len(x) + len(y) - both)
-
-    return _compared(docs, pairs, np.ndarray.tobytes, similar)
-
-
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group documents whose sets of five-word shingles have a Jaccard similarity of percent / 100 or more.
 
@@ -254,18 +251,17 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     kinds = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
     nodes = kinds.groupBy(*keys).agg(F.min("doc_id").alias("node"))
     signed = stored(kinds.join(nodes, keys).where("doc_id = node").dropDuplicates(["node", *keys])
-                    .select("node", "n_shingles", "bitmap", "tokens", "bands"), "shingle-classes")
+                    .drop("doc_id", *keys[:2]), "shingle-classes")
 
-    alike = signed.select(F.explode("bands").alias("token"), "node", F.col("node").alias("component"))
+    alike = signed.select(F.posexplode("bands").alias("place", "token"), "node", F.col("node").alias("component"))
     chained = stored(_candidates(_tiles(alike), signed, percent, chains=True), "chained-pairs")
     links = stored(_verified(docs, chained, percent), "chained-links")
     labels = components(links)
 
-    every = (signed.select("node", F.explode("tokens").alias("token")).join(labels, "node", "left")
-             .select("token", "node", F.coalesce("component", "node").alias("component")))
+    every = (signed.select("node", F.posexplode("tokens").alias("place", "token")).join(labels, "node", "left")
+             .select("token", "place", "node", F.coalesce("component", "node").alias("component")))
     crossing = stored(_candidates(_tiles(every), signed, percent, chains=False), "crossing-pairs")
-    likely = stored(_plausible(docs, crossing, percent), "plausible-pairs")
-    labels = components(links.unionByName(_verified(docs, likely, percent)))
+    labels = components(links.unionByName(_verified(docs, crossing, percent)))
 
     groups = nodes.join(labels, "node", "left").select(*keys, F.coalesce("component", "node").alias("component_id"))
     return (rows.select("doc_id", *keys).join(groups, keys, "left")

@@ -9,7 +9,7 @@ from harvestry.llm.text_arrays import TextSlice, mix, split_words
 WORDS = 5
 BITMAP_BITS = 512
 HASH_BITS = 54  # what a 64-bit sort key leaves beside the row number within a slice
-COMMON_BITS = 20
+COMMON_BITS = 23
 _STEP = np.uint64(0x2545F4914F6CDD1D)
 _LOW = np.uint64((1 << HASH_BITS) - 1)
 
@@ -53,16 +53,31 @@ def shingle_sets(part: TextSlice, common: np.ndarray | None = None) -> tuple[np.
     return sizes, key & _LOW
 
 
-def bitmaps(sizes: np.ndarray, values: np.ndarray, bits: int = BITMAP_BITS) -> np.ndarray:
-    """One bitmap a row, as 64-bit words: each shingle flips one bit.
+def size_band(n: np.ndarray) -> np.ndarray:
+    """The band of each set size: one more whenever bitmaps must be twice as wide to tell sets of this size apart."""
+    return np.maximum(np.ceil(np.log2(np.maximum(n, 1) * 0.6 / BITMAP_BITS)), 0).astype(np.int64)
+
+
+def bitmaps(sizes: np.ndarray, values: np.ndarray, bands: np.ndarray) -> list[bytes]:
+    """One bitmap a row, as wide as its band asks for: each shingle flips one bit.
 
     Bits in which two bitmaps differ are at most the shingles that only one of
     the sets has, so their count bounds the overlap from above.
     """
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    bit = (mix(values) & np.uint64(bits - 1)).astype(np.int64)
-    odd = np.bincount(row * bits + bit, minlength=len(sizes) * bits) & 1
-    return np.packbits(odd.astype(bool)).view(np.uint64).reshape(len(sizes), bits // 64)
+    hashes, out = mix(values), np.full(len(sizes), None, object)
+    for band in np.unique(bands):
+        rows, bits = np.flatnonzero(bands == band), BITMAP_BITS << int(band)
+        row = np.repeat(np.arange(len(rows)), sizes[rows])
+        bit = (hashes[np.repeat(bands == band, sizes)] & np.uint64(bits - 1)).astype(np.int64)
+        odd = np.bincount(row * bits + bit, minlength=len(rows) * bits) & 1
+        out[rows] = [x.tobytes() for x in np.packbits(odd.astype(bool)).reshape(len(rows), bits // 8)]
+    return list(out)
+
+
+def narrowed(bitmap: bytes, band: int) -> np.ndarray:
+    """A bitmap as 64-bit words, folded to the width of a lower band."""
+    words = np.frombuffer(bitmap, np.uint64)
+    return np.bitwise_xor.reduce(words.reshape(-1, (BITMAP_BITS << band) // 64))
 
 
 def fingerprints(sizes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -76,3 +76,25 @@ def test_unrelated_texts_with_one_id_are_both_kept(documents):
     found = without_near_duplicates(documents(rows)).collect()
     assert sorted(((r.doc_id, r.text) for r in found), key=str) == sorted(
         [(3, one + " more"), (5, two), (7, three), (7, "q r s"), (None, one)], key=str)
+
+
+def test_long_texts_that_share_a_passage_are_not_written_as_pairs(documents, spark, monkeypatch):
+    from harvestry.llm import jaccard
+    rng, written = random.Random(8), {}
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage = text(200)
+    rows = [(i, " ".join(text(rng.randrange(1200, 2500)) + passage)) for i in range(60)]
+    # Near copies on both sides of the size at which bitmaps get wider.
+    for size in (853, 1706):
+        base = text(size)
+        rows += [(len(rows) + i, " ".join(base[:size - 80 + 20 * i] + text(i))) for i in range(9)]
+    stored = jaccard.stored
+
+    def counted(df, name):
+        written[name] = stored(df, name)
+        return written[name]
+
+    monkeypatch.setattr(jaccard, "stored", counted)
+    found = near_duplicates(documents(rows)).collect()
+    assert sorted(tuple(r) for r in found) == brute_force(rows)
+    assert written["crossing-pairs"].count() < 20
