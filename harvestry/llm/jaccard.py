@@ -96,11 +96,13 @@ def _tiles(rows: DataFrame) -> DataFrame:
     tile of its own, so that no task holds a whole large group.
     """
     groups = (rows.groupBy("token").agg(F.count("*").alias("size"), F.min("component").alias("low"),
-                                        F.max("component").alias("high"), F.bit_xor(F.xxhash64("node")).alias("members"),
-                                        F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("again"))
-              .where("low < high").groupBy("size", "members", "again").agg(F.min("token").alias("token"))
-              .select("token", F.ceil(F.col("size") / TILE_ROWS).alias("blocks")))
-    return (rows.join(groups, "token").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+                                        F.max("component").alias("high")).where("low < high").select("token", "size"))
+    shared = stored(rows.join(groups, "token"), "shared-tokens")
+    first = (shared.groupBy("token", "size").agg(F.bit_xor(F.xxhash64("node")).alias("members"),
+                                                 F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("again"))
+             .groupBy("size", "members", "again").agg(F.min("token").alias("token")).select("token"))
+    return (shared.join(first, "token").withColumn("blocks", F.ceil(F.col("size") / TILE_ROWS))
+            .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
             .select("token", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
                     "place", "node", "component"))
