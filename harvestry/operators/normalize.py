@@ -175,6 +175,7 @@ def nested_fields(details: DataFrame) -> DataFrame:
         F.concat(pad(a["position"]), _pads("adv.settings.keywords", "value"), _pads("adv.skills", "value")).alias(
             "_head"),
         F.transform(a["languages"], lambda x: x["iso"]).alias("languages"),
+        F.concat(a["settings"]["keywords"]["value"], a["skills"]["value"]).alias("skill_names"),
         arrays_ok.alias("_arrays_ok"),
     )
     valid = (
@@ -209,6 +210,7 @@ def nested_fields(details: DataFrame) -> DataFrame:
         "city_name",
         "_head",
         "languages",
+        "skill_names",
     )
 
 
@@ -273,6 +275,7 @@ def flat_features(details: DataFrame) -> DataFrame:
         trim_unicode(stripped).alias("description"),
         F.when(F.col("parsed"), text_to_tag).alias("text_to_tag"),
         F.transform(b["valodu_zinasanas"], lambda x: x["valoda"]).alias("languages"),
+        F.concat(b["datorprasmes"]["nosaukums"], b["esco_prasmes"]["nosaukums"]).alias("skill_names"),
     )
 
 
@@ -351,6 +354,12 @@ def untagged_postings(details: DataFrame, attachments: DataFrame, ocr_text: Data
     return keep_where(features.select(*[c for c in _FEATURES if c not in ("text_to_tag", "languages")], "valid"), "valid").drop("valid")
 
 
+def named_skills(details: DataFrame) -> DataFrame:
+    """website, web_id, fetched_at, fetch_id and skill_names (those in the portal's own skill fields) of accepted details."""
+    cols = ["website", "web_id", "fetched_at", "fetch_id", "skill_names", "valid"]
+    return keep_where(nested_fields(details).select(*cols).unionByName(flat_features(details).select(*cols)), "valid").drop("valid")
+
+
 def posting_names(details: DataFrame) -> DataFrame:
     """employer, country_code and city_name of the postings of normalize_all(), without reading their texts."""
     cols = ["employer", "country_code", "city_name", "valid"]

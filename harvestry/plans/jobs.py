@@ -18,7 +18,7 @@ from harvestry import schemas
 from harvestry.functions.rows import keep_where
 from harvestry.functions.tagging import Taxonomy, taxonomy_rows
 from harvestry.operators import catalog as cat
-from harvestry.operators import freshness, history, manifest, normalize, search, spelling
+from harvestry.operators import alerts, freshness, history, listed, manifest, normalize, search, skills, spelling, text_index
 from harvestry.operators.catalog import Catalog, TableChange
 from harvestry.plans import cycles
 from harvestry.plans.passes import harvest
@@ -38,6 +38,7 @@ CLAIM_SIZE = 20
 PASSES = (AS_OF, AS_OF + dt.timedelta(hours=2), AS_OF + dt.timedelta(days=5))
 
 # Example arguments of the search jobs.
+PHRASES = ("python izstrādātājs", "devops kubernetes linux", "datu analītiķis")
 SEARCH_EXAMPLE = dict(source=PORTAL_A.website, include_expired=False, min_salary=1000, max_salary=3000,
                       remote_job=True, max_age=60)
 
@@ -297,6 +298,17 @@ def dictionary_impact(spark, root, edited_file, dict_id=DEFAULT_DICT, store_root
     return search.dictionary_impact(t.vacancies, _taxonomy(t, dict_id), Taxonomy.from_file(spark, edited_file))
 
 
+def dictionary_gaps(spark, root, dict_id=DEFAULT_DICT):
+    """Skills that employers name in the portals' skill fields but the dictionary has no label for."""
+    t = _t(spark, root)
+    return skills.unknown_skills(normalize.named_skills(t.details), _taxonomy(t, dict_id))
+
+
+def skill_trend(spark, root, as_of=AS_OF, dict_id=DEFAULT_DICT):
+    """Open adverts and salaries per skill and week, from all landed details."""
+    return skills.skill_trend(_accepted(_t(spark, root), dict_id), as_of)
+
+
 def repeated_postings(spark, root, store_root=None):
     """Groups of stored postings that advertise one job."""
     return spelling.repeated_postings(_t(spark, root, store_root).vacancies)
@@ -477,6 +489,20 @@ def attachment_manifest(spark, root):
     return manifest.attachment_manifest(t.payloads, t.attachments)
 
 
+def withdrawn_postings(spark, root, as_of=AS_OF, store_root=None):
+    """Stored postings that look open although their portal no longer lists them."""
+    t = _t(spark, root, store_root)
+    return listed.withdrawn_postings(
+        t.vacancies, listed.listed_adverts(t.payloads, t.sources, category=None, as_of=ts_lit(as_of)), as_of)
+
+
+def harvest_funnel(spark, root, store_root=None):
+    """Per source and week, how many newly listed adverts were fetched, accepted and stored, and how long they waited."""
+    t = _t(spark, root, store_root)
+    return listed.harvest_funnel(listed.listed_adverts(t.payloads, t.sources),
+                                 normalize.judge_details(t.details, t.attachments, t.ocr_text), t.vacancies)
+
+
 # --------------------------------------------------------------------- search
 
 
@@ -519,6 +545,29 @@ def search_named_results(spark, root, as_of=AS_OF, **params):
     return search.search_named_results(_catalog(t), source, as_of=as_of, **args)
 
 
+def text_search(spark, root, phrases=PHRASES, k=20, as_of=AS_OF, store_root=None):
+    """The k best open postings for each phrase; the word index stays in the store for later searches."""
+    store = CatalogStore(spark, store_root or default_store_root(spark, "text-search"))
+    store.adopt({n: f"{root}/{n}.parquet" for n in schemas.CATALOG_TABLES})
+    text_index.keep_index(store)
+    return text_index.text_search(store, list(phrases), k, as_of)
+
+
+def search_alerts(spark, root, searches_file, as_of=AS_OF, as_of_before=AS_OF - dt.timedelta(days=1), store_root=None,
+                  older=None, newer=None):
+    """Postings that saved searches find now but did not find before.
+
+    With store_root and two version numbers, these versions of the catalog are compared;
+    otherwise the tables vacancies_before and vacancies.
+    """
+    t = _t(spark, root, store_root)
+    if older is None or newer is None:
+        before, now = spark.read.schema(schemas.VACANCIES).parquet(f"{root}/vacancies_before.parquet"), t.vacancies
+    else:
+        before, now = t.store.read("vacancies", older), t.store.read("vacancies", newer)
+    return alerts.search_alerts(before, now, alerts.read_searches(spark, searches_file), t.sources, as_of_before, as_of)
+
+
 def skill_demand(spark, root, as_of=AS_OF):
     """Live postings per skill label and source, with remote share, salary and experience."""
     return search.skill_demand(_t(spark, root).vacancies, as_of)

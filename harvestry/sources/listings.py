@@ -35,11 +35,12 @@ def listing_category_scan(payloads: DataFrame, portal: Portal = PORTAL_A, catego
     return _category_scan(payloads, portal, category, as_of)["ids"]
 
 
-def category_scans(payloads: DataFrame, portal: Portal = PORTAL_A, category: int = IT_CATEGORY, as_of=None) -> dict:
+def category_scans(payloads: DataFrame, portal: Portal = PORTAL_A, category: int | None = IT_CATEGORY, as_of=None) -> dict:
+    """Scans of a categorised portal and the ids that they list under category, or under any if it is None."""
     return _category_scan(payloads, portal, category, as_of)
 
 
-def _category_scan(payloads: DataFrame, portal: Portal, category: int, as_of) -> dict:
+def _category_scan(payloads: DataFrame, portal: Portal, category: int | None, as_of) -> dict:
     rows = landed(payloads, "listing", portal.website, as_of)
     parsed = rows.select(
         "scan_id",
@@ -51,10 +52,11 @@ def _category_scan(payloads: DataFrame, portal: Portal, category: int, as_of) ->
     # One body holds the whole scan, so a scan is good and complete once one has landed
     # well; failed responses beside it, before or after, change nothing.
     scans = parsed.groupBy("scan_id").agg(
-        F.bool_or("ok").alias("good"), F.min("fetched_at").alias("fetched_at")
+        F.bool_or("ok").alias("good"), F.min(F.when(F.col("ok"), F.col("fetched_at"))).alias("fetched_at")
     ).withColumn("complete", F.col("good"))
     items = parsed.where("ok").select("scan_id", "fetched_at", F.explode("items").alias("it"))
-    wanted = F.exists(F.col("it.categories"), lambda c: c.try_cast("double") == F.lit(float(category)))
+    wanted = F.lit(True) if category is None else F.exists(
+        F.col("it.categories"), lambda c: c.try_cast("double") == F.lit(float(category)))
     ids = items.where(F.coalesce(wanted, F.lit(False))).select(
         "scan_id", integer_text(F.col("it.id")).alias("web_id"), "fetched_at"
     ).where(F.col("web_id").isNotNull())
