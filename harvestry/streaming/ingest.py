@@ -3,9 +3,10 @@
 The stream reads payload files with the fixed payload schema and applies each
 micro-batch inside ``foreachBatch``. All state lives in tables of a
 ``CatalogStore`` (the catalog, the pages of listing scans not yet complete,
-the ids of completed scans and the newest accepted posting per advert), never
+the ids of completed scans and the postings of adverts not listed yet), never
 in stream-level state: a stream-level
 dropDuplicates would remember failed ids for ever and block rediscovery.
+A micro-batch writes only the rows that it adds, replaces or removes.
 
 Each micro-batch is published as one store version under its batch id; a
 batch id that is already published is skipped, so a replayed micro-batch
@@ -26,18 +27,19 @@ from pyspark.sql import types as T
 from harvestry import schemas
 from harvestry.functions.tagging import Taxonomy
 from harvestry.operators import catalog as cat
-from harvestry.operators.catalog import Catalog, lookup_side
+from harvestry.operators.catalog import Catalog, TableChange, lookup_side
 from harvestry.operators.normalize import judge_and_normalize
 from harvestry.plans.cycles import listed_ids
 from harvestry.session import EPOCH, materialize
+from harvestry.sources.payloads import latest_by
 from harvestry.sources.store import CatalogStore
 
 PAGES = "listing_pages"
 DONE_SCANS = "completed_scans"
-LATEST = "latest_postings"
+WAITING = "waiting_postings"
 
-# Newest accepted posting per (web_source, web_id): the canonical posting plus its key and arrival.
-LATEST_SCHEMA = T.StructType(
+# Accepted postings of adverts that no scan has listed yet: the canonical posting plus its source and arrival.
+WAITING_SCHEMA = T.StructType(
     [T.StructField("web_source", T.LongType())] + list(schemas.POSTING.fields)
     + [T.StructField("landed_at", T.TimestampNTZType())]
 )
@@ -70,19 +72,19 @@ def seed_store(store: CatalogStore, catalog: Catalog) -> None:
     if store.latest() is not None:
         return
     empty_pages = spark.createDataFrame([], schemas.PAYLOADS)
-    empty_latest = spark.createDataFrame([], LATEST_SCHEMA)
+    empty_waiting = spark.createDataFrame([], WAITING_SCHEMA)
     empty_done = spark.createDataFrame([], "website string, scan_id bigint")
-    store.publish({**catalog.as_dict(), PAGES: empty_pages, DONE_SCANS: empty_done, LATEST: empty_latest},
+    store.publish({**catalog.as_dict(), PAGES: empty_pages, DONE_SCANS: empty_done, WAITING: empty_waiting},
                   batch_id="seed")
 
 
 def _listing_state(store: CatalogStore, batch: DataFrame, sources: DataFrame):
-    """Listing ids of this batch and the next listing state.
+    """Listing ids of this batch and what it does to the listing state.
 
     State holds only the pages of scans that are not complete yet, plus the
     ids of completed scans; a page of a completed scan that lands later is
     dropped. So each batch judges the open scans only, not every page ever seen.
-    Returns (ids of good scans completed now, open pages, completed scan ids).
+    Returns (ids of good scans completed now, open pages, ids of the scans completed now).
     """
     done = store.read(DONE_SCANS)
     listing = batch.where(F.col("kind") == "listing").join(done, ["website", "scan_id"], "left_anti")
@@ -91,7 +93,7 @@ def _listing_state(store: CatalogStore, batch: DataFrame, sources: DataFrame):
     ids, scans = listed_ids(pages, sources, as_of=None)
     completed = scans.where("complete").select("website", "scan_id")
     open_pages = pages.join(completed, ["website", "scan_id"], "left_anti")
-    return ids, open_pages, done.unionByName(completed).distinct()
+    return ids, open_pages, completed
 
 
 def apply_discovery_batch(store: CatalogStore, batch: DataFrame, batch_id) -> None:
@@ -99,67 +101,68 @@ def apply_discovery_batch(store: CatalogStore, batch: DataFrame, batch_id) -> No
     if store.is_published(str(batch_id)):
         return
     catalog = store.catalog()
-    ids, pages, done = _listing_state(store, batch, catalog.sources)
+    ids, pages, completed = _listing_state(store, batch, catalog.sources)
     new_rows = cat.queue_enqueue(ids, catalog.vacancies, catalog.unscanned_vacancies)
-    queue = catalog.unscanned_vacancies.unionByName(new_rows.select(*catalog.unscanned_vacancies.columns))
-    store.publish({"unscanned_vacancies": queue, PAGES: pages, DONE_SCANS: done}, batch_id=str(batch_id))
+    store.publish({PAGES: pages}, str(batch_id), {
+        "unscanned_vacancies": TableChange(added=new_rows), DONE_SCANS: TableChange(added=completed)})
 
 
 def apply_ingest_batch(store: CatalogStore, batch: DataFrame, batch_id, attachments: DataFrame, ocr_text: DataFrame,
                        taxonomy: Taxonomy) -> None:
     """Apply one micro-batch: queue listed ids, insert queued adverts, overwrite stored ones from newer details.
 
-    The batch only adds to two state tables (listing pages, newest accepted
-    posting per key); the catalog change is then derived from the whole
-    state, so the outcome does not depend on how rows were split into batches
-    or in which order they arrived.
+    Only adverts that the batch lists or brings a detail of can change. A detail that arrives
+    before its advert is listed waits in a table of its own, so the outcome does not
+    depend on how rows were split into batches or in which order they arrived.
     """
     if store.is_published(str(batch_id)):
         return
-    catalog = store.catalog()
+    catalog, key = store.catalog(), ["web_source", "web_id"]
     src = lookup_side(catalog.sources.select(F.col("id").alias("web_source"), "website"))
 
     # Listings: open scans are judged over every page of theirs seen so far.
-    ids, pages, done = _listing_state(store, batch, catalog.sources)
-    new_queue_rows = cat.queue_enqueue(ids, catalog.vacancies, catalog.unscanned_vacancies)
-    queue = catalog.unscanned_vacancies.unionByName(new_queue_rows.select(*catalog.unscanned_vacancies.columns))
-    queue = materialize(queue)
+    ids, pages, completed = _listing_state(store, batch, catalog.sources)
+    listed = materialize(cat.queue_enqueue(ids, catalog.vacancies, catalog.unscanned_vacancies))
 
-    # Details: judge and normalise this batch, keep the newest accepted posting per key.
+    # Details: judge and normalise this batch; with those that waited, the newest per advert counts.
     details = batch.where(F.col("kind") == "detail").dropDuplicates(["fetch_id"])
     verdicts, accepted = judge_and_normalize(details, attachments, ocr_text, taxonomy)
-    accepted = accepted.join(src, "website")
-    merged = store.read(LATEST).unionByName(accepted.select(*store.read(LATEST).columns))
-    latest = merged.groupBy("web_source", "web_id").agg(
-        F.max(F.struct("fetched_at", "fetch_id", *[c for c in merged.columns if c not in (
-            "web_source", "web_id", "fetched_at", "fetch_id")])).alias("_l")
-    ).select("web_source", "web_id", "_l.*")
-    latest = materialize(latest.select(*merged.columns))
-    as_of = _batch_as_of(latest)
-
-    # Insert queued keys that have an accepted posting and are not stored yet, and
-    # overwrite stored keys whose newest accepted posting is later than the stored
-    # one; dimensions are upserted once from both.
-    wanted = queue.select("web_source", F.col("vacancy_web_id").alias("web_id"))
-    stored = catalog.vacancies.select("web_source", F.col("vacancy_web_id").alias("web_id"))
-    inserts = latest.join(wanted, ["web_source", "web_id"], "left_semi")
-    updates = latest.join(stored, ["web_source", "web_id"], "left_semi")
-    _, catalog = cat.dimension_upsert(catalog, inserts.unionByName(updates))
-    _, catalog = cat.vacancy_insert(catalog.with_(unscanned_vacancies=queue), inserts, as_of, upsert_dimensions=False)
-    _, catalog = cat.vacancy_update(catalog, updates, as_of, upsert_dimensions=False)
-    stored_keys = catalog.vacancies.select("web_source", "vacancy_web_id")
-    queue = catalog.unscanned_vacancies.join(stored_keys, ["web_source", "vacancy_web_id"], "left_anti")
-    catalog = catalog.with_(unscanned_vacancies=queue)
-
+    waiting = store.read(WAITING)
+    accepted = accepted.where(F.col("web_id").isNotNull()).join(src, "website").select(*waiting.columns)
+    touched = accepted.select(*key).unionByName(_keys(listed)).distinct()
+    newest = materialize(latest_by(waiting.join(touched, key, "left_semi").unionByName(accepted), key,
+                                   ["fetched_at", "fetch_id"], [c for c in waiting.columns if c not in key]))
+    as_of = _batch_as_of(newest)
+
+    # Insert queued keys that are not stored yet and overwrite stored keys from
+    # later details; dimensions are upserted once from both.
+    stored = _keys(catalog.vacancies)
+    inserts = newest.join(_keys(catalog.unscanned_vacancies).unionByName(_keys(listed)), key, "left_semi")
+    updates = newest.join(stored, key, "left_semi")
+    names, catalog = cat.dimension_upsert(catalog, inserts.unionByName(updates))
+    inserted = materialize(cat.vacancy_insert(catalog, inserts, as_of, upsert_dimensions=False)[0])
+    updated = materialize(cat.vacancy_update(catalog, updates, as_of, upsert_dimensions=False)[0])
+
+    stored, queue_key = stored.unionByName(_keys(inserted)), ["web_source", "vacancy_web_id"]
+    processed = catalog.unscanned_vacancies.join(stored.withColumnRenamed("web_id", "vacancy_web_id"), queue_key, "left_semi")
     rejects = verdicts.where(~F.col("accepted")).withColumn("batch_id", F.lit(str(batch_id)))
     rejects.write.mode("overwrite").parquet(f"{store.root}/quarantine/batch_id={batch_id}")
-    # Sources do not change here; the other tables are published together.
-    changed = {k: v for k, v in catalog.as_dict().items() if k != "sources"}
-    store.publish({**changed, PAGES: pages, DONE_SCANS: done, LATEST: latest}, batch_id=str(batch_id))
+    store.publish({PAGES: pages}, str(batch_id), {
+        "vacancies": TableChange(added=inserted, replaced=updated.select(*catalog.vacancies.columns)),
+        "unscanned_vacancies": TableChange(added=listed.join(inserted, queue_key, "left_anti"), removed=processed),
+        WAITING: TableChange(added=newest.join(stored, key, "left_anti")),
+        DONE_SCANS: TableChange(added=completed),
+        **cat.added_names(names),
+    })
+
+
+def _keys(rows: DataFrame) -> DataFrame:
+    """The adverts of queue rows or vacancies, named as in postings."""
+    return rows.select("web_source", F.col("vacancy_web_id").alias("web_id"))
 
 
 def _batch_as_of(rows: DataFrame):
-    """as_of of a micro-batch: the largest fetched_at of the state, so a replay stamps the same time."""
+    """as_of of a micro-batch: the largest fetched_at of its postings, so a replay stamps the same time."""
     value = rows.agg(F.max("fetched_at")).collect()[0][0]
     return value if value is not None else EPOCH
 

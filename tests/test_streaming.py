@@ -4,10 +4,14 @@ and restarts and replays change nothing."""
 import os
 import tempfile
 
+import duckdb
+import pytest
+
 from harvestry.plans import jobs
 from harvestry.sources.store import CatalogStore
 from harvestry.streaming import ingest
 from tests.conftest import data_dir
+from tests.test_normalize_bruteforce import expected, listed_by_python
 
 TABLES = ["attachments", "ocr_text", "sources", "keyword_dicts", "employers", "cities", "countries", "vacancies",
           "unscanned_vacancies"]
@@ -37,6 +41,10 @@ def test_stream_ingest_is_independent_of_batching_and_restartable(spark):
     store = CatalogStore(spark, store_root)
     versions = len(store.markers())
     assert versions == 4  # the seed plus one version per file
+    # Each batch adds parts to the tables that the seed wrote, and leaves those in place.
+    for name in ("vacancies", "unscanned_vacancies", "employers", ingest.WAITING):
+        parts = [m["tables"][name].split("\n") for m in store.markers()]
+        assert [len(p) for p in parts] == [1, 2, 3, 4] and all(p == parts[-1][:len(p)] for p in parts)
     # A restart from the same checkpoint finds no new files and publishes nothing.
     again = _rows(jobs.stream_ingest(spark, root, store_root=store_root, max_files_per_trigger=1))
     assert again == many and len(store.markers()) == versions
@@ -46,6 +54,30 @@ def test_stream_ingest_is_independent_of_batching_and_restartable(spark):
     assert len(store.markers()) == versions
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_ingest_matches_plain_python(spark, folder):
+    root, postings, newest = data_dir(folder), expected(data_dir(folder)), {}
+
+    def rows(table, columns):
+        return duckdb.sql(f"SELECT DISTINCT {columns} FROM read_parquet('{root}/{table}.parquet')").fetchall()
+
+    sources = {w: i for i, w in rows("sources", "id, website")}
+    for fetch_id, website, web_id, at in rows("payloads", "fetch_id, website, web_id, fetched_at"):
+        if fetch_id in postings and website in sources and web_id is not None:
+            key = (sources[website], web_id)
+            newest[key] = max(newest.get(key, (at, fetch_id)), (at, fetch_id))
+    stored = {(s, w): (title, low, at) for s, w, title, low, at in rows(
+        "vacancies", "web_source, vacancy_web_id, title, salary_min, fetched_at")}
+    queued = {*rows("unscanned_vacancies", "web_source, vacancy_web_id"),
+              *((sources[w], i) for w, _scan, i in listed_by_python(root) if w in sources)}
+    want = dict(stored)
+    for key, (at, fetch_id) in newest.items():
+        if key in queued - stored.keys() or key in stored and (stored[key][2] is None or at > stored[key][2]):
+            want[key] = (postings[fetch_id]["title"], postings[fetch_id]["salary_min"], at)
+    got = jobs.stream_ingest(spark, root).select("web_source", "vacancy_web_id", "title", "salary_min", "fetched_at").collect()
+    assert {tuple(r[:2]): tuple(r[2:]) for r in got} == want and len(got) == len(want) > len(stored)
+
+
 def test_stream_discovery_matches_batch_enqueue(spark):
     src = data_dir("sf0.01")
     streamed = {(r["web_source"], r["vacancy_web_id"]) for r in jobs.stream_discovery(spark, src).collect()}
