@@ -24,6 +24,10 @@ from harvestry.session import materialize
 from harvestry.sources.details import parse_flat, parse_nested
 
 _KEYS = ["fetch_id", "website", "web_id", "fetched_at", "landed_at"]
+# Each recognised text is joined in so many copies, so that the fetches of one file are dealt over as many tasks.
+TEXT_COPIES = 4
+
+
 def _empty() -> Column:
     return F.array().cast("array<string>")
 
@@ -115,9 +119,16 @@ def attachment_text_merge(described: DataFrame, attachments: DataFrame, ocr_text
 
     Recognised text T is appended as ' ' + T + ' ' when the file was fetched
     successfully and text in the advert's recognition languages exists.
+
+    Most adverts have no file. The join would send all of them, with their texts, to
+    the task of the null key, so their rows are dealt by fetch_id instead.
     """
     adverts = described if "ocr_langs" in described.columns else _with_file(described)
-    joined = adverts.join(ocr_lookup(attachments, ocr_text), ["file_id", "ocr_langs"], "left")
+    place = F.xxhash64("fetch_id")
+    adverts = adverts.withColumn("_part", F.when(F.col("file_id").isNull(), place).otherwise(F.pmod(place, F.lit(TEXT_COPIES))))
+    texts = ocr_lookup(attachments, ocr_text).withColumn(
+        "_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(TEXT_COPIES - 1).cast("long"))))
+    joined = adverts.join(texts, ["file_id", "ocr_langs", "_part"], "left").drop("_part")
     used = F.col("_ocr").isNotNull() & F.col("file_id").isNotNull()
     merged = F.when(used, F.concat(F.col("raw_description"), pad(F.col("_ocr")))).otherwise(F.col("raw_description"))
     return joined.withColumn("merged_description", merged).withColumn("ocr_used", used).drop("_ocr")
