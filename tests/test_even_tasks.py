@@ -52,6 +52,7 @@ def shuffled(spark):
 @pytest.mark.parametrize("job", [
     "dimension_encode",
     "normalize_nested",
+    "postings_union",
 ])
 def test_adverts_without_a_file_are_dealt_over_all_tasks(spark, root, shuffled, monkeypatch, job):
     merged, merge = [], normalize.attachment_text_merge
