@@ -55,6 +55,7 @@ def shuffled(spark):
     "postings_union",
     "skill_trend",
     "vacancy_insert",
+    "vacancy_update",
 ])
 def test_adverts_without_a_file_are_dealt_over_all_tasks(spark, root, shuffled, monkeypatch, job):
     merged, merge = [], normalize.attachment_text_merge
