@@ -59,6 +59,7 @@ def shuffled(spark):
     "summarize_postings",
     "search_text_assemble",
     "html_to_text",
+    "attachment_text_merge",
 ])
 def test_adverts_without_a_file_are_dealt_over_all_tasks(spark, root, shuffled, monkeypatch, job):
     merged, merge = [], normalize.attachment_text_merge
