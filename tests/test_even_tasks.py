@@ -60,6 +60,7 @@ def shuffled(spark):
     "search_text_assemble",
     "html_to_text",
     "attachment_text_merge",
+    "posting_history",
 ])
 def test_adverts_without_a_file_are_dealt_over_all_tasks(spark, root, shuffled, monkeypatch, job):
     merged, merge = [], normalize.attachment_text_merge
