@@ -66,3 +66,13 @@ def test_forest_finds_nine_tenths_of_all_links(spark, monkeypatch, rows_a_task):
     assert all(found[i].component_id <= i and found[i].kept == (found[i].component_id == i) for i in range(900))
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in (9000, 9050, 9100, 9150, 9200, 9300, 9400))
     assert vector_forest.near_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_a_dense_group_costs_no_more_than_all_its_pairs(monkeypatch):
+    monkeypatch.setattr(vector_forest, "LEAF_ROWS", 50)
+    x = np.eye(1, 32) + np.random.default_rng(12).normal(size=(1000, 32)) * 0.018
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    leaves = list(vector_forest._leaves(unit, 1))
+    assert sum(len(rows) ** 2 for rows in leaves) <= len(unit) ** 2
+    pairs = np.concatenate([np.stack(p) for p in vector_forest._close(unit, leaves + leaves, 0.98)], axis=1)
+    assert pairs.shape[1] == len(set(map(tuple, pairs.T))) > 0
