@@ -32,6 +32,13 @@ class CycleResult:
     rows: DataFrame  # the per-key outcome table of the cycle
     changes: dict[str, TableChange]  # rows that the cycle changes, adds to the quarantine or removes, by table
     tables: dict[str, DataFrame] = field(default_factory=dict)  # tables that it replaces as a whole
+    before: Catalog | None = None  # the catalog that the cycle started from
+
+    @property
+    def catalog(self) -> Catalog:
+        """The catalog after the cycle."""
+        changed = {n: c.applied_to(getattr(self.before, n)) for n, c in self.changes.items() if n in self.before.as_dict()}
+        return self.before.with_(**self.tables, **changed)
 
 
 def _websites(sources: DataFrame) -> DataFrame:
@@ -62,6 +69,7 @@ def listed_ids(payloads: DataFrame, sources: DataFrame, as_of) -> tuple[DataFram
 
 def discovery_cycle(catalog: Catalog, payloads: DataFrame, as_of: dt.datetime) -> CycleResult:
     """Queue unseen ids of good scans for stale sources and mark those sources scanned."""
+    before = catalog
     due = sources_stale(catalog.sources, as_of).where("stale").select(F.col("id").alias("web_source"), "website")
     ids, scans = listed_ids(payloads, catalog.sources, as_of)
     ids = ids.join(F.broadcast(due.select("web_source")), "web_source", "left_semi")
@@ -70,7 +78,7 @@ def discovery_cycle(catalog: Catalog, payloads: DataFrame, as_of: dt.datetime) -
     changes = scanned.select("website", F.lit(False).alias("_new"))
     sources = cat.mark_sources(catalog.sources, changes, as_of)
     out = new_rows.select("web_source", "vacancy_web_id", "last_checked")
-    return CycleResult(out, {"unscanned_vacancies": TableChange(added=new_rows)}, {"sources": sources})
+    return CycleResult(out, {"unscanned_vacancies": TableChange(added=new_rows)}, {"sources": sources}, before=before)
 
 
 def _claimed_payloads(payloads: DataFrame, claims: DataFrame, as_of, newer_than: str | None = None) -> DataFrame:
@@ -115,6 +123,7 @@ def ingest_cycle(catalog: Catalog, payloads: DataFrame, attachments: DataFrame,
 
     Claimed rows without a payload stay in the queue, leased.
     """
+    before = catalog
     claimed, _ = queue_claim(catalog.unscanned_vacancies, as_of, n)
     claims = materialize(claimed.join(_websites(catalog.sources), "web_source", "left")
                          .withColumnRenamed("vacancy_web_id", "web_id"))
@@ -148,7 +157,7 @@ def ingest_cycle(catalog: Catalog, payloads: DataFrame, attachments: DataFrame,
     waiting = leased(catalog.unscanned_vacancies, out.where(~done).select(F.col("queue_id").alias("id")), as_of)
     queue = TableChange(replaced=waiting.replaced, removed=out.where(done).select(F.col("queue_id").alias("id")))
     return CycleResult(out, {"vacancies": TableChange(added=inserted), "unscanned_vacancies": queue,
-                             "quarantine": _rejected(verdicts, as_of), **cat.added_names(names)})
+                             "quarantine": _rejected(verdicts, as_of), **cat.added_names(names)}, before=before)
 
 
 def refresh_cycle(catalog: Catalog, payloads: DataFrame, attachments: DataFrame, ocr_text: DataFrame,
@@ -157,6 +166,7 @@ def refresh_cycle(catalog: Catalog, payloads: DataFrame, attachments: DataFrame,
 
     Failed or missing refreshes keep their old values and their lease.
     """
+    before = catalog
     claimed, _ = refresh_claim(catalog.vacancies, as_of, n)
     stored_fetch = catalog.vacancies.select(F.col("id").alias("vacancy_id"), F.col("fetched_at").alias("_stored_fetch"))
     claims = materialize(
@@ -185,4 +195,4 @@ def refresh_cycle(catalog: Catalog, payloads: DataFrame, attachments: DataFrame,
     failed = claims.select(F.col("vacancy_id").alias("id")).join(updates.select("id"), "id", "left_anti")
     waiting = leased(catalog.vacancies, failed, as_of - REFRESH_LEASE_STAMP)
     vacancies = TableChange(replaced=updates.select(*catalog.vacancies.columns).unionByName(waiting.replaced))
-    return CycleResult(out, {"vacancies": vacancies, "quarantine": _rejected(verdicts, as_of), **cat.added_names(names)})
+    return CycleResult(out, {"vacancies": vacancies, "quarantine": _rejected(verdicts, as_of), **cat.added_names(names)}, before=before)
