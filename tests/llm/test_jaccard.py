@@ -98,3 +98,17 @@ def test_long_texts_that_share_a_passage_are_not_written_as_pairs(documents, spa
     found = near_duplicates(documents(rows)).collect()
     assert sorted(tuple(r) for r in found) == brute_force(rows)
     assert written["crossing-pairs"].count() < 20
+
+
+def test_shingles_are_shuffled_once_to_find_shared_ones(documents, monkeypatch):
+    from harvestry.llm import jaccard
+    plans, stored = {}, jaccard.stored
+
+    def planned(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(jaccard, "stored", planned)
+    rows = [(i, " ".join(f"w{j}" for j in range(i % 3, 40))) for i in range(9)]
+    assert sorted(tuple(r) for r in near_duplicates(documents(rows)).collect()) == brute_force(rows)
+    assert plans["shared-tokens"].count("Exchange hashpartitioning(token") == 1
