@@ -67,3 +67,13 @@ def test_only_passages_of_enough_words_are_cut(documents):
     kept = {r.doc_id: r.text for r in drop_repeats(documents(list(enumerate(rows))), 150, 50).collect()}
     assert len(kept[2]) <= len(rows[2]) - len(long) and len(kept[3]) <= len(rows[3]) - len(long)
     assert all(kept[i] == rows[i] for i in (0, 1, 4, 5, 6, 7))
+
+
+def test_texts_without_repeats_are_not_sent_to_python(documents):
+    docs = documents([(1, "a" * 900), (2, "b" * 90), (3, None)])
+    cut, kept = drop_repeats(docs), without_repeats(repeated_spans(docs))
+    assert {r.doc_id: r.text for r in cut.collect()} == {1: "", 2: "b" * 90, 3: None}
+    assert {r.doc_id: bytes(r.kept) for r in kept.collect()} == {1: b"", 2: b"b" * 90, 3: b""}
+    for df in (cut, kept):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert "CASE WHEN (size(" in plan[plan.index("ArrowEvalPython"):]
