@@ -44,6 +44,19 @@ def test_long_texts_count_alike_in_segments_of_any_size(monkeypatch):
     assert all(np.allclose(a, b) for a, b in zip(found, markov.expected_counts(model, classes, lengths), strict=True))
 
 
+def test_token_numbers_take_little_space():
+    rng = np.random.default_rng(4)
+    numbers = np.minimum(rng.zipf(1.3, 200_000), 150_000) - 1
+    data = markov.packed(numbers)
+    assert (markov.unpacked(data) == numbers).all() and len(data) < 1.5 * len(numbers)
+    assert len(markov.unpacked(markov.packed(numbers[:0]))) == 0
+
+
+def test_blocks_number_words_by_frequency(documents):
+    block = markov._blocks(documents([(1, "b a c a a b")]).selectExpr("doc_id", "text", "true AS trains")).first()
+    assert block.counts == [3, 2, 1, 1] and list(markov.unpacked(block.tokens)[[0, 1, 3, 4, 5]]) == [1, 0, 0, 0, 1]
+
+
 def test_scores_beat_word_shares_on_unseen_texts(documents):
     rng = random.Random(8)
     word = {lang: [f"{''.join(rng.choice('abcdefg') for _ in range(3))}{end}" for _ in range(40)] for lang, end in (("x", "ing"), ("y", "eau"))}
