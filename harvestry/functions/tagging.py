@@ -10,7 +10,8 @@ Two plans compute the same result:
 
 * ``expression``: for dictionaries of a few hundred patterns the whole
   dictionary compiles into one projection of ``contains`` tests. It is narrow
-  (no shuffle) and stays in generated code.
+  (no shuffle). One pass over t first keeps the few places where a pattern may
+  begin, and the tests read these instead of the whole text.
 * ``join``: for large dictionaries every word start of t yields a short window
   of text; windows are keyed by their first characters, equi-joined to the
   dictionary keyed the same way, confirmed with ``startswith`` and regrouped.
@@ -43,6 +44,8 @@ EXPRESSION_PATTERN_LIMIT = 400
 BROADCAST_BYTES = 64 << 20
 # Characters of a window used as the join key.
 KEY_CHARS = 3
+# Characters of a pattern by which the places are found where it may begin.
+START_CHARS = 4
 
 
 @dataclass
@@ -112,6 +115,28 @@ def _compile(dictionary: list, text_col: str) -> dict[str, Column]:
     return {field: F.expr(expr) for field, expr in sql.items()}
 
 
+def _beginnings(patterns: set[str]) -> str:
+    """A regular expression for the first characters of any of the patterns, which branches character by character."""
+    if not patterns or "" in patterns:
+        return ""
+    branches = [rf"\x{{{ord(first):x}}}" + _beginnings({p[1:] for p in patterns if p[0] == first})
+                for first in sorted({p[0] for p in patterns})]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
+
+
+def possible_hits(text: str, patterns: list[str]) -> Column:
+    """The parts of the named text column, from a space on, in which a pattern may begin a word, joined to one text.
+
+    ' ' + pattern occurs in them exactly if it occurs in the whole text: the parts are
+    as long as the longest pattern, and no pattern holds the character between them.
+    """
+    used = set("".join(patterns))
+    between = next(c for c in map(chr, range(1, 0xD800)) if c not in used and c != " ")
+    longest = max((len(p) for p in patterns), default=0)
+    part = f"(?s)(?=( {_beginnings({p[:START_CHARS] for p in patterns})}.{{0,{longest}}}))"
+    return F.array_join(F.regexp_extract_all(F.col(text), F.lit(part), 1), between)
+
+
 def tag_columns_expression(taxonomy: Taxonomy, text: str) -> dict[str, Column]:
     """Five tag-list columns as one expression each (small dictionaries only)."""
     rows = taxonomy.small_rows()
@@ -178,8 +203,9 @@ def add_tags(df: DataFrame, text_col: str, taxonomy: Taxonomy, key_cols: list[st
     if plan == "auto":
         plan = "expression" if taxonomy.small_rows() is not None else "join"
     if plan == "expression":
-        cols = tag_columns_expression(taxonomy, text_col)
-        return df.select("*", *[cols[f].alias(f) for f in TAG_FIELDS])
+        cols = tag_columns_expression(taxonomy, "_hits")
+        hits = df.withColumn("_hits", possible_hits(text_col, [r[-1] for r in taxonomy.small_rows()]))
+        return hits.select("*", *[cols[f].alias(f) for f in TAG_FIELDS]).drop("_hits")
     tags = _tag_by_join(df, key_cols, text_col, taxonomy)
     joined = df.join(tags, key_cols, "left")
     return joined.select(

@@ -143,6 +143,21 @@ def test_tag_plans_agree_on_extended_dictionary(spark, default_dictionary):
     assert any(any(v) for v in by_join.values())
 
 
+def test_possible_hits_keep_every_match_and_little_else(spark):
+    from harvestry.functions.tagging import possible_hits
+
+    patterns = ["java", "javascript", "c++ ", "c", ".net", "go ", "data\x01", "datu bāze"]
+    texts = [" we use javascript and c++ daily ", " go", " going .net datu bāzes ", "java c", "", None,
+             " nothing here " * 50 + "go ", " data\x01 \n c"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for row in df.select("t", possible_hits("t", patterns).alias("hits")).collect():
+        assert (row.t is None) == (row.hits is None)
+        assert [" " + p in (row.t or "") for p in patterns] == [" " + p in (row.hits or "") for p in patterns]
+        assert len(row.hits or "") < 100
+    assert df.select(possible_hits("t", [""]).alias("hits")).where("contains(hits, ' ')").count() == 6
+    assert df.select(possible_hits("t", [])).count() == len(texts)
+
+
 def test_numeric_references_follow_html5(spark):
     import html
 
