@@ -135,6 +135,7 @@ def experience_years(text, inflected: bool = False) -> Column:
         # Latvian forms of "year": gads, gadi, gadu, gadus, gadiem, gada, gadā, gadam, gados.
         units += ["gads", "gadi", "gadu", "gadus", "gadiem", "gada", "gadā", "gadam", "gados"]
     word = r"[\p{L}\p{N}_]"
-    pattern = rf"(?<!{word})([0-9]+)\+?(?U)\s+(?:{'|'.join(units)})(?!{word})"
+    # The character before the number is looked at only once a digit is found, not at every place of the text.
+    pattern = rf"([0-9](?<!{word}[0-9])[0-9]*)\+?(?U)\s+(?:{'|'.join(units)})(?!{word})"
     found = F.regexp_extract_all(_col(text), F.lit(pattern), 1)
     return F.coalesce(F.array_max(F.transform(found, lambda x: x.try_cast("double"))), F.lit(0.0))

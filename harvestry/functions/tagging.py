@@ -10,8 +10,8 @@ Two plans compute the same result:
 
 * ``expression``: for dictionaries of a few hundred patterns the whole
   dictionary compiles into one projection of ``contains`` tests. It is narrow
-  (no shuffle). One pass over t first keeps the few places where a pattern may
-  begin, and the tests read these instead of the whole text.
+  (no shuffle). One pass over t first takes the longest pattern that begins each
+  word, and the tests read these few patterns instead of the whole text.
 * ``join``: for large dictionaries every word start of t yields a short window
   of text; windows are keyed by their first characters, equi-joined to the
   dictionary keyed the same way, confirmed with ``startswith`` and regrouped.
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import lru_cache
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +45,6 @@ EXPRESSION_PATTERN_LIMIT = 400
 BROADCAST_BYTES = 64 << 20
 # Characters of a window used as the join key.
 KEY_CHARS = 3
-# Characters of a pattern by which the places are found where it may begin.
-START_CHARS = 4
 
 
 @dataclass
@@ -115,26 +114,28 @@ def _compile(dictionary: list, text_col: str) -> dict[str, Column]:
     return {field: F.expr(expr) for field, expr in sql.items()}
 
 
-def _beginnings(patterns: set[str]) -> str:
-    """A regular expression for the first characters of any of the patterns, which branches character by character."""
-    if not patterns or "" in patterns:
-        return ""
-    branches = [rf"\x{{{ord(first):x}}}" + _beginnings({p[1:] for p in patterns if p[0] == first})
-                for first in sorted({p[0] for p in patterns})]
-    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
+def _longest_of(patterns: set[str]) -> str:
+    """A regular expression for the longest of the patterns that begins a text; they branch where they differ."""
+    branches = []
+    for first in sorted({p[0] for p in patterns if p}):
+        alike = [p for p in patterns if p[:1] == first]
+        shared = commonprefix(alike)
+        branches.append("".join(rf"\x{{{ord(c):x}}}" for c in shared) + _longest_of({p[len(shared):] for p in alike}))
+    return f"(?:{'|'.join(branches)})" + ("?" if "" in patterns else "") if branches else ""
 
 
 def possible_hits(text: str, patterns: list[str]) -> Column:
-    """The parts of the named text column, from a space on, in which a pattern may begin a word, joined to one text.
+    """The longest pattern that begins each word of the named text column, each once, after a space and joined to one text.
 
-    ' ' + pattern occurs in them exactly if it occurs in the whole text: the parts are
-    as long as the longest pattern, and no pattern holds the character between them.
+    ' ' + pattern occurs in them exactly if it occurs in the whole text: any other pattern that
+    begins the same word begins the longest one too, and no pattern holds the character between them.
     """
+    if "" in patterns:
+        return F.col(text)
     used = set("".join(patterns))
     between = next(c for c in map(chr, range(1, 0xD800)) if c not in used and c != " ")
-    longest = max((len(p) for p in patterns), default=0)
-    part = f"(?s)(?=( {_beginnings({p[:START_CHARS] for p in patterns})}.{{0,{longest}}}))"
-    return F.array_join(F.regexp_extract_all(F.col(text), F.lit(part), 1), between)
+    found = F.regexp_extract_all(F.col(text), F.lit(f" (?=({_longest_of(set(patterns))}))"), 1)
+    return F.concat(F.lit(" "), F.array_join(F.array_distinct(found), between + " "))
 
 
 def tag_columns_expression(taxonomy: Taxonomy, text: str) -> dict[str, Column]:

@@ -158,6 +158,19 @@ def test_possible_hits_keep_every_match_and_little_else(spark):
     assert df.select(possible_hits("t", [])).count() == len(texts)
 
 
+def test_possible_hits_leave_out_words_that_only_begin_like_a_pattern(spark):
+    from harvestry.functions.tagging import possible_hits
+
+    text = " javelin goose " * 50 + " java script rubyon ruby on rails java"
+    hits = one(spark, possible_hits("v", ["java", "javascript", "go ", "ruby", "ruby on rails", "x" * 2000]), text)
+    assert sorted(hits.replace("\x01", "").split(" ")) == sorted(["", "java", "ruby", "ruby", "on", "rails"])
+
+
+def test_years_of_experience_begin_at_a_number(spark):
+    texts = {" a9 years 3 years ": 3, "12+ gad": 12, " ā7 years _8 years ": 0, " 5.25 years ": 25, "10years 4 yearss": 0, " ²6 years ": 0}
+    assert {t: one(spark, parsing.experience_years("v"), t) for t in texts} == texts
+
+
 def test_numeric_references_follow_html5(spark):
     import html
 
