@@ -32,6 +32,14 @@ WHITESPACE_CHARS = (
     + "\u2028\u2029\u202f\u205f\u3000"
 )
 
+def _code_points(chars: str) -> str:
+    return "".join(rf"\x{{{ord(c):x}}}" for c in chars)
+
+
+# A run of punctuation and white space. Letters beyond Latin-1 fail at the range test and are not compared with every space.
+_CLEAN_RUN = (f"[{_code_points(CLEAN_PUNCTUATION + ''.join(c for c in WHITESPACE_CHARS if ord(c) < 256))}"
+              rf"[\x{{1680}}-\x{{3000}}&&[{_code_points(''.join(c for c in WHITESPACE_CHARS if ord(c) >= 256))}]]]+")
+
 _COMMENT = r"(?s)<!--.*?-->"
 _SCRIPT_STYLE = r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>"
 _TAG = r"(?s)<[^>]*>"
@@ -125,12 +133,7 @@ def clean_text(c) -> Column:
 
     No trimming and no case change. NULL stays NULL.
     """
-    c = _col(c)
-    # One translate pass maps punctuation and every white-space character to a
-    # space; a plain ASCII regex then collapses the runs.
-    source = CLEAN_PUNCTUATION + WHITESPACE_CHARS.replace(" ", "")
-    spaced = F.translate(c, source, " " * len(source))
-    return F.regexp_replace(spaced, "  +", " ")
+    return F.regexp_replace(_col(c), _CLEAN_RUN, " ")
 
 
 def trim_unicode(c) -> Column:

@@ -4,7 +4,8 @@ A categorised portal lands one body per scan; a paged portal lands pages of a
 fixed size at offsets 0, page, 2*page, ... and a scan ends at its first short
 page. Completeness is decided per scan with an aggregate over its page rows
 (a scan has tens of pages, so no group is large), then ids are read only from
-the pages the scan uses.
+the pages the scan uses. Both read the parsed rows, which are stored once,
+since a body costs far more to parse than its ids take to store.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from harvestry import schemas
 from harvestry.functions.json_text import is_json
 from harvestry.portals import IT_CATEGORY, PORTAL_A, PORTAL_B, Portal
+from harvestry.session import materialize
 from harvestry.sources.payloads import landed
 
 
@@ -49,6 +51,7 @@ def _category_scan(payloads: DataFrame, portal: Portal, category: int | None, as
         "body",
         F.from_json("body", schemas.LISTING_NESTED)["vacancies"].alias("items"),
     ).withColumn("ok", (F.col("status") < 400) & is_json("body", "{") & F.col("items").isNotNull())
+    parsed = materialize(parsed.select("scan_id", "fetched_at", "ok", "items"))
     # One body holds the whole scan, so a scan is good and complete once one has landed
     # well; failed responses beside it, before or after, change nothing.
     scans = parsed.groupBy("scan_id").agg(
@@ -81,6 +84,7 @@ def paged_scans(payloads: DataFrame, portal: Portal = PORTAL_B, as_of=None) -> d
         F.when((F.col("status") < 400) & is_json("body", "["), F.from_json("body", schemas.LISTING_FLAT)).alias("items"),
         F.when(F.col("status") < 400, F.json_array_length("body")).alias("n"),
     ).withColumn("ok", F.col("items").isNotNull() & F.col("n").isNotNull())
+    pages = materialize(pages)
     short = F.col("ok") & (F.col("n") < size)
     stats = pages.groupBy("scan_id").agg(
         F.min(F.when(short, F.col("page_offset"))).alias("end_offset"),

@@ -158,6 +158,14 @@ def test_possible_hits_keep_every_match_and_little_else(spark):
     assert df.select(possible_hits("t", [])).count() == len(texts)
 
 
+def test_clean_text_changes_no_other_character(spark):
+    import re
+
+    every = "".join(f"{chr(c)}x" for c in range(1, 0x3100)) + "\U0001F600 \t\u2003(.x" + "".join(map(chr, range(1, 0x3100)))
+    unwanted = re.escape(text.CLEAN_PUNCTUATION + text.WHITESPACE_CHARS)
+    assert one(spark, text.clean_text("v"), every) == re.sub(f"[{unwanted}]+", " ", every)
+
+
 def test_possible_hits_leave_out_words_that_only_begin_like_a_pattern(spark):
     from harvestry.functions.tagging import possible_hits
 

@@ -36,3 +36,21 @@ def test_default_dictionary_tagging_needs_no_shuffle(spark):
 def test_large_dictionary_is_broadcast(spark):
     text = plan_text(jobs.keyword_tags_large_dictionary(spark, data_dir("sf0.01")))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_listing_bodies_are_parsed_once(spark):
+    import datetime as dt
+
+    from harvestry import schemas
+    from harvestry.portals import PORTAL_A, PORTAL_B
+    from harvestry.sources import listings
+
+    at = dt.datetime(2026, 12, 1)
+    rows = [{"fetch_id": n, "website": portal.website, "kind": "listing", "scan_id": n, "page_offset": 0, "fetched_at": at,
+             "landed_at": at, "status": 200, "body": body}
+            for n, portal, body in [(1, PORTAL_A, '{"vacancies": [{"id": 7, "categories": ["1"]}]}'), (2, PORTAL_B, '[{"id": 8}]')]]
+    payloads = spark.createDataFrame([[r.get(c) for c in schemas.PAYLOADS.names] for r in rows], schemas.PAYLOADS)
+    for scans, web_id in ((listings.category_scans(payloads, category=None), "7"), (listings.paged_scans(payloads), "8")):
+        assert [r.web_id for r in scans["ids"].collect()] == [web_id]
+        assert [r.good for r in scans["scans"].collect()] == [True]
+        assert not any("from_json" in plan_text(df) for df in scans.values())
